@@ -125,6 +125,12 @@ def resimulation_pmfs(matches: DataFrame, side_xgs: DataFrame, min_xg: float = M
     return joined.select("match_id", bad.alias("bad_xg"), pmf("home_xgs").alias("ph"), pmf("away_xgs").alias("pa"))
 
 
+def no_shot_pmfs(matches: DataFrame) -> DataFrame:
+    """Pmfs of matches without shots: both sides score 0 with probability 1."""
+    one = pad_array(F.array(F.lit(1.0)), ALWAYS_KEPT_GOALS + 1)
+    return matches.select("match_id", F.lit(False).alias("bad_xg"), one.alias("ph"), one.alias("pa"))
+
+
 def scoreline_grid(pmfs: DataFrame) -> DataFrame:
     """Cells of the product of two pmf arrays, one row per scoreline.
 

@@ -256,12 +256,13 @@ def latest_documents(fit_archive: DataFrame) -> DataFrame:
 def flatten_scorelines(docs: DataFrame) -> DataFrame:
     """One row per stored scoreline forecast; repeats stay, nulls stay."""
     preds = docs.select("league_id", "model", "fit_date", F.explode("d.predictions").alias("p"))
-    lines = preds.select("league_id", "model", "fit_date", F.col("p.match_id").alias("match_id"),
+    lines = preds.select("league_id", "model", "fit_date", F.col("p.match_id").try_cast("bigint").alias("match_id"),
                          F.explode("p.scorelines").alias("s"))
     return lines.select(
         "league_id", "model", "fit_date", "match_id",
-        F.col("s.home_goals").alias("home_goals"), F.col("s.away_goals").alias("away_goals"),
-        F.col("s.probability").alias("probability"),
+        F.col("s.home_goals").try_cast("int").alias("home_goals"),
+        F.col("s.away_goals").try_cast("int").alias("away_goals"),
+        F.col("s.probability").try_cast("double").alias("probability"),
     )
 
 

@@ -13,7 +13,7 @@ from touchline.functions.football import log_loss, scoreline_to_outcome
 from touchline.operators import distributions as dist
 from touchline.operators import models as M
 from touchline.operators import staging, windows
-from touchline.plans.ingest import stage_teams, staged_matches
+from touchline.plans.ingest import STAGED_MATCH_CTE, stage_teams, staged_matches, with_staging
 from touchline.plans.reports import match_xg_table, resimulations_above
 from touchline.sources.tables import read_table
 
@@ -291,3 +291,263 @@ def leaderboard(scored: DataFrame) -> DataFrame:
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean log losses per model over all stored, scored forecasts."""
     return leaderboard(_scored_archive(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the landing tables stating what the backtest queries return.
+
+_EPSILON_ROWS = ", ".join(f"({e!r})" for e in M.EPSILONS)
+_MIX_ROWS = ", ".join(f"({m!r}, '{M.ensemble_name(m)}')" for m in M.MIXES)
+_REGISTRY_ROWS = ", ".join(
+    "('{model}', {tw}, {eps})".format(model=m["model"], tw=m["time_window"],
+                                      eps="null" if m["epsilon"] is None else repr(m["epsilon"]))
+    for m in M.registry()
+)
+
+MATCHDAYS_CTE = """matchday as (
+  select distinct league_id, cast(kickoff as date) as matchday from staged_match
+  where is_result and kickoff is not null
+),
+played_day as (
+  select league_id, id as match_id, cast(kickoff as date) as day, home_team_id, away_team_id, home_goals, away_goals
+  from staged_match where is_result and kickoff is not null
+),
+training_window as (
+  select c.league_id, c.matchday as cutoff, p.match_id, cast(c.matchday - p.day as integer) as days_ago,
+         p.home_team_id, p.away_team_id, p.home_goals, p.away_goals
+  from matchday c join played_day p
+    on p.league_id = c.league_id and p.day >= c.matchday - 730 and p.day < c.matchday
+)"""
+
+LEAGUE_MATCHDAYS_SQL = with_staging(
+    """select distinct league_id, cast(kickoff as date) as matchday from staged_match
+where is_result and kickoff >= timestamp '2015-07-01' and kickoff < timestamp '2025-01-01'""",
+    STAGED_MATCH_CTE,
+)
+
+TRAINING_WINDOW_SQL = with_staging(
+    "select league_id, cutoff, match_id, days_ago from training_window", STAGED_MATCH_CTE, MATCHDAYS_CTE
+)
+
+TEST_WINDOW_SQL = with_staging(
+    """select p.league_id, p.day as matchday, p.match_id, p.home_team_id, p.away_team_id
+from played_day p join matchday c on c.league_id = p.league_id and c.matchday = p.day""",
+    STAGED_MATCH_CTE, MATCHDAYS_CTE,
+)
+
+MODEL_GRID_SQL = with_staging(
+    f"""select d.league_id, d.matchday, r.model, cast(r.time_window as integer) as time_window,
+       cast(r.epsilon as double) as epsilon
+from matchday d, (values {_REGISTRY_ROWS}) r(model, time_window, epsilon)
+where d.matchday >= date '2015-07-01'""",
+    STAGED_MATCH_CTE, MATCHDAYS_CTE,
+)
+
+DECAY_WEIGHTS_SQL = with_staging(
+    f"""select w.league_id, w.cutoff, w.match_id, e.epsilon, exp(e.epsilon * w.days_ago) as weight
+from training_window w, (values {_EPSILON_ROWS}) e(epsilon)""",
+    STAGED_MATCH_CTE, MATCHDAYS_CTE,
+)
+
+LUMPED_CTE = """team_count as (
+  select league_id, cutoff, team_id, count(*) as n from (
+    select league_id, cutoff, home_team_id as team_id from training_window
+    union all select league_id, cutoff, away_team_id from training_window
+  ) group by all
+),
+lumped as (
+  select w.*,
+         case when h.n >= 5 then cast(w.home_team_id as varchar) else 'Other team' end as home_label,
+         case when a.n >= 5 then cast(w.away_team_id as varchar) else 'Other team' end as away_label
+  from training_window w
+  join team_count h on h.league_id = w.league_id and h.cutoff = w.cutoff and h.team_id = w.home_team_id
+  join team_count a on a.league_id = w.league_id and a.cutoff = w.cutoff and a.team_id = w.away_team_id
+)"""
+
+LUMP_RARE_TEAMS_SQL = with_staging(
+    "select league_id, cutoff, match_id, home_label, away_label from lumped",
+    STAGED_MATCH_CTE, MATCHDAYS_CTE, LUMPED_CTE,
+)
+
+PAIR_STATISTICS_SQL = with_staging(
+    f"""select league_id, cutoff, epsilon, home_label, away_label,
+       sum(wt) as w, sum(wt * home_goals) as h, sum(wt * away_goals) as a,
+       sum(case when home_goals = 0 and away_goals = 0 then wt else 0 end) as w00,
+       sum(case when home_goals = 0 and away_goals = 1 then wt else 0 end) as w01,
+       sum(case when home_goals = 1 and away_goals = 0 then wt else 0 end) as w10,
+       sum(case when home_goals = 1 and away_goals = 1 then wt else 0 end) as w11
+from (select l.*, e.epsilon, exp(e.epsilon * l.days_ago) as wt from lumped l, (values {_EPSILON_ROWS}) e(epsilon)
+      where l.home_goals is not null and l.away_goals is not null)
+group by league_id, cutoff, epsilon, home_label, away_label""",
+    STAGED_MATCH_CTE, MATCHDAYS_CTE, LUMPED_CTE,
+)
+
+LATEST_DOC_CTE = """latest_doc as (
+  select league_id, model, fit_date, fit_id, doc from (
+    select *, row_number() over (partition by league_id, model, fit_date order by fit_id desc) as rn from fit_archive
+  ) where rn = 1
+),
+prediction as (
+  select league_id, model, fit_date, unnest(from_json(json_extract(doc, '$.predictions'), '["JSON"]')) as p
+  from latest_doc
+),
+flat_scoreline as (
+  select league_id, model, fit_date, try_cast(json_extract_string(p, '$.match_id') as bigint) as match_id,
+         try_cast(json_extract_string(s, '$.home_goals') as integer) as home_goals,
+         try_cast(json_extract_string(s, '$.away_goals') as integer) as away_goals,
+         try_cast(json_extract_string(s, '$.probability') as double) as probability
+  from (select *, unnest(from_json(json_extract(p, '$.scorelines'), '["JSON"]')) as s from prediction)
+),
+param_entry as (
+  select league_id, model, fit_date, pos,
+         json_extract(doc, '$.parameters.params[' || pos || ']') as e
+  from (select *, unnest(range(cast(coalesce(json_array_length(json_extract(doc, '$.parameters.params')), 0) as bigint))) as pos
+        from latest_doc)
+),
+flat_param as (
+  select league_id, model, fit_date, kind, team, value from (
+    select league_id, model, fit_date, kind, team, value,
+           row_number() over (partition by league_id, model, fit_date, kind, team order by pos desc) as rn
+    from (
+      select league_id, model, fit_date, pos,
+             case when json_type(json_extract(e, '$[0]')) = 'ARRAY' then json_extract_string(e, '$[0][0]')
+                  else json_extract_string(e, '$[0]') end as kind,
+             case when json_type(json_extract(e, '$[0]')) = 'ARRAY' then json_extract_string(e, '$[0][1]') end as team,
+             try_cast(json_extract_string(e, '$[1]') as double) as value
+      from param_entry
+    ) where kind is not null
+  ) where rn = 1
+)"""
+
+FLATTEN_BACKTEST_SCORELINES_SQL = with_staging("select * from flat_scoreline", LATEST_DOC_CTE)
+
+FLATTEN_FIT_PARAMS_SQL = with_staging("select * from flat_param", LATEST_DOC_CTE)
+
+BACKTEST_OUTCOMES_SQL = with_staging(
+    """select league_id, model, fit_date, match_id, outcome, sum(probability) as probability from (
+  select *, case when home_goals > away_goals then 'Home win' when home_goals = away_goals then 'Draw'
+                 when home_goals < away_goals then 'Away win' end as outcome
+  from flat_scoreline) where outcome is not null
+group by all""",
+    LATEST_DOC_CTE,
+)
+
+BACKTEST_LOOKUP_SQL = with_staging(
+    """select f.league_id, f.model, f.fit_date as matchday, max(f.fit_id) as fit_id
+from fit_archive f join matchday d on d.league_id = f.league_id and d.matchday = f.fit_date
+group by all""",
+    STAGED_MATCH_CTE, MATCHDAYS_CTE,
+)
+
+ENSEMBLE_PARAMS_SQL = with_staging(
+    f"""select a.league_id, a.fit_date, m.model, a.kind, a.team,
+       ln((1 - m.mix) * exp(a.value) + m.mix * exp(b.value)) as value
+from flat_param a
+join flat_param b on b.league_id = a.league_id and b.fit_date = a.fit_date and b.kind = a.kind
+                 and b.team is not distinct from a.team and b.model = '{M.ENSEMBLE_XG_MEMBER}'
+, (values {_MIX_ROWS}) m(mix, model)
+where a.model = '{M.ENSEMBLE_GOALS_MEMBER}'""",
+    LATEST_DOC_CTE,
+)
+
+RHO_TRANSPLANT_SQL = with_staging(
+    f""", both_keys as (
+  select distinct league_id, fit_date from flat_param where model = '{M.ENSEMBLE_XG_MEMBER}'
+  intersect
+  select distinct league_id, fit_date from flat_param where model = '{M.ENSEMBLE_GOALS_MEMBER}'
+)
+select p.league_id, p.fit_date, p.kind, p.team, p.value from flat_param p
+join both_keys k using (league_id, fit_date)
+where p.model = '{M.ENSEMBLE_XG_MEMBER}' and p.kind <> 'rho'
+union all
+select k.league_id, k.fit_date, 'rho', null,
+       (select max(value) from flat_param r where r.league_id = k.league_id and r.fit_date = k.fit_date
+          and r.model = '{M.ENSEMBLE_GOALS_MEMBER}' and r.kind = 'rho')
+from both_keys k""",
+    LATEST_DOC_CTE,
+)
+
+SCORED_CTE = """scored as (
+  select f.league_id, f.model, f.fit_date, f.match_id,
+         coalesce(sum(case when f.home_goals = m.home_goals and f.away_goals = m.away_goals then f.probability end), 0)
+           as p_scoreline,
+         coalesce(sum(case when (case when f.home_goals > f.away_goals then 1 when f.home_goals = f.away_goals then 0
+                                      when f.home_goals < f.away_goals then -1 end)
+                              = (case when m.home_goals > m.away_goals then 1 when m.home_goals = m.away_goals then 0
+                                      when m.home_goals < m.away_goals then -1 end)
+                           then f.probability end), 0) as p_outcome
+  from flat_scoreline f join staged_match m on m.id = f.match_id and m.is_result
+  group by all
+)"""
+
+NLL_SCORELINE_SQL = with_staging(
+    """select league_id, model, fit_date, match_id, -ln(greatest(p_scoreline, 1e-15)) as loss,
+       p_scoreline < 1e-15 as floored from scored""",
+    STAGED_MATCH_CTE, LATEST_DOC_CTE, SCORED_CTE,
+)
+
+NLL_OUTCOME_SQL = with_staging(
+    """select league_id, model, fit_date, match_id, -ln(greatest(p_outcome, 1e-15)) as loss,
+       p_outcome < 1e-15 as floored from scored""",
+    STAGED_MATCH_CTE, LATEST_DOC_CTE, SCORED_CTE,
+)
+
+MODEL_LEADERBOARD_SQL = with_staging(
+    """select model, count(*) as n, avg(-ln(greatest(p_scoreline, 1e-15))) as mean_scoreline_loss,
+       avg(-ln(greatest(p_outcome, 1e-15))) as mean_outcome_loss,
+       count(*) filter (where p_scoreline < 1e-15) as floored
+from scored group by model""",
+    STAGED_MATCH_CTE, LATEST_DOC_CTE, SCORED_CTE,
+)
+
+FREQUENCY_MODEL_FORECAST_SQL = with_staging(
+    """, shares as (
+  select league_id, cutoff, home_goals, away_goals,
+         count(*) / sum(count(*)) over (partition by league_id, cutoff) as probability
+  from training_window where home_goals is not null and away_goals is not null
+  group by league_id, cutoff, home_goals, away_goals
+)
+select p.league_id, p.day as cutoff, p.match_id, s.home_goals, s.away_goals, s.probability
+from played_day p join shares s on s.league_id = p.league_id and s.cutoff = p.day""",
+    STAGED_MATCH_CTE, MATCHDAYS_CTE,
+)
+
+PREDICT_SCORELINES_SQL = with_staging(
+    """, fit as (
+  select league_id, model, fit_date,
+         max(value) filter (where kind = 'base_rate') as base_rate,
+         max(value) filter (where kind = 'home_advantage') as home_advantage,
+         max(value) filter (where kind = 'rho') as rho
+  from flat_param where model <> 'benchmark' group by all
+),
+rates as (
+  select f.league_id, f.model, f.fit_date, t.match_id, f.rho,
+         exp(f.base_rate + f.home_advantage + oh.value + da.value) as lam,
+         exp(f.base_rate + oa.value + dh.value) as mu
+  from fit f
+  join played_day t on t.league_id = f.league_id and t.day = f.fit_date
+  left join flat_param oh on oh.league_id = f.league_id and oh.model = f.model and oh.fit_date = f.fit_date
+       and oh.kind = 'Offence' and oh.team = (case when exists (select 1 from flat_param x where x.league_id = f.league_id
+           and x.model = f.model and x.fit_date = f.fit_date and x.kind in ('Offence', 'Defence')
+           and x.team = cast(t.home_team_id as varchar)) then cast(t.home_team_id as varchar) else 'Other team' end)
+  left join flat_param da on da.league_id = f.league_id and da.model = f.model and da.fit_date = f.fit_date
+       and da.kind = 'Defence' and da.team = (case when exists (select 1 from flat_param x where x.league_id = f.league_id
+           and x.model = f.model and x.fit_date = f.fit_date and x.kind in ('Offence', 'Defence')
+           and x.team = cast(t.away_team_id as varchar)) then cast(t.away_team_id as varchar) else 'Other team' end)
+  left join flat_param oa on oa.league_id = f.league_id and oa.model = f.model and oa.fit_date = f.fit_date
+       and oa.kind = 'Offence' and oa.team = (case when exists (select 1 from flat_param x where x.league_id = f.league_id
+           and x.model = f.model and x.fit_date = f.fit_date and x.kind in ('Offence', 'Defence')
+           and x.team = cast(t.away_team_id as varchar)) then cast(t.away_team_id as varchar) else 'Other team' end)
+  left join flat_param dh on dh.league_id = f.league_id and dh.model = f.model and dh.fit_date = f.fit_date
+       and dh.kind = 'Defence' and dh.team = (case when exists (select 1 from flat_param x where x.league_id = f.league_id
+           and x.model = f.model and x.fit_date = f.fit_date and x.kind in ('Offence', 'Defence')
+           and x.team = cast(t.home_team_id as varchar)) then cast(t.home_team_id as varchar) else 'Other team' end)
+)
+select league_id, model, fit_date, match_id, cast(h.k as integer) as home_goals, cast(a.k as integer) as away_goals,
+       (case when h.k = 0 and a.k = 0 then 1 - lam * mu * rho when h.k = 0 and a.k = 1 then 1 + lam * rho
+             when h.k = 1 and a.k = 0 then 1 + mu * rho when h.k = 1 and a.k = 1 then 1 - rho
+             when rho is not null then 1.0 end)
+       * exp(h.k * ln(lam) - lam - lgamma(h.k + 1)) * exp(a.k * ln(mu) - mu - lgamma(a.k + 1)) as probability
+from rates, range(26) h(k), range(26) a(k)""",
+    STAGED_MATCH_CTE, MATCHDAYS_CTE, LATEST_DOC_CTE,
+)

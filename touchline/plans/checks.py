@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from touchline.operators import quality as Q
 from touchline.operators import staging
-from touchline.plans.ingest import chosen_shot_payloads, staged_matches, staged_shots
+from touchline.plans.ingest import (
+    ALL_VALID_SHOTS_CTE, CHOSEN_PAYLOAD_CTE, MATCH_ELEMENTS_CTE, STAGED_MATCH_CTE, STAGED_SHOT_CTE,
+    chosen_shot_payloads, staged_matches, staged_shots, with_staging,
+)
 from touchline.sources.tables import read_table
 
 # Shot result values that must never appear.
@@ -194,3 +197,84 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("backtest_outcome", "outcome", "not_null", Q.not_null(outcome, ["outcome"])),
     ]
     return Q.report(checks)
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the landing tables stating each check's failure count.
+
+
+def _failures(expr: str, source: str, *ctes: str) -> str:
+    return with_staging(f"select cast({expr} as bigint) as failures from {source}", *ctes)
+
+
+CHECK_BETWEEN_0_AND_1_SQL = _failures("count(*) filter (where xg < 0 or xg > 1)", "staged_shot", STAGED_SHOT_CTE)
+CHECK_NOT_NEGATIVE_SQL = _failures(
+    "coalesce(sum((home_goals < 0)::int + (away_goals < 0)::int), 0)", "staged_match", STAGED_MATCH_CTE
+)
+CHECK_NOT_NULL_WHERE_SQL = _failures(
+    "count(*) filter (where is_result and (home_goals is null or away_goals is null))", "staged_match", STAGED_MATCH_CTE
+)
+CHECK_UNIQUE_WHERE_SQL = _failures(
+    "count(*)", "(select id from staged_shot where id is not null group by id having count(*) > 1)", STAGED_SHOT_CTE
+)
+CHECK_RELATIONSHIPS_SQL = _failures(
+    "count(*)", "staged_shot s where s.match_id is not null and s.match_id not in (select id from staged_match)",
+    STAGED_SHOT_CTE,
+)
+CHECK_ACCEPTED_RANGE_SQL = _failures(
+    "count(*) filter (where minute < 0 or minute > 130)", "staged_shot", STAGED_SHOT_CTE
+)
+CHECK_AT_LEAST_ONE_SQL = _failures(
+    "case when count(json_extract_string(s, '$.player_assisted')) = 0 then 1 else 0 end", "all_shots",
+    ALL_VALID_SHOTS_CTE,
+)
+CHECK_NOT_CONSTANT_SQL = _failures(
+    "case when count(distinct situation) = 1 then 1 else 0 end", "staged_shot", STAGED_SHOT_CTE
+)
+CHECK_NOT_ACCEPTED_VALUES_SQL = _failures(
+    "count(distinct result)", "staged_shot where result in ('', 'Unknown', 'null')", STAGED_SHOT_CTE
+)
+CHECK_EXPRESSION_SQL = _failures(
+    "count(*) filter (where not (forecast_h + forecast_d + forecast_a between 0.99 and 1.01))",
+    "staged_match where is_result", STAGED_MATCH_CTE,
+)
+CHECK_UNIQUE_COMBINATION_SQL = """select cast(count(*) as bigint) as failures from (
+  select league_id, season_id, fetched_at from match_feeds group by all having count(*) > 1)"""
+CHECK_EQUAL_ROWCOUNT_SQL = _failures(
+    "abs((select count(*) from staged_match) - (select count(*) from staged_match m "
+    "left join (select distinct match_id from staged_shot) s on s.match_id = m.id))",
+    "(select 1)", STAGED_SHOT_CTE,
+)
+CHECK_FEWER_ROWS_THAN_SQL = _failures(
+    "case when a >= b then a - b + 1 else 0 end",
+    "(select (select count(*) from chosen_payload) as a, (select count(*) from shot_feeds) as b)",
+    CHOSEN_PAYLOAD_CTE,
+)
+CHECK_CARDINALITY_EQUALITY_SQL = with_staging(
+    """, l as (select match_id, cast(coalesce(json_array_length(json_extract(payload, '$.h')), 0)
+                          + coalesce(json_array_length(json_extract(payload, '$.a')), 0) as bigint) as n
+          from chosen_payload),
+r as (select match_id, count(*) as n from staged_shot group by match_id)
+select cast((select count(*) from (select * from l except select * from r))
+          + (select count(*) from (select * from r except select * from l)) as bigint) as failures""",
+    STAGED_SHOT_CTE,
+)
+CHECK_EXCLUSIVE_RANGES_SQL = _failures(
+    "count(*)",
+    """(select lo, hi, lead(lo) over (partition by league_id order by lo, hi) as next_lo
+     from (select league_id, season_id, min(kickoff) as lo, max(kickoff) as hi from staged_match
+           group by league_id, season_id))
+   where not (coalesce(lo < hi, false) and (next_lo is null or coalesce(hi <= next_lo, false)))""",
+    STAGED_MATCH_CTE,
+)
+CHECK_SEQUENTIAL_VALUES_SQL = """select cast(count(*) as bigint) as failures from (
+  select season_id, lag(season_id) over (order by season_id) as prev from seasons)
+where prev is not null and season_id <> prev + 1"""
+CHECK_RECENCY_SQL = """select cast(case when coalesce(max(fetched_at) >= timestamp '2025-03-15 06:00:00' - interval 1 day,
+                                 false) then 0 else 1 end as bigint) as failures from shot_feeds"""
+CHECK_NOT_EMPTY_STRING_SQL = _failures(
+    "count(*) filter (where t = '')",
+    "(select json_extract_string(m, '$.h.title') as t from match_elements union all "
+    "select json_extract_string(m, '$.a.title') from match_elements)",
+    MATCH_ELEMENTS_CTE,
+)

@@ -11,7 +11,10 @@ from touchline.functions import web
 from touchline.functions.football import log_loss, points, scoreline_to_outcome
 from touchline.operators import distributions as dist
 from touchline.operators import reshape, staging
-from touchline.plans.ingest import chosen_shot_payloads, staged_matches, staged_shots
+from touchline.plans.ingest import (
+    STAGED_MATCH_CTE, STAGED_PLAYERS_CTE, STAGED_SHOT_CTE, chosen_shot_payloads, staged_matches, staged_shots,
+    with_staging,
+)
 from touchline.plans.resimulation import resimulate_matches
 from touchline.sources.tables import read_table
 
@@ -322,7 +325,8 @@ def goal_count_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     sides = team_match_rows(staged_matches(spark, tables_dir)).select("gf")
     counts = sides.groupBy("gf").agg(F.count(F.lit(1)).alias("n"))
-    reached = counts.select(F.explode(F.sequence(F.lit(1), F.col("gf"))).alias("k"), "n").where(F.col("k") >= 1)
+    # Totals of 0 reach no k; sequence(1, 0) would count down, so they are left out first.
+    reached = counts.where(F.col("gf") >= 1).select(F.explode(F.sequence(F.lit(1), F.col("gf"))).alias("k"), "n")
     per_k = reached.groupBy(F.col("k").cast("long").alias("generated_number")).agg(F.sum("n").alias("sides"))
     bound = counts.agg(F.greatest(F.coalesce(F.max("gf"), F.lit(1)), F.lit(1)).alias("n_max"))
     series = reshape.generate_series_from(bound, "n_max")
@@ -444,3 +448,178 @@ def chosen_payload_shot_counts(spark: SparkSession, tables_dir: str) -> DataFram
     parsed = staging.parse_shot_payload(chosen_shot_payloads(spark, tables_dir).select("match_id", "payload"))
     n = F.coalesce(F.size("p.h"), F.lit(0)) + F.coalesce(F.size("p.a"), F.lit(0))
     return parsed.select("match_id", F.greatest(n, F.lit(0)).cast("long").alias("count"))
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the landing tables stating what the reports return.
+
+MATCH_XG_CTE = STAGED_SHOT_CTE + """,
+match_xg as (
+  select m.id as match_id,
+         cast(coalesce(sum(case when s.is_home then 1 else 0 end), 0) as integer) as home_shots,
+         cast(coalesce(sum(case when not s.is_home then 1 else 0 end), 0) as integer) as away_shots,
+         coalesce(sum(case when s.is_home then s.xg end), 0.0) as home_xg,
+         coalesce(sum(case when not s.is_home then s.xg end), 0.0) as away_xg
+  from staged_match m left join staged_shot s on s.match_id = m.id
+  group by m.id
+)"""
+
+MATCH_XG_SQL = with_staging("select * from match_xg", MATCH_XG_CTE)
+
+SCORELINE_OUTCOME_SQL = with_staging(
+    """select id as match_id, home_goals, away_goals,
+       case when home_goals > away_goals then 'Home win' when home_goals = away_goals then 'Draw'
+            when home_goals < away_goals then 'Away win' end as outcome
+from staged_match""",
+    STAGED_MATCH_CTE,
+)
+
+TOTAL_GOALS_SQL = with_staging(
+    "select id, cast(coalesce(home_goals, 0) + coalesce(away_goals, 0) as integer) as total from staged_match",
+    STAGED_MATCH_CTE,
+)
+
+TEAM_SIDES_CTE = """team_sides as (
+  select id as match_id, league_id, season_id, home_team_id as team_id, home_goals as gf, away_goals as ga
+  from staged_match where is_result and home_goals is not null and away_goals is not null
+  union all
+  select id, league_id, season_id, away_team_id, away_goals, home_goals
+  from staged_match where is_result and home_goals is not null and away_goals is not null
+)"""
+
+TEAM_SEASON_STANDINGS_SQL = with_staging(
+    """select *, cast(rank() over (partition by league_id, season_id
+                               order by points desc, goals_for - goals_against desc, goals_for desc) as integer) as position
+from (
+  select league_id, season_id, team_id, count(*) as played,
+         count(*) filter (where gf > ga) as won, count(*) filter (where gf = ga) as drawn,
+         count(*) filter (where gf < ga) as lost, sum(gf) as goals_for, sum(ga) as goals_against,
+         sum(case when gf > ga then 3 when gf = ga then 1 else 0 end) as points
+  from team_sides group by league_id, season_id, team_id
+)""",
+    STAGED_MATCH_CTE, TEAM_SIDES_CTE,
+)
+
+FEED_FORECAST_LOG_LOSS_SQL = with_staging(
+    """select league_id, season_id, count(*) as matches,
+       avg(-ln(greatest(case when home_goals > away_goals then forecast_h when home_goals = away_goals then forecast_d
+                             else forecast_a end, 1e-15))) as mean_loss
+from staged_match
+where is_result and forecast_h is not null and forecast_d is not null and forecast_a is not null
+  and home_goals is not null and away_goals is not null
+group by league_id, season_id""",
+    STAGED_MATCH_CTE,
+)
+
+XG_CALIBRATION_SQL = with_staging(
+    """select cast(case when xg < 0 then 0 when xg >= 1 then 11 else floor(xg * 10) + 1 end as integer) as bin,
+       count(*) as shots, count(*) filter (where result = 'Goal') as goals, avg(xg) as mean_xg
+from staged_shot where xg is not null and coalesce(result, '') <> 'OwnGoal'
+group by 1""",
+    STAGED_SHOT_CTE,
+)
+
+TOP_LAST_ACTIONS_SQL = with_staging(
+    """select cast(row_number() over (order by count(*) desc, previous_action) as integer) as rank,
+       previous_action, count(*) as shots
+from staged_shot where previous_action is not null
+group by previous_action order by shots desc, previous_action limit 10""",
+    STAGED_SHOT_CTE,
+)
+
+PIVOT_SHOT_RESULTS_SQL = with_staging(
+    "select match_id, " + ", ".join(
+        f"sum(case when result = '{v}' then 1 else 0 end) as {v.lower()}" for v in SHOT_RESULTS
+    ) + " from staged_shot group by match_id",
+    STAGED_SHOT_CTE,
+)
+
+BLANK_TO_NULL_SHOTS_SQL = with_staging(
+    """select match_id, id, nullif(body_part, '') as body_part, nullif(result, '') as result,
+       nullif(situation, '') as situation, nullif(previous_action, '') as previous_action
+from staged_shot""",
+    STAGED_SHOT_CTE,
+)
+
+SHOT_SURROGATE_KEYS_SQL = with_staging(
+    """select match_id, id,
+       md5(coalesce(cast(match_id as varchar), '') || '-' || coalesce(cast(id as varchar), '')) as shot_key
+from staged_shot""",
+    STAGED_SHOT_CTE,
+)
+
+SHOTS_FOR_MATCHES_SQL = with_staging(
+    """select id, match_id, minute, xg, player_id, is_home, result from staged_shot
+where match_id in (select id from staged_match
+                   where league_id = (select min(league_id) from leagues) and season_id = 6)""",
+    STAGED_SHOT_CTE,
+)
+
+PAYLOAD_FINGERPRINTS_SQL = """select match_id, count(*) as fetches, count(distinct md5(payload)) as distinct_payloads,
+       arg_max(md5(payload), fetched_at::varchar || lpad(cast(fetch_id as varchar), 20, '0')) as latest_hash
+from shot_feeds group by match_id"""
+
+PLAYER_NAME_CLEANUP_SQL = with_staging(
+    """select id, clean_name, split_part(clean_name, ' ', 1) as first_part, right(clean_name, 4) as last_part,
+       cast(length(clean_name) as integer) as name_length, cast(strpos(clean_name, ' ') as integer) as space_at
+from (select id, replace(replace(name, '&#039;', ''''), '&amp;', '&') as clean_name from staged_player)""",
+    STAGED_PLAYERS_CTE,
+)
+
+DAILY_MATCH_CALENDAR_SQL = with_staging(
+    """select cast(d.day as date) as day, coalesce(c.matches, 0) as matches, coalesce(c.played, 0) as played
+from (select unnest(generate_series(min(cast(kickoff as date)), max(cast(kickoff as date)), interval 1 day)) as day
+      from staged_match where kickoff is not null) d
+left join (select cast(kickoff as date) as day, count(*) as matches, count(*) filter (where is_result) as played
+           from staged_match where kickoff is not null group by 1) c on c.day = cast(d.day as date)""",
+    STAGED_MATCH_CTE,
+)
+
+GOAL_COUNT_SERIES_SQL = with_staging(
+    """select g.generated_number, (select count(*) from team_sides where gf >= g.generated_number) as sides
+from (select unnest(generate_series(1, greatest(coalesce(max(gf), 1), 1))) as generated_number from team_sides) g""",
+    STAGED_MATCH_CTE, TEAM_SIDES_CTE,
+)
+
+KICKOFF_CALENDAR_PARTS_SQL = with_staging(
+    """select id, cast(cast(kickoff as date) - cast(dayofweek(kickoff) as integer) as date) as week_start,
+       cast(date_trunc('month', kickoff) as date) as month_start,
+       cast(date_trunc('quarter', kickoff) + interval 3 month - interval 1 day as date) as quarter_end,
+       kickoff + interval 90 minute as plus_90_minutes,
+       cast((year(kickoff) - 2014) * 12 + month(kickoff) - 1 as integer) as months_since_2014
+from staged_match""",
+    STAGED_MATCH_CTE,
+)
+
+PAGE_URL_PARTS_SQL = """select page_id,
+       split_part(split_part(regexp_replace(url, '^https?://', ''), '/', 1), '?', 1) as host,
+       split_part(case when strpos(regexp_replace(url, '^https?://', ''), '/') > 0
+                       then substr(regexp_replace(url, '^https?://', ''), strpos(regexp_replace(url, '^https?://', ''), '/') + 1)
+                       else regexp_replace(url, '^https?://', '') end, '?', 1) as path,
+       case when strpos(url, 'utm_source=') > 0 then nullif(split_part(split_part(url, 'utm_source=', 2), '&', 1), '') end
+         as utm_source,
+       case when strpos(url, 'source=') > 0 then nullif(split_part(split_part(url, 'source=', 2), '&', 1), '') end as source
+from feed_pages"""
+
+ORPHAN_SHOT_MATCHES_SQL = with_staging(
+    "select match_id from shot_feeds except select id from staged_match", STAGED_MATCH_CTE,
+)
+
+UNION_FEED_METADATA_SQL = """select 'match_feeds' as source_relation, fetch_id, fetched_at, version, league_id, season_id,
+       cast(null as bigint) as match_id from match_feeds
+union all
+select 'shot_feeds', fetch_id, fetched_at, version, null, null, match_id from shot_feeds"""
+
+POISSON_GRID_FROM_XG_SQL = with_staging(
+    """select match_id, home_goals, away_goals, probability from (
+  select x.match_id, cast(h.k as integer) as home_goals, cast(a.k as integer) as away_goals,
+         (case when x.home_xg = 0 then (case when h.k = 0 then 1.0 else 0.0 end)
+               else exp(h.k * ln(x.home_xg) - x.home_xg - lgamma(h.k + 1)) end) *
+         (case when x.away_xg = 0 then (case when a.k = 0 then 1.0 else 0.0 end)
+               else exp(a.k * ln(x.away_xg) - x.away_xg - lgamma(a.k + 1)) end) as probability
+  from match_xg x join staged_match m on m.id = x.match_id and m.is_result,
+       range(26) h(k), range(26) a(k)
+) where probability > 0.01""",
+    MATCH_XG_CTE,
+)
+

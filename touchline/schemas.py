@@ -43,17 +43,12 @@ SHOT_PAYLOAD = T.StructType(
     [T.StructField("h", T.ArrayType(SHOT)), T.StructField("a", T.ArrayType(SHOT))]
 )
 
-# Stored fit documents.
-SCORELINE = T.StructType(
-    [
-        T.StructField("home_goals", T.IntegerType()),
-        T.StructField("away_goals", T.IntegerType()),
-        T.StructField("probability", T.DoubleType()),
-    ]
-)
+# Stored fit documents, numbers kept as text and cast after parsing so that
+# one oddly written number cannot void a whole document.
+SCORELINE = _strings("home_goals", "away_goals", "probability")
 PREDICTION = T.StructType(
     [
-        T.StructField("match_id", T.LongType()),
+        T.StructField("match_id", S),
         T.StructField("scorelines", T.ArrayType(SCORELINE)),
     ]
 )
@@ -64,9 +59,9 @@ FIT_DOCUMENT = T.StructType(
             "parameters",
             T.StructType(
                 [
-                    T.StructField("time_window", T.IntegerType()),
-                    T.StructField("epsilon", T.DoubleType()),
-                    T.StructField("min_probability", T.DoubleType()),
+                    T.StructField("time_window", S),
+                    T.StructField("epsilon", S),
+                    T.StructField("min_probability", S),
                     # Each entry is [key, value]; a key may itself be a JSON pair,
                     # so entries stay JSON text and are decoded afterwards.
                     T.StructField("params", T.ArrayType(T.ArrayType(S))),

@@ -71,7 +71,8 @@ def side_goal_pmf(shots: DataFrame, keys: list[str], p: str = "xg") -> DataFrame
     )
     ok = grouped.where(~F.exists("ps", lambda x: F.isnan(x) | (x < 0) | (x > 1)))
     pmf = ok.select(*keys, poisson_binomial_pmf_array(F.col("ps"), None).alias("pmf"))
-    return pmf.select(*keys, F.posexplode("pmf").alias("goals", "probability"))
+    out = pmf.select(*keys, F.posexplode_outer("pmf").alias("goals", "probability"))
+    return out.where(F.col("goals").isNotNull())
 
 
 def side_goal_cdf(pmf: DataFrame, keys: list[str]) -> DataFrame:
@@ -138,11 +139,14 @@ def scoreline_grid(pmfs: DataFrame) -> DataFrame:
     Columns: match_id, home_goals, away_goals, home_probability,
     away_probability, probability.
     """
-    home = pmfs.select("match_id", "pa", F.posexplode("ph").alias("home_goals", "home_probability"))
+    # Outer generators with a position test: a plain posexplode makes Catalyst
+    # infer a size() filter that would re-run the pmf folds below it.
+    home = pmfs.select("match_id", "pa", F.posexplode_outer("ph").alias("home_goals", "home_probability"))
+    home = home.where(F.col("home_goals").isNotNull())
     cells = home.select(
         "match_id", "home_goals", "home_probability",
-        F.posexplode("pa").alias("away_goals", "away_probability"),
-    )
+        F.posexplode_outer("pa").alias("away_goals", "away_probability"),
+    ).where(F.col("away_goals").isNotNull())
     cells = cells.withColumn("probability", F.col("home_probability") * F.col("away_probability"))
     keep = (F.col("probability") > 0) | (
         (F.col("home_goals") <= ALWAYS_KEPT_GOALS) & (F.col("away_goals") <= ALWAYS_KEPT_GOALS)
@@ -179,7 +183,7 @@ def outcome_probabilities_from_pmfs(pmfs: DataFrame) -> DataFrame:
         F.struct(F.lit("Draw").alias("outcome"), draw.alias("probability")),
         F.struct(F.lit("Away win").alias("outcome"), away.alias("probability")),
     )
-    return pmfs.select("match_id", F.inline(rows))
+    return pmfs.select("match_id", F.inline_outer(rows))
 
 
 def outcome_probabilities(scorelines: DataFrame, keys: list[str]) -> DataFrame:
@@ -224,8 +228,9 @@ def poisson_grid(df: DataFrame, key: str, home_rate: str, away_rate: str,
         poisson_pmf_array(F.col(home_rate).cast("double"), up_to).alias("ph"),
         poisson_pmf_array(F.col(away_rate).cast("double"), up_to).alias("pa"),
     )
-    home = arrays.select(key, "pa", F.posexplode("ph").alias("home_goals", "hp"))
-    cells = home.select(key, "home_goals", "hp", F.posexplode("pa").alias("away_goals", "ap"))
+    home = arrays.select(key, "pa", F.posexplode_outer("ph").alias("home_goals", "hp")).where(F.col("home_goals").isNotNull())
+    cells = home.select(key, "home_goals", "hp", F.posexplode_outer("pa").alias("away_goals", "ap"))
+    cells = cells.where(F.col("away_goals").isNotNull())
     cells = cells.select(
         key,
         F.col("home_goals").cast("int").alias("home_goals"),

@@ -111,19 +111,19 @@ def decay_weights(window: DataFrame, epsilons: Sequence[float] = EPSILONS) -> Da
     ).withColumn("weight", F.exp(F.col("epsilon") * F.col("days_ago")))
 
 
-def lump_labels(window: DataFrame, min_matches: int = MIN_TEAM_MATCHES) -> DataFrame:
+def lump_labels(window: DataFrame, min_matches: int = MIN_TEAM_MATCHES, carry: Sequence[str] = ()) -> DataFrame:
     """Team labels per window row: the id as text, or 'Other team' below ``min_matches``.
 
     ``window`` has league_id, cutoff, match_id, home_team_id, away_team_id. A
     team's count is its home plus away matches in that cutoff's window. The
     data is partitioned once by (league, cutoff); the per-team count and the
     per-match regrouping then run inside those partitions without another
-    shuffle.
+    shuffle. ``carry`` names per-match columns kept in the output.
     """
     w = window.repartition("league_id", "cutoff")
     sides = w.select(
-        "league_id", "cutoff", "match_id",
-        F.inline(F.array(
+        "league_id", "cutoff", "match_id", *carry,
+        F.inline_outer(F.array(
             F.struct(F.lit(True).alias("is_home"), F.col("home_team_id").alias("team_id")),
             F.struct(F.lit(False).alias("is_home"), F.col("away_team_id").alias("team_id")),
         )),
@@ -135,6 +135,7 @@ def lump_labels(window: DataFrame, min_matches: int = MIN_TEAM_MATCHES) -> DataF
     return counted.groupBy("league_id", "cutoff", "match_id").agg(
         F.max(F.when(F.col("is_home"), F.col("label"))).alias("home_label"),
         F.max(F.when(~F.col("is_home"), F.col("label"))).alias("away_label"),
+        *[F.max(c).alias(c) for c in carry],
     )
 
 
@@ -156,6 +157,19 @@ def goal_sums(matches: DataFrame) -> DataFrame:
     )
 
 
+def with_goal_sums(rows: DataFrame) -> DataFrame:
+    """Adds the seven sums of a match with weight 1 on its actual scoreline."""
+    h, a = F.col("home_goals"), F.col("away_goals")
+
+    def on(hh: int, aa: int) -> Column:
+        return F.when((h == hh) & (a == aa), F.lit(1.0)).otherwise(F.lit(0.0))
+
+    return rows.withColumns({
+        "w": F.lit(1.0), "h": h.cast("double"), "a": a.cast("double"),
+        "w00": on(0, 0), "w01": on(0, 1), "w10": on(1, 0), "w11": on(1, 1),
+    })
+
+
 def scoreline_sums(scorelines: DataFrame) -> DataFrame:
     """Per match, the seven sums of its scoreline rows weighted by their probability.
 
@@ -173,16 +187,17 @@ def scoreline_sums(scorelines: DataFrame) -> DataFrame:
     )
 
 
-def pair_statistics(labelled: DataFrame, sums: DataFrame, epsilons: Sequence[float] = EPSILONS,
+def pair_statistics(labelled: DataFrame, sums: DataFrame | None, epsilons: Sequence[float] = EPSILONS,
                     keys: Sequence[str] = ()) -> DataFrame:
     """Seven decay-weighted sums per (league, cutoff, [keys], epsilon, home_label, away_label).
 
     ``labelled``: league_id, cutoff, match_id, days_ago, home_label,
-    away_label. ``sums``: match_id, [keys], and the seven per-match sums. All
-    rates are aggregated in one pass (one sum column per rate and statistic)
-    and only then exploded, so the shuffle carries one row per team pair.
+    away_label. ``sums``: match_id, [keys], and the seven per-match sums, or
+    None when ``labelled`` already carries them. All rates are aggregated in
+    one pass (one sum column per rate and statistic) and only then exploded,
+    so the shuffle carries one row per team pair.
     """
-    j = labelled.join(sums, "match_id")
+    j = labelled if sums is None else labelled.join(sums.drop("home_goals", "away_goals"), "match_id")
     aggs = []
     for i, e in enumerate(epsilons):
         weight = F.exp(F.lit(float(e)) * F.col("days_ago"))
@@ -193,7 +208,7 @@ def pair_statistics(labelled: DataFrame, sums: DataFrame, epsilons: Sequence[flo
         F.struct(F.lit(float(e)).alias("epsilon"), *[F.col(f"{s}_{i}").alias(s) for s in SUMS])
         for i, e in enumerate(epsilons)
     ])
-    return grouped.select("league_id", "cutoff", *keys, "home_label", "away_label", F.inline(per_rate)).select(
+    return grouped.select("league_id", "cutoff", *keys, "home_label", "away_label", F.inline_outer(per_rate)).select(
         "league_id", "cutoff", *keys, "epsilon", "home_label", "away_label", *SUMS
     )
 
@@ -206,37 +221,49 @@ FIT_SCHEMA = (
 )
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    first = pdf.iloc[0]
-    fit = dixon_coles.fit_pairs(pdf["home_label"].values, pdf["away_label"].values, {s: pdf[s].values for s in SUMS})
-    if fit is None:
-        return pd.DataFrame(columns=FIT_COLUMNS)
-    rows = fit.rows()
-    return pd.DataFrame({
-        "league_id": first["league_id"],
-        "model": first["model"],
-        "fit_date": first["cutoff"],
-        "kind": [r[0] for r in rows],
-        "team": [r[1] for r in rows],
-        "value": [r[2] for r in rows],
-        "converged": fit.converged,
-        "iterations": fit.iterations,
-        "log_likelihood": fit.log_likelihood,
-    })
+def _fit_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fits every cutoff of one (league, model, year) batch, in date order.
+
+    Each fit starts from the previous cutoff's solution, whose window differs
+    by a few matches, so Newton needs only a couple of steps.
+    """
+    out: dict[str, list] = {c: [] for c in FIT_COLUMNS}
+    previous = None
+    for cutoff, g in pdf.sort_values("cutoff").groupby("cutoff", sort=False):
+        fit = dixon_coles.fit_pairs(g["home_label"].to_numpy(), g["away_label"].to_numpy(),
+                                    {s: g[s].to_numpy() for s in SUMS}, start=previous)
+        if fit is None:
+            continue
+        previous = fit
+        rows = fit.rows()
+        n = len(rows)
+        out["league_id"] += [g["league_id"].iloc[0]] * n
+        out["model"] += [g["model"].iloc[0]] * n
+        out["fit_date"] += [cutoff] * n
+        out["kind"] += [r[0] for r in rows]
+        out["team"] += [r[1] for r in rows]
+        out["value"] += [r[2] for r in rows]
+        out["converged"] += [fit.converged] * n
+        out["iterations"] += [fit.iterations] * n
+        out["log_likelihood"] += [fit.log_likelihood] * n
+    return pd.DataFrame(out, columns=FIT_COLUMNS)
 
 
 FIT_COLUMNS = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
 
 
 def fit_dixon_coles(pair_stats: DataFrame) -> DataFrame:
-    """Fits one Dixon-Coles model per (league, cutoff, model) group of pair statistics.
+    """Fits one Dixon-Coles model per (league, cutoff, model) of pair statistics.
 
-    ``pair_stats`` must carry a ``model`` column. Each group is at most
-    teams^2 rows, so the Arrow batch per fit stays small however long the
-    training history is. Output: long parameter rows with fit diagnostics.
+    ``pair_stats`` must carry a ``model`` column. Fits are batched per
+    (league, model, year of cutoff): a batch holds at most one year of
+    matchdays times teams^2 pair rows, so its Arrow batch stays bounded
+    however long the history is, while the per-call overhead is shared by
+    every matchday of the year and each fit is seeded by the one before.
     """
     cols = ["league_id", "cutoff", "model", "home_label", "away_label", *SUMS]
-    return pair_stats.select(*cols).groupBy("league_id", "cutoff", "model").applyInPandas(_fit_group, FIT_SCHEMA)
+    batched = pair_stats.select(*cols).withColumn("_year", F.year("cutoff"))
+    return batched.groupBy("league_id", "model", "_year").applyInPandas(_fit_batch, FIT_SCHEMA)
 
 
 # ----------------------------------------------------------------- stored fits
@@ -255,9 +282,10 @@ def latest_documents(fit_archive: DataFrame) -> DataFrame:
 
 def flatten_scorelines(docs: DataFrame) -> DataFrame:
     """One row per stored scoreline forecast; repeats stay, nulls stay."""
-    preds = docs.select("league_id", "model", "fit_date", F.explode("d.predictions").alias("p"))
+    preds = docs.select("league_id", "model", "fit_date", F.posexplode_outer("d.predictions").alias("_i", "p"))
+    preds = preds.where(F.col("_i").isNotNull())
     lines = preds.select("league_id", "model", "fit_date", F.col("p.match_id").try_cast("bigint").alias("match_id"),
-                         F.explode("p.scorelines").alias("s"))
+                         F.posexplode_outer("p.scorelines").alias("_j", "s")).where(F.col("_j").isNotNull())
     return lines.select(
         "league_id", "model", "fit_date", "match_id",
         F.col("s.home_goals").try_cast("int").alias("home_goals"),
@@ -274,7 +302,8 @@ def flatten_params(docs: DataFrame) -> DataFrame:
     repeats in one document the later entry wins, as in a mapping built from
     the list.
     """
-    entries = docs.select("league_id", "model", "fit_date", F.posexplode("d.parameters.params").alias("pos", "e"))
+    entries = docs.select("league_id", "model", "fit_date", F.posexplode_outer("d.parameters.params").alias("pos", "e"))
+    entries = entries.where(F.col("pos").isNotNull())
     key = F.get(F.col("e"), 0)
     raw_value = F.get(F.col("e"), 1)
     pair = F.from_json(key, "array<string>")
@@ -386,9 +415,10 @@ def dixon_coles_grid(fits: DataFrame, test: DataFrame, up_to: int = UP_TO,
                            lambda k: F.exp(k * F.log(rate) - rate - F.get(log_fact, k)))
 
     arrays = rates.select(*keys, "match_id", "lam", "mu", "rho", pmf(F.col("lam")).alias("ph"), pmf(F.col("mu")).alias("pa"))
-    home = arrays.select(*keys, "match_id", "lam", "mu", "rho", "pa", F.posexplode("ph").alias("home_goals", "hp"))
+    home = arrays.select(*keys, "match_id", "lam", "mu", "rho", "pa",
+                         F.posexplode_outer("ph").alias("home_goals", "hp")).where(F.col("home_goals").isNotNull())
     cells = home.select(*keys, "match_id", "lam", "mu", "rho", "home_goals", "hp",
-                        F.posexplode("pa").alias("away_goals", "ap"))
+                        F.posexplode_outer("pa").alias("away_goals", "ap")).where(F.col("away_goals").isNotNull())
     h, a, rho, lmb, m = F.col("home_goals"), F.col("away_goals"), F.col("rho"), F.col("lam"), F.col("mu")
     tau = (
         F.when((h == 0) & (a == 0), 1 - lmb * m * rho)

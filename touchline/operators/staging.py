@@ -45,10 +45,12 @@ def match_elements(match_feeds: DataFrame) -> DataFrame:
         "fetched_at",
         F.from_json("payload", schemas.MATCH_LIST).alias("elements"),
     )
+    # Outer generators with a position test keep explode's rows without the
+    # size() filter Catalyst would otherwise infer, which re-parses the payload.
     return parsed.select(
         "fetch_id", "league_id", "season_id", "fetched_at",
-        F.posexplode("elements").alias("pos", "m"),
-    ).where(F.col("m").isNotNull())
+        F.posexplode_outer("elements").alias("pos", "m"),
+    ).where(F.col("pos").isNotNull() & F.col("m").isNotNull())
 
 
 def _typed_match(m: str = "m") -> list[Column]:
@@ -105,7 +107,7 @@ def stage_teams(match_feeds: DataFrame) -> DataFrame:
     e = match_elements(match_feeds)
     kickoff = try_cast(F.col("m")["datetime"], "timestamp_ntz")
     sides = e.select(
-        F.explode(F.array(F.col("m")["h"], F.col("m")["a"])).alias("t"),
+        F.explode_outer(F.array(F.col("m")["h"], F.col("m")["a"])).alias("t"),
         kickoff.alias("kickoff"),
         "fetched_at",
         "fetch_id",
@@ -180,14 +182,15 @@ def explode_shots(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """
     sides = parsed.select(
         *keep,
-        F.explode(
+        F.explode_outer(
             F.array(
                 F.struct(F.lit("h").alias("side"), F.col("p.h").alias("shots")),
                 F.struct(F.lit("a").alias("side"), F.col("p.a").alias("shots")),
             )
         ).alias("l"),
     )
-    return sides.select(*keep, F.col("l.side").alias("list_side"), F.explode("l.shots").alias("s"))
+    shots = sides.select(*keep, F.col("l.side").alias("list_side"), F.posexplode_outer("l.shots").alias("_pos", "s"))
+    return shots.where(F.col("_pos").isNotNull()).drop("_pos")
 
 
 def typed_shot_columns(s: str = "s") -> list[Column]:

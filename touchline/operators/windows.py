@@ -1,10 +1,12 @@
 """Matchdays, trailing training windows and test windows.
 
 Spark has no range-join rewrite, so the trailing window is an equi-join on
-(league, date bucket) with a residual date predicate. Buckets are as wide as
-the window, so each cutoff touches at most two buckets, and each bucket holds
-one league's matches of one window length: the join never degenerates into
-a nested loop and its groups do not grow with the number of leagues.
+(league, date bucket) with a residual date predicate. Each cutoff is
+exploded to the few buckets its window overlaps, and each bucket holds one
+league's matches of a few weeks: the join never degenerates into a nested
+loop, a long league history is spread over many join keys (and tasks), and
+the rows the residual predicate discards are at most two partial buckets
+per cutoff.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_WINDOW_DAYS = 730
+# Width in days of the date buckets the trailing-window join is keyed on.
+BUCKET_DAYS = 28
 
 
 def matchdays(matches: DataFrame, start=None, end=None) -> DataFrame:
@@ -29,22 +33,22 @@ def matchdays(matches: DataFrame, start=None, end=None) -> DataFrame:
     return played.select("league_id", F.to_date("kickoff").alias("matchday")).distinct()
 
 
-def played_days(matches: DataFrame) -> DataFrame:
-    """Played matches with their kickoff date: league_id, match_id, day."""
+def played_days(matches: DataFrame, *carry: str) -> DataFrame:
+    """Played matches with their kickoff date: league_id, match_id, day, then ``carry`` columns."""
     return matches.where(F.col("is_result") & F.col("kickoff").isNotNull()).select(
-        "league_id", F.col("id").alias("match_id"), F.to_date("kickoff").alias("day")
+        "league_id", F.col("id").alias("match_id"), F.to_date("kickoff").alias("day"), *carry
     )
 
 
 def trailing_window(cutoffs: DataFrame, matches: DataFrame, days: int = DEFAULT_WINDOW_DAYS,
-                    cutoff_col: str = "cutoff") -> DataFrame:
+                    cutoff_col: str = "cutoff", bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """For every cutoff c of a league, its matches with c - days <= day < c.
 
     ``cutoffs`` has league_id and ``cutoff_col`` (date); ``matches`` has
     league_id, match_id, day. The cutoff day itself is excluded, so nothing on
     or after c can leak into c's training data. Adds ``days_ago = c - day``.
     """
-    m = matches.withColumn("_bucket", F.floor(F.unix_date("day") / days))
+    m = matches.withColumn("_bucket", F.floor(F.unix_date("day") / bucket_days))
     c = cutoffs.select(
         "league_id",
         F.col(cutoff_col).alias("cutoff"),
@@ -52,7 +56,7 @@ def trailing_window(cutoffs: DataFrame, matches: DataFrame, days: int = DEFAULT_
         (F.unix_date(cutoff_col) - 1).alias("_hi"),
     )
     c = c.withColumn(
-        "_bucket", F.explode(F.sequence(F.floor(F.col("_lo") / days), F.floor(F.col("_hi") / days)))
+        "_bucket", F.explode(F.sequence(F.floor(F.col("_lo") / bucket_days), F.floor(F.col("_hi") / bucket_days)))
     )
     d = F.unix_date("day")
     joined = c.join(m, ["league_id", "_bucket"]).where((d >= F.col("_lo")) & (d <= F.col("_hi")))

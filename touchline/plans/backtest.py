@@ -103,29 +103,31 @@ def decay_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _window_with_teams(spark: SparkSession, tables_dir: str, days: int = M.WINDOW_DAYS) -> DataFrame:
+    """Training window rows carrying each match's teams and goals, from one staging pass."""
     m = staged_matches(spark, tables_dir)
     cutoffs = windows.matchdays(m).withColumnRenamed("matchday", "cutoff")
-    played = windows.played_days(m).join(
-        m.select(F.col("id").alias("match_id"), "home_team_id", "away_team_id"), "match_id"
-    )
+    played = windows.played_days(m, "home_team_id", "away_team_id", "home_goals", "away_goals")
     return windows.trailing_window(cutoffs, played, days)
 
 
 def lump_rare_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training window rows with team labels, rare teams lumped as 'Other team'."""
-    return M.lump_labels(_window_with_teams(spark, tables_dir))
+    return M.lump_labels(_window_with_teams(spark, tables_dir)).select(
+        "league_id", "cutoff", "match_id", "home_label", "away_label"
+    )
 
 
 def labelled_window(spark: SparkSession, tables_dir: str, days: int = M.WINDOW_DAYS) -> DataFrame:
-    w = _window_with_teams(spark, tables_dir, days)
-    labels = M.lump_labels(w)
-    return w.select("league_id", "cutoff", "match_id", "days_ago").join(labels, ["league_id", "cutoff", "match_id"])
+    """Window rows with days_ago, goals and lumped team labels."""
+    return M.lump_labels(_window_with_teams(spark, tables_dir, days), carry=("days_ago", "home_goals", "away_goals"))
 
 
 def pair_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven decay-weighted sums per team pair, league, cutoff and rate, on actual goals."""
-    sums = M.goal_sums(staged_matches(spark, tables_dir))
-    return M.pair_statistics(labelled_window(spark, tables_dir), sums)
+    labelled = labelled_window(spark, tables_dir).where(
+        F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+    )
+    return M.pair_statistics(M.with_goal_sums(labelled), None)
 
 
 # ----------------------------------------------------------------- fits

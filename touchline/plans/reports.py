@@ -74,7 +74,7 @@ def team_match_rows(matches: DataFrame) -> DataFrame:
         F.struct(F.col("away_team_id").alias("team_id"), F.col("away_goals").alias("gf"), F.col("home_goals").alias("ga"),
                  F.lit(False).alias("is_home")),
     )
-    return played.select(F.col("id").alias("match_id"), "league_id", "season_id", F.inline(sides))
+    return played.select(F.col("id").alias("match_id"), "league_id", "season_id", F.inline_outer(sides))
 
 
 def team_season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -431,3 +431,64 @@ def dixon_coles_grid(fits: DataFrame, test: DataFrame, up_to: int = UP_TO,
         *keys, "match_id", h.cast("int").alias("home_goals"), a.cast("int").alias("away_goals"),
         (tau * F.col("hp") * F.col("ap")).alias("probability"),
     )
+
+
+# ----------------------------------------------------------------- fit documents
+
+# Scorelines stored in a fit document: probability at least this.
+DOCUMENT_MIN_PROBABILITY = 1e-4
+
+
+def _json_text(col: Column) -> Column:
+    """A string column as a JSON string literal (quoted and escaped)."""
+    return F.regexp_replace(F.to_json(F.array(col)), r"^\[|\]$", "")
+
+
+def _json_number(col: Column) -> Column:
+    """A double as JSON: its text, or null for null and NaN."""
+    return F.when(col.isNull() | F.isnan(col), F.lit("null")).otherwise(col.cast("string"))
+
+
+def fit_documents(params: DataFrame, predictions: DataFrame, settings: DataFrame,
+                  min_probability: float = DOCUMENT_MIN_PROBABILITY) -> DataFrame:
+    """One JSON document per (league, model, fit_date): settings, parameters and forecasts.
+
+    ``params``: league_id, model, fit_date, kind, team, value. ``predictions``:
+    league_id, model, fit_date, match_id, home_goals, away_goals, probability.
+    ``settings``: league_id, model, fit_date, time_window, epsilon,
+    min_probability. Parameter keys are written as a string or as
+    ["Offence"|"Defence", team] with numeric teams as numbers; NaN becomes null.
+    Each group is one fit (teams x 2 parameters, one matchday's matches), so
+    the collected lists stay small.
+    """
+    keys = ["league_id", "model", "fit_date"]
+    team = F.col("team")
+    team_json = F.when(team.rlike("^[0-9]+$"), team).otherwise(_json_text(team))
+    key_json = F.when(team.isNull(), _json_text(F.col("kind"))).otherwise(
+        F.concat(F.lit("["), _json_text(F.col("kind")), F.lit(","), team_json, F.lit("]"))
+    )
+    entry = F.concat(F.lit("["), key_json, F.lit(","), _json_number(F.col("value")), F.lit("]"))
+    order = F.when(team.isNull(), F.lit(0)).otherwise(F.lit(1))
+    p = params.groupBy(*keys).agg(
+        F.concat(F.lit("["), F.array_join(
+            F.transform(F.sort_array(F.collect_list(F.struct(order.alias("o"), F.col("kind"), team.alias("t"),
+                                                              entry.alias("e")))), lambda x: x["e"]),
+            ","), F.lit("]")).alias("params_json")
+    )
+    kept = predictions.where(F.col("probability") >= min_probability)
+    per_match = kept.groupBy(*keys, "match_id").agg(
+        F.sort_array(F.collect_list(F.struct("home_goals", "away_goals", "probability"))).alias("scorelines")
+    )
+    per_fit = per_match.groupBy(*keys).agg(
+        F.to_json(F.sort_array(F.collect_list(F.struct("match_id", "scorelines")))).alias("predictions_json")
+    )
+    docs = settings.join(p, keys, "left").join(per_fit, keys, "left")
+    doc = F.concat(
+        F.lit('{"model":'), _json_text(F.col("model")),
+        F.lit(',"parameters":{"time_window":'), F.coalesce(F.col("time_window").cast("string"), F.lit("null")),
+        F.lit(',"epsilon":'), _json_number(F.col("epsilon")),
+        F.lit(',"min_probability":'), _json_number(F.col("min_probability")),
+        F.lit(',"params":'), F.coalesce(F.col("params_json"), F.lit("[]")),
+        F.lit('},"predictions":'), F.coalesce(F.col("predictions_json"), F.lit("[]")), F.lit("}"),
+    )
+    return docs.select(*keys, doc.alias("doc"))

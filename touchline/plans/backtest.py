@@ -15,6 +15,7 @@ from touchline.operators import models as M
 from touchline.operators import staging, windows
 from touchline.plans.ingest import STAGED_MATCH_CTE, stage_teams, staged_matches, with_staging
 from touchline.plans.reports import match_xg_table, resimulations_above
+from touchline.session import cut_lineage
 from touchline.sources.tables import read_table
 
 BACKTEST_START = "2015-07-01"
@@ -553,3 +554,102 @@ select league_id, model, fit_date, match_id, cast(h.k as integer) as home_goals,
 from rates, range(26) h(k), range(26) a(k)""",
     STAGED_MATCH_CTE, MATCHDAYS_CTE, LATEST_DOC_CTE,
 )
+
+
+# ----------------------------------------------------------------- walk-forward backtest
+
+DOCUMENT_VERSION = "0.2.0"
+
+
+def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "fit_archive").select(
+        "league_id", "model", F.col("fit_date").alias("matchday")
+    ).distinct()
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str, start: str = BACKTEST_START,
+                          refresh: bool = False) -> DataFrame:
+    """New fit documents for every (league, model, matchday) from ``start`` not yet stored.
+
+    One job covers every league, model and matchday: the grid is anti-joined
+    to the stored keys, fits run only for the (league, cutoff, rate) keys
+    still needed (plus the ensemble and transplant members), derived models
+    blend member parameters, and each key's forecasts for that day's matches
+    are serialised into one document. With ``refresh`` stored keys are redone.
+    """
+    grid = model_grid(spark, tables_dir, start)
+    todo = grid if refresh else grid.join(_stored_keys(spark, tables_dir), ["league_id", "model", "matchday"], "left_anti")
+    todo = todo.withColumnRenamed("matchday", "fit_date")
+    kinds = F.create_map(*[x for m in M.registry() for x in (F.lit(m["model"]), F.lit(m["kind"]))])
+    todo = todo.withColumn("kind", F.try_element_at(kinds, F.col("model")))
+    derived_dates = todo.where(F.col("kind").isin("ensemble", "transplant")).select("league_id", "fit_date").distinct()
+
+    # Models fitted directly: the needed keys, and the two members wherever a derived model needs them.
+    members = derived_dates.select(
+        "league_id", "fit_date", F.explode(F.array(F.lit(M.ENSEMBLE_GOALS_MEMBER), F.lit(M.ENSEMBLE_XG_MEMBER))).alias("model")
+    )
+    fitted = todo.where(F.col("kind").isin("goals", "xg", "xg_totals")).select("league_id", "fit_date", "model")
+    fit_keys = fitted.unionByName(members).distinct().withColumnRenamed("fit_date", "cutoff")
+
+    labelled = labelled_window(spark, tables_dir)
+    goals = M.pair_statistics(M.with_goal_sums(labelled.where(F.col("home_goals").isNotNull()
+                                                             & F.col("away_goals").isNotNull())), None)
+    xg = M.pair_statistics(labelled, _resimulated_sums(spark, tables_dir))
+    totals = M.pair_statistics(labelled, _totals_sums(spark, tables_dir), [M.TOTALS_EPSILON])
+    stats = (
+        _named(goals, M.GOALS_MODEL_PREFIX)
+        .unionByName(_named(xg, M.XG_MODEL_PREFIX))
+        .unionByName(totals.withColumn("model", F.lit(M.TOTALS_MODEL)))
+    ).join(fit_keys, ["league_id", "cutoff", "model"], "left_semi")
+    # The fits feed parameters, ensembles, transplants and forecasts; a reliable
+    # checkpoint computes them once and cuts the lineage behind them.
+    fits = cut_lineage(M.fit_dixon_coles(stats), spark)
+    new_params = fits.select("league_id", "model", "fit_date", "kind", "team", "value")
+
+    # Members may already be stored; a fresh fit of the same key wins over the archive.
+    archive = flatten_fit_params(spark, tables_dir)
+    member_params = new_params.unionByName(
+        archive.join(new_params.select("league_id", "model", "fit_date").distinct(),
+                     ["league_id", "model", "fit_date"], "left_anti")
+    ).join(derived_dates, ["league_id", "fit_date"], "left_semi")
+    ensembles = M.ensemble(member_params).select("league_id", "model", "fit_date", "kind", "team", "value")
+    transplant = M.rho_transplant(member_params, model=M.TRANSPLANT_MODEL).select(
+        "league_id", "model", "fit_date", "kind", "team", "value"
+    )
+    params = (
+        new_params.unionByName(ensembles).unionByName(transplant)
+        .join(todo.select("league_id", "model", "fit_date"), ["league_id", "model", "fit_date"], "left_semi")
+    )
+
+    test = test_window(spark, tables_dir).withColumnRenamed("matchday", "fit_date")
+    dc_forecasts = M.dixon_coles_grid(M.fit_lookups(params), test)
+    bench_keys = todo.where(F.col("kind") == "frequency").select("league_id", F.col("fit_date").alias("cutoff"))
+    bench = frequency_model_forecast(spark, tables_dir).join(bench_keys, ["league_id", "cutoff"], "left_semi")
+    bench = bench.select("league_id", F.lit(M.BENCHMARK_MODEL).alias("model"), F.col("cutoff").alias("fit_date"),
+                         "match_id", "home_goals", "away_goals", "probability")
+    forecasts = dc_forecasts.unionByName(bench)
+
+    min_p = F.when(F.col("kind").isin("xg", "xg_totals"), F.lit(0.01))
+    settings = todo.select("league_id", "model", "fit_date", "time_window", "epsilon", min_p.alias("min_probability"))
+    docs = M.fit_documents(params, forecasts, settings)
+    return docs.select("league_id", "model", "fit_date", F.lit(DOCUMENT_VERSION).alias("version"), "doc")
+
+
+def run_walk_forward_backtest(spark: SparkSession, tables_dir: str, archive_path: str, refresh: bool = False) -> None:
+    """Appends new fit documents to the archive at ``archive_path``, partitioned by league and model.
+
+    Documents are written before anything marks their keys as done (the
+    documents are the completion record), so a retry after a failure only
+    redoes keys whose documents are missing.
+    """
+    from touchline.sources import landing
+
+    docs = walk_forward_backtest(spark, tables_dir, refresh=refresh)
+    existing = landing.read_or_none(spark, archive_path)
+    if existing is not None and not refresh:
+        docs = docs.join(existing.select("league_id", "model", "fit_date").distinct(),
+                         ["league_id", "model", "fit_date"], "left_anti")
+    if refresh and existing is not None:
+        landing.replace_keys(spark, archive_path, docs, ["league_id", "model", "fit_date"])
+    else:
+        docs.write.mode("append").partitionBy("league_id", "model").parquet(archive_path)

@@ -653,3 +653,82 @@ def run_walk_forward_backtest(spark: SparkSession, tables_dir: str, archive_path
         landing.replace_keys(spark, archive_path, docs, ["league_id", "model", "fit_date"])
     else:
         docs.write.mode("append").partitionBy("league_id", "model").parquet(archive_path)
+
+
+# ----------------------------------------------------------------- diagnostics
+
+
+def all_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registry Dixon-Coles fit (goals, xG and totals models) of every league matchday."""
+    labelled = labelled_window(spark, tables_dir)
+    goals = M.pair_statistics(M.with_goal_sums(labelled.where(F.col("home_goals").isNotNull()
+                                                             & F.col("away_goals").isNotNull())), None)
+    xg = M.pair_statistics(labelled, _resimulated_sums(spark, tables_dir))
+    totals = M.pair_statistics(labelled, _totals_sums(spark, tables_dir), [M.TOTALS_EPSILON])
+    stats = (
+        _named(goals, M.GOALS_MODEL_PREFIX)
+        .unionByName(_named(xg, M.XG_MODEL_PREFIX))
+        .unionByName(totals.withColumn("model", F.lit(M.TOTALS_MODEL)))
+    )
+    return M.fit_dixon_coles(stats)
+
+
+def fit_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and league: fits, share converged, mean iterations and mean log-likelihood."""
+    per_fit = all_fits(spark, tables_dir).select(
+        "league_id", "model", "fit_date", "converged", "iterations", "log_likelihood"
+    ).distinct()
+    return per_fit.groupBy("league_id", "model").agg(
+        F.count(F.lit(1)).alias("fits"),
+        F.avg(F.col("converged").cast("double")).alias("converged_share"),
+        F.avg("iterations").alias("mean_iterations"),
+        F.avg("log_likelihood").alias("mean_log_likelihood"),
+    )
+
+
+CALIBRATION_BINS = 10
+
+
+def outcome_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reliability of stored outcome forecasts: per model and probability bin, forecast against observed.
+
+    Every (forecast, outcome) pair of a played match counts once: its
+    probability falls in one of ten equal bins on [0, 1], and it is observed
+    when that outcome happened.
+    """
+    from touchline.functions.columns import width_bucket
+
+    outcomes = backtest_outcomes(spark, tables_dir)
+    played = staging.played(staged_matches(spark, tables_dir)).select(
+        F.col("id").alias("match_id"), scoreline_to_outcome("home_goals", "away_goals").alias("actual")
+    ).where(F.col("actual").isNotNull())
+    scored = outcomes.join(played, "match_id")
+    binned = scored.withColumn("bin", F.least(width_bucket("probability", 0.0, 1.0, CALIBRATION_BINS),
+                                              F.lit(CALIBRATION_BINS)))
+    return binned.groupBy("model", "bin").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("outcome") == F.col("actual")).cast("double")).alias("observed_rate"),
+    )
+
+
+OUTCOME_CALIBRATION_SQL = with_staging(
+    """, outcome_row as (
+  select league_id, model, fit_date, match_id, outcome, sum(probability) as probability from (
+    select *, case when home_goals > away_goals then 'Home win' when home_goals = away_goals then 'Draw'
+                   when home_goals < away_goals then 'Away win' end as outcome
+    from flat_scoreline) where outcome is not null group by all
+),
+actual as (
+  select id as match_id, case when home_goals > away_goals then 'Home win' when home_goals = away_goals then 'Draw'
+                              when home_goals < away_goals then 'Away win' end as actual
+  from staged_match where is_result
+)
+select model, cast(least(case when probability < 0 then 0 when probability >= 1 then 11
+                               else floor(probability * 10) + 1 end, 10) as integer) as bin,
+       count(*) as forecasts, avg(probability) as mean_probability,
+       avg(case when outcome = actual then 1.0 else 0.0 end) as observed_rate
+from outcome_row o join actual a using (match_id) where a.actual is not null
+group by all""",
+    STAGED_MATCH_CTE, LATEST_DOC_CTE,
+)

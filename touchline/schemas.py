@@ -82,3 +82,14 @@ STAGED_SHOT_COLUMNS = (
     "situation", "previous_action", "player_id", "is_home", "team_id",
     "opponent_id",
 )
+
+# The shot feed as landed: one row per fetch of one match's shots.
+SHOT_FEEDS = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("match_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("version", S),
+        T.StructField("payload", S),
+    ]
+)

@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline import schemas
 from touchline.operators import distributions as dist
 from touchline.operators import staging
 from touchline.sources import landing
-from touchline.sources.tables import read_table
 
 
 def shot_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The shot feed of ``tables_dir`` read as a stream, with its declared schema."""
-    schema = read_table(spark, tables_dir, "shot_feeds").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "shot_feeds*.parquet")
+    """The shot feed files (``shot_feeds*.parquet``) of ``tables_dir`` read as a stream, with the declared schema."""
+    reader = spark.readStream.schema(schemas.SHOT_FEEDS).option("pathGlobFilter", "shot_feeds*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)

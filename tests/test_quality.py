@@ -132,3 +132,13 @@ def test_quality_report_on_tables(spark, sf001):
     report = checks.quality_report(spark, sf001).toPandas()
     assert len(report) == len(report.drop_duplicates(["table_name", "column_name", "check_name"]))
     assert (report.failures >= 0).all()
+
+
+def test_sequential_values_across_bucket_edges(spark):
+    values = [v for v in range(1, 41) if v not in (7, 20, 21)] + [33]
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    # Brute force: sort, compare each value with its predecessor plus one.
+    ordered = sorted(values)
+    expected = sum(1 for a, b in zip(ordered, ordered[1:]) if b != a + 1)
+    for width in (1, 3, 5, 100):
+        assert _f(Q.sequential_values(df, "v", 1, bucket_width=width)) == expected

@@ -195,17 +195,29 @@ def exclusive_ranges(df: DataFrame, lo: str, hi: str, partition_by: Sequence[str
 
 
 def sequential_values(df: DataFrame, col: str, interval: int = 1, datepart: str | None = None,
-                      partition_by: Sequence[str] = ()) -> DataFrame:
-    """Rows (after the first of each partition) not equal to the previous value plus the step."""
-    w = Window.partitionBy(*partition_by).orderBy(F.col(col))
-    prev = F.lag(F.col(col)).over(w)
+                      bucket_width: int = 100_000) -> DataFrame:
+    """Rows (after the first in value order) not equal to the previous value plus the step.
+
+    Values are ordered inside buckets of ``bucket_width`` steps (days for
+    dates and timestamps), so the ordering window is spread over many tasks.
+    The first row of a bucket takes its predecessor from the last value of
+    the preceding non-empty bucket, read from a table of bucket edges that
+    has one row per bucket.
+    """
+    v = F.col("_v")
     if datepart:
-        expected = F.timestamp_add(datepart.upper(), F.lit(interval), prev)
+        bucket = F.floor(F.unix_date(v.cast("date")) / F.lit(bucket_width))
     else:
-        expected = prev + F.lit(interval)
-    with_prev = df.select(F.col(col), prev.alias("_prev"), expected.alias("_expected"))
-    return with_prev.agg(
-        F.count_if(F.col("_prev").isNotNull() & (F.col(col) != F.col("_expected"))).cast("long").alias("failures")
+        bucket = F.floor(v / F.lit(bucket_width * interval))
+    values = df.select(F.col(col).alias("_v")).where(v.isNotNull()).withColumn("_b", bucket)
+    inside = values.withColumn("_prev", F.lag("_v").over(Window.partitionBy("_b").orderBy("_v")))
+    edges = values.groupBy("_b").agg(F.max("_v").alias("_last"))
+    edges = edges.select("_b", F.lag("_last").over(Window.orderBy("_b")).alias("_before"))
+    joined = inside.join(edges, "_b", "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    expected = F.timestamp_add(datepart.upper(), F.lit(interval), prev) if datepart else prev + F.lit(interval)
+    return joined.agg(
+        F.count_if(prev.isNotNull() & (F.col("_v") != expected)).cast("long").alias("failures")
     )
 
 

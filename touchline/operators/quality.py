@@ -262,6 +262,39 @@ def match_checks(match: DataFrame, team: DataFrame) -> DataFrame:
     return report(checks)
 
 
+def fails_between_0_and_1(col: str) -> Column:
+    return (F.col(col) < 0) | (F.col(col) > 1)
+
+
+def fails_not_negative(col: str) -> Column:
+    return F.col(col) < 0
+
+
+def fails_not_null(col: str, where: Column | None = None) -> Column:
+    cond = F.col(col).isNull()
+    return cond if where is None else (where & cond)
+
+
+def row_checks(df: DataFrame, table: str, specs: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """Many row-level checks of one table in a single aggregate.
+
+    ``specs`` are (column, check, failure condition). The table is scanned
+    once, whatever the number of checks, and the one-row result is unfolded
+    into report rows.
+    """
+    sums = [
+        F.coalesce(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("long").alias(f"_c{i}")
+        for i, (_, _, cond) in enumerate(specs)
+    ]
+    counts = df.agg(*sums)
+    rows = F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(k).alias("check_name"),
+                 F.col(f"_c{i}").alias("failures"))
+        for i, (c, k, _) in enumerate(specs)
+    ])
+    return counts.select(F.inline(rows))
+
+
 def report(checks: Sequence[tuple[str, str, str, DataFrame]]) -> DataFrame:
     """Stacks one-row check results into (table_name, column_name, check_name, failures)."""
     parts = [

@@ -144,59 +144,81 @@ def check_not_empty_string(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every declared check as (table_name, column_name, check_name, failures)."""
-    from touchline.plans.backtest import backtest_outcomes, flatten_backtest_scorelines
+    """Every declared check as (table_name, column_name, check_name, failures).
+
+    Each staged table is built once and checkpointed in the shared checkpoint
+    folder, because dozens of checks read it. Row-level checks of a table run
+    as one aggregate; uniqueness and relationship checks are one grouping or
+    anti-join each.
+    """
+    from touchline.operators.distributions import outcome_probabilities
+    from touchline.plans.backtest import flatten_backtest_scorelines
     from touchline.plans.ingest import stage_players, stage_teams
+    from touchline.session import cut_lineage
 
-    match = staged_matches(spark, tables_dir)
-    shot = staged_shots(spark, tables_dir)
-    team = stage_teams(spark, tables_dir)
-    player = stage_players(spark, tables_dir)
+    match = cut_lineage(staged_matches(spark, tables_dir), spark)
+    shot = cut_lineage(staged_shots(spark, tables_dir), spark)
+    team = cut_lineage(stage_teams(spark, tables_dir), spark)
+    player = cut_lineage(stage_players(spark, tables_dir), spark)
     league = staging.stage_dimension(read_table(spark, tables_dir, "leagues"), "league_id")
     season = staging.stage_dimension(read_table(spark, tables_dir, "seasons"), "season_id")
-    scoreline = flatten_backtest_scorelines(spark, tables_dir)
-    outcome = backtest_outcomes(spark, tables_dir)
-    checks = [
-        ("league", "id", "unique", Q.unique(league, "id")),
-        ("league", "id", "not_null", Q.not_null(league, ["id"])),
-        ("season", "id", "unique", Q.unique(season, "id")),
-        ("season", "id", "not_null", Q.not_null(season, ["id"])),
-        ("team", "id", "unique", Q.unique(team, "id")),
-        ("team", "id", "not_null", Q.not_null(team, ["id"])),
-        ("player", "id", "unique", Q.unique(player, "id")),
-        ("player", "id", "not_null", Q.not_null(player, ["id"])),
-        ("match", "id", "unique", Q.unique(match, "id")),
-        ("match", "id", "not_null", Q.not_null(match, ["id"])),
-        ("match", "league_id", "relationships", Q.relationships(match, "league_id", league, "id")),
-        ("match", "season_id", "relationships", Q.relationships(match, "season_id", season, "id")),
-        ("match", "home_team_id", "relationships", Q.relationships(match, "home_team_id", team, "id")),
-        ("match", "away_team_id", "relationships", Q.relationships(match, "away_team_id", team, "id")),
-        ("match", "kickoff", "not_null", Q.not_null(match, ["kickoff"])),
-        ("match", "home_goals", "not_null_where", Q.not_null(match, ["home_goals"], F.col("is_result"))),
-        ("match", "away_goals", "not_null_where", Q.not_null(match, ["away_goals"], F.col("is_result"))),
-        ("match", "home_goals", "not_negative", Q.not_negative(match, "home_goals")),
-        ("match", "away_goals", "not_negative", Q.not_negative(match, "away_goals")),
-        ("match", "forecast_h", "between_0_and_1", Q.between_0_and_1(match, "forecast_h")),
-        ("match", "forecast_d", "between_0_and_1", Q.between_0_and_1(match, "forecast_d")),
-        ("match", "forecast_a", "between_0_and_1", Q.between_0_and_1(match, "forecast_a")),
-        ("shot", "id", "unique", Q.unique(shot, "id")),
-        ("shot", "id", "not_null", Q.not_null(shot, ["id"])),
-        ("shot", "match_id", "not_null", Q.not_null(shot, ["match_id"])),
-        ("shot", "match_id", "relationships", Q.relationships(shot, "match_id", match, "id")),
-        ("shot", "player_id", "relationships", Q.relationships(shot, "player_id", player, "id")),
-        ("shot", "team_id", "relationships", Q.relationships(shot, "team_id", team, "id")),
-        ("shot", "opponent_id", "relationships", Q.relationships(shot, "opponent_id", team, "id")),
-        ("shot", "xg", "between_0_and_1", Q.between_0_and_1(shot, "xg")),
-        ("shot", "x", "between_0_and_1", Q.between_0_and_1(shot, "x")),
-        ("shot", "y", "between_0_and_1", Q.between_0_and_1(shot, "y")),
-        ("shot", "minute", "not_negative", Q.not_negative(shot, "minute")),
-        ("shot", "is_home", "not_null", Q.not_null(shot, ["is_home"])),
-        ("backtest_scoreline", "probability", "between_0_and_1", Q.between_0_and_1(scoreline, "probability")),
-        ("backtest_scoreline", "match_id", "not_null", Q.not_null(scoreline, ["match_id"])),
-        ("backtest_outcome", "probability", "between_0_and_1", Q.between_0_and_1(outcome, "probability")),
-        ("backtest_outcome", "outcome", "not_null", Q.not_null(outcome, ["outcome"])),
+    scoreline = cut_lineage(flatten_backtest_scorelines(spark, tables_dir), spark)
+    outcome = outcome_probabilities(scoreline, ["league_id", "model", "fit_date", "match_id"])
+    played = F.col("is_result")
+    parts = [
+        Q.row_checks(league, "league", [("id", "not_null", Q.fails_not_null("id"))]),
+        Q.row_checks(season, "season", [("id", "not_null", Q.fails_not_null("id"))]),
+        Q.row_checks(team, "team", [("id", "not_null", Q.fails_not_null("id"))]),
+        Q.row_checks(player, "player", [("id", "not_null", Q.fails_not_null("id"))]),
+        Q.row_checks(match, "match", [
+            ("id", "not_null", Q.fails_not_null("id")),
+            ("kickoff", "not_null", Q.fails_not_null("kickoff")),
+            ("home_goals", "not_null_where", Q.fails_not_null("home_goals", played)),
+            ("away_goals", "not_null_where", Q.fails_not_null("away_goals", played)),
+            ("home_goals", "not_negative", Q.fails_not_negative("home_goals")),
+            ("away_goals", "not_negative", Q.fails_not_negative("away_goals")),
+            ("forecast_h", "between_0_and_1", Q.fails_between_0_and_1("forecast_h")),
+            ("forecast_d", "between_0_and_1", Q.fails_between_0_and_1("forecast_d")),
+            ("forecast_a", "between_0_and_1", Q.fails_between_0_and_1("forecast_a")),
+        ]),
+        Q.row_checks(shot, "shot", [
+            ("id", "not_null", Q.fails_not_null("id")),
+            ("match_id", "not_null", Q.fails_not_null("match_id")),
+            ("is_home", "not_null", Q.fails_not_null("is_home")),
+            ("xg", "between_0_and_1", Q.fails_between_0_and_1("xg")),
+            ("x", "between_0_and_1", Q.fails_between_0_and_1("x")),
+            ("y", "between_0_and_1", Q.fails_between_0_and_1("y")),
+            ("minute", "not_negative", Q.fails_not_negative("minute")),
+        ]),
+        Q.row_checks(scoreline, "backtest_scoreline", [
+            ("probability", "between_0_and_1", Q.fails_between_0_and_1("probability")),
+            ("match_id", "not_null", Q.fails_not_null("match_id")),
+        ]),
+        Q.row_checks(outcome, "backtest_outcome", [
+            ("probability", "between_0_and_1", Q.fails_between_0_and_1("probability")),
+            ("outcome", "not_null", Q.fails_not_null("outcome")),
+        ]),
+        Q.report([
+            ("league", "id", "unique", Q.unique(league, "id")),
+            ("season", "id", "unique", Q.unique(season, "id")),
+            ("team", "id", "unique", Q.unique(team, "id")),
+            ("player", "id", "unique", Q.unique(player, "id")),
+            ("match", "id", "unique", Q.unique(match, "id")),
+            ("shot", "id", "unique", Q.unique(shot, "id")),
+            ("match", "league_id", "relationships", Q.relationships(match, "league_id", league, "id")),
+            ("match", "season_id", "relationships", Q.relationships(match, "season_id", season, "id")),
+            ("match", "home_team_id", "relationships", Q.relationships(match, "home_team_id", team, "id")),
+            ("match", "away_team_id", "relationships", Q.relationships(match, "away_team_id", team, "id")),
+            ("shot", "match_id", "relationships", Q.relationships(shot, "match_id", match, "id")),
+            ("shot", "player_id", "relationships", Q.relationships(shot, "player_id", player, "id")),
+            ("shot", "team_id", "relationships", Q.relationships(shot, "team_id", team, "id")),
+            ("shot", "opponent_id", "relationships", Q.relationships(shot, "opponent_id", team, "id")),
+        ]),
     ]
-    return Q.report(checks)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ----------------------------------------------------------------- reference SQL

@@ -19,6 +19,22 @@ from touchline.operators import staging
 from touchline.sources import landing
 
 
+def _once(write, batches_dir: str):
+    """Wraps a foreachBatch writer so the micro-batch is computed once, however often it is read.
+
+    The batch is first written to an epoch-numbered folder on the sink's
+    storage and read back; a replayed epoch overwrites its own folder.
+    """
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        path = f"{batches_dir.rstrip('/')}/epoch={epoch}"
+        batch.write.mode("overwrite").parquet(path)
+        write(spark.read.parquet(path), epoch)
+
+    return run
+
+
 def shot_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The shot feed files (``shot_feeds*.parquet``) of ``tables_dir`` read as a stream, with the declared schema."""
     reader = spark.readStream.schema(schemas.SHOT_FEEDS).option("pathGlobFilter", "shot_feeds*.parquet")
@@ -45,7 +61,8 @@ def start_latest_payloads(stream: DataFrame, target_path: str, quarantine_path:
 
     latest = (
         latest_valid_payloads(stream).writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/latest").foreachBatch(upsert)
+        .option("checkpointLocation", f"{checkpoint_dir}/latest")
+        .foreachBatch(_once(upsert, f"{checkpoint_dir}/latest-batches"))
     )
     bad = staging.mark_valid_payloads(stream).where(~F.col("is_valid")).select(
         "fetch_id", "match_id", "fetched_at", F.lit("payload is not a complete JSON object").alias("reason")
@@ -72,7 +89,10 @@ def start_hourly_fetch_counts(stream: DataFrame, target_path: str, checkpoint_di
     def upsert(batch: DataFrame, _epoch: int) -> None:
         landing.replace_keys(spark, target_path, batch, ["window_start", "match_id"])
 
-    q = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
+    q = (
+        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_once(upsert, f"{checkpoint_dir}-batches"))
+    )
     if available_now:
         q = q.trigger(availableNow=True)
     return q.start()
@@ -111,7 +131,7 @@ def start_resimulation(stream: DataFrame, played_matches: DataFrame, target_path
 
     q = (
         latest_valid_payloads(stream).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir).foreachBatch(recompute)
+        .option("checkpointLocation", checkpoint_dir).foreachBatch(_once(recompute, f"{checkpoint_dir}-batches"))
     )
     if available_now:
         q = q.trigger(availableNow=True)

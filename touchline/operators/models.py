@@ -256,14 +256,21 @@ def fit_dixon_coles(pair_stats: DataFrame) -> DataFrame:
     """Fits one Dixon-Coles model per (league, cutoff, model) of pair statistics.
 
     ``pair_stats`` must carry a ``model`` column. Fits are batched per
-    (league, model, year of cutoff): a batch holds at most one year of
+    (league, model, quarter of cutoff): a batch holds at most one quarter of
     matchdays times teams^2 pair rows, so its Arrow batch stays bounded
-    however long the history is, while the per-call overhead is shared by
-    every matchday of the year and each fit is seeded by the one before.
+    however long the history is, the per-call overhead is shared by every
+    matchday of the quarter, and each fit is seeded by the one before. The
+    batches are spread over an explicit partition count, because the input is
+    small in bytes but heavy in Python work, and adaptive coalescing would
+    otherwise pack it into a few tasks.
     """
+    spark = pair_stats.sparkSession
     cols = ["league_id", "cutoff", "model", "home_label", "away_label", *SUMS]
-    batched = pair_stats.select(*cols).withColumn("_year", F.year("cutoff"))
-    return batched.groupBy("league_id", "model", "_year").applyInPandas(_fit_batch, FIT_SCHEMA)
+    batch_keys = ["league_id", "model", "_year", "_quarter"]
+    batched = pair_stats.select(*cols).withColumns({"_year": F.year("cutoff"), "_quarter": F.quarter("cutoff")})
+    parts = max(8, 4 * spark.sparkContext.defaultParallelism)
+    batched = batched.repartition(parts, *batch_keys)
+    return batched.groupBy(*batch_keys).applyInPandas(_fit_batch, FIT_SCHEMA)
 
 
 # ----------------------------------------------------------------- stored fits

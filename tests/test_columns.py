@@ -91,3 +91,15 @@ def test_url_parts(spark):
     assert tuple(got[1]) == ("example.com", "example.com", None, None)
     assert tuple(got[2]) == ("example.com", "match/1", None, "archive#shots")
     assert got[3][2] is None
+
+
+def test_haversine_query_matches_formula(spark, sf001):
+    import math
+
+    from touchline.plans import reports
+
+    rows = reports.haversine_distance(spark, sf001).limit(50).collect()
+    assert rows
+    for r in rows:
+        assert r.km == pytest.approx(r.miles * 1.60934, rel=1e-12)
+        assert r.miles >= 0 and not math.isnan(r.miles)

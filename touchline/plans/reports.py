@@ -290,12 +290,19 @@ def typed_shot_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def haversine_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance from each shot to the goal mouth, in miles and kilometres.
 
-    Pitch coordinates X, Y in 0..1 are read as degrees of latitude and
-    longitude offsets from the pitch origin, so the distances exercise the
-    great-circle formula over every staged shot.
+    Shots are those of each match's chosen payload, read from the shot feed
+    alone. Pitch coordinates X, Y in 0..1 are read as degrees of latitude and
+    longitude, so the distances exercise the great-circle formula over every
+    shot.
     """
-    s = staged_shots(spark, tables_dir).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return s.select(
+    parsed = staging.parse_shot_payload(chosen_shot_payloads(spark, tables_dir).select("match_id", "payload"))
+    shots = staging.explode_shots(parsed, ["match_id"]).select(
+        "match_id",
+        F.col("s")["id"].try_cast("bigint").alias("id"),
+        F.col("s")["X"].try_cast("double").alias("x"),
+        F.col("s")["Y"].try_cast("double").alias("y"),
+    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return shots.select(
         "match_id", "id",
         X.haversine_distance("x", "y", F.lit(1.0), F.lit(0.5), "mi").alias("miles"),
         X.haversine_distance("x", "y", F.lit(1.0), F.lit(0.5), "km").alias("km"),

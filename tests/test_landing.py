@@ -124,3 +124,19 @@ def test_page_payload_round_trip(spark):
     assert out[2].payload is None and out[2].error
     assert out[3].var_name == "datesData" and out[3].error
     assert out[4].payload is None and out[4].error
+
+
+def test_run_resimulation_skips_and_refreshes(spark, sf0001, scratch_dir):
+    from touchline.plans import resimulation
+
+    out = resimulation.run_resimulation(spark, sf0001, scratch_dir)
+    first = spark.read.parquet(out["resimulation"]).drop("bucket")
+    n = first.count()
+    expected = resimulation.resimulate_matches(spark, sf0001)
+    assert n == expected.count() and first.subtract(expected).count() == 0
+    resimulation.run_resimulation(spark, sf0001, scratch_dir)
+    assert spark.read.parquet(out["resimulation"]).count() == n
+    resimulation.run_resimulation(spark, sf0001, scratch_dir, refresh=True)
+    again = spark.read.parquet(out["resimulation"]).drop("bucket")
+    assert again.count() == n and again.subtract(expected).count() == 0
+    assert not [p for p in os.listdir(scratch_dir) if "staging" in p]

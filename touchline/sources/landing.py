@@ -26,11 +26,25 @@ def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return None
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        # A table whose writes so far held no rows has no data files to read.
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder this process created earlier in the same run."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str],
@@ -43,6 +57,7 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence
     keys = list(keys)
     new = rows.withColumn(BUCKET, bucket_of(keys, buckets))
     existing = read_or_none(spark, path)
+    staging = None
     if existing is not None:
         touched = new.select(BUCKET).distinct()
         incoming = new.select(*keys).distinct()
@@ -55,6 +70,8 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(path)
     )
+    if staging is not None:
+        remove_own_folder(spark, staging)
 
 
 # ----------------------------------------------------------------- dimensions

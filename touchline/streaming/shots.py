@@ -23,7 +23,8 @@ def _once(write, batches_dir: str):
     """Wraps a foreachBatch writer so the micro-batch is computed once, however often it is read.
 
     The batch is first written to an epoch-numbered folder on the sink's
-    storage and read back; a replayed epoch overwrites its own folder.
+    storage and read back; a replayed epoch overwrites its own folder, and the
+    folder is removed once the sink has been written.
     """
 
     def run(batch: DataFrame, epoch: int) -> None:
@@ -31,6 +32,7 @@ def _once(write, batches_dir: str):
         path = f"{batches_dir.rstrip('/')}/epoch={epoch}"
         batch.write.mode("overwrite").parquet(path)
         write(spark.read.parquet(path), epoch)
+        landing.remove_own_folder(spark, path)
 
     return run
 

@@ -140,3 +140,20 @@ def test_run_resimulation_skips_and_refreshes(spark, sf0001, scratch_dir):
     again = spark.read.parquet(out["resimulation"]).drop("bucket")
     assert again.count() == n and again.subtract(expected).count() == 0
     assert not [p for p in os.listdir(scratch_dir) if "staging" in p]
+
+
+def test_ingest_jobs_write_tables_and_reruns_change_nothing(spark, sf0001, scratch_dir):
+    from touchline.plans import ingest
+
+    def snapshot(paths):
+        return {k: sorted(map(tuple, spark.read.parquet(p).collect())) for k, p in paths.items()}
+
+    matches = ingest.run_match_ingest(spark, sf0001, scratch_dir)
+    shots = ingest.run_shot_ingest(spark, sf0001, scratch_dir)
+    before = snapshot({**matches, **shots})
+    assert set(before) == {"match", "team", "league", "season", "match_checks", "shot_quarantine", "shot", "player"}
+    assert len(before["match"]) == ingest.staged_matches(spark, sf0001).count()
+    assert all(r[-1] >= 0 for r in before["match_checks"])
+    ingest.run_match_ingest(spark, sf0001, scratch_dir)
+    ingest.run_shot_ingest(spark, sf0001, scratch_dir)
+    assert snapshot({**matches, **shots}) == before

@@ -91,7 +91,7 @@ def side_goal_tail(pmf: DataFrame, keys: list[str]) -> DataFrame:
 # ------------------------------------------------------------- resimulation
 
 
-def side_xg_arrays(parsed_payloads: DataFrame) -> DataFrame:
+def side_xg_arrays(parsed_payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per chosen payload: ``home_xg`` and ``away_xg`` arrays of shot xG as doubles.
 
     Adds ``bad_xg``: some shot's xG is null, not a number, or outside [0, 1].
@@ -100,7 +100,7 @@ def side_xg_arrays(parsed_payloads: DataFrame) -> DataFrame:
     h = F.transform(F.coalesce(F.col("p.h"), F.array()), lambda s: s["xG"].try_cast("double"))
     a = F.transform(F.coalesce(F.col("p.a"), F.array()), lambda s: s["xG"].try_cast("double"))
     return parsed_payloads.select(
-        "match_id",
+        "match_id", *keep,
         h.alias("home_xgs"),
         a.alias("away_xgs"),
     ).withColumn("bad_xg", bad_probability(F.col("home_xgs")) | bad_probability(F.col("away_xgs")))

@@ -106,6 +106,21 @@ def hourly_fetch_counts(spark: SparkSession, target_path: str) -> DataFrame:
     return t.groupBy("window_start").agg(F.sum("n").cast("long").alias("fetches"), F.count(F.lit(1)).alias("matches"))
 
 
+def latest_side_xgs(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: per match the xG lists of its latest valid fetch.
+
+    Payloads are parsed as they arrive, so the state holds only the ordering
+    key and two short arrays per match rather than the payload text.
+    """
+    valid = staging.mark_valid_payloads(stream.select("match_id", "fetch_id", "fetched_at", "payload"))
+    valid = valid.where(F.col("is_valid") & F.col("match_id").isNotNull()).drop("is_valid")
+    sides = dist.side_xg_arrays(staging.parse_shot_payload(valid), keep=("fetched_at", "fetch_id"))
+    best = sides.groupBy("match_id").agg(
+        F.max(F.struct("fetched_at", "fetch_id", "home_xgs", "away_xgs", "bad_xg")).alias("v")
+    )
+    return best.select("match_id", "v.home_xgs", "v.away_xgs", "v.bad_xg")
+
+
 def start_resimulation(stream: DataFrame, played_matches: DataFrame, target_path: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Recomputes a match's scoreline distribution whenever its latest valid payload changes.
@@ -118,9 +133,8 @@ def start_resimulation(stream: DataFrame, played_matches: DataFrame, target_path
     spark = stream.sparkSession
 
     def recompute(batch: DataFrame, _epoch: int) -> None:
-        parsed = staging.parse_shot_payload(batch.select("match_id", "payload"))
         touched = played_matches.join(batch.select("match_id"), "match_id", "left_semi")
-        pmfs = dist.resimulation_pmfs(touched, dist.side_xg_arrays(parsed))
+        pmfs = dist.resimulation_pmfs(touched, batch)
         rows = dist.scoreline_grid(pmfs.where(~F.col("bad_xg"))).withColumn("quarantined", F.lit(False))
         marks = pmfs.where("bad_xg").select(
             "match_id",
@@ -132,7 +146,7 @@ def start_resimulation(stream: DataFrame, played_matches: DataFrame, target_path
         landing.replace_keys(spark, target_path, rows.unionByName(marks), ["match_id"])
 
     q = (
-        latest_valid_payloads(stream).writeStream.outputMode("update")
+        latest_side_xgs(stream).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir).foreachBatch(_once(recompute, f"{checkpoint_dir}-batches"))
     )
     if available_now:

@@ -103,3 +103,9 @@ def test_haversine_query_matches_formula(spark, sf001):
     for r in rows:
         assert r.km == pytest.approx(r.miles * 1.60934, rel=1e-12)
         assert r.miles >= 0 and not math.isnan(r.miles)
+
+
+def test_query_time_helpers(spark):
+    r = spark.range(1).select(X.local_timestamp().alias("l"), X.utc_timestamp().alias("u")).first()
+    assert isinstance(r.l, dt.datetime) and isinstance(r.u, dt.datetime)
+    assert abs((r.l - r.u).total_seconds()) <= 14 * 3600

@@ -157,3 +157,15 @@ def test_ingest_jobs_write_tables_and_reruns_change_nothing(spark, sf0001, scrat
     ingest.run_match_ingest(spark, sf0001, scratch_dir)
     ingest.run_shot_ingest(spark, sf0001, scratch_dir)
     assert snapshot({**matches, **shots}) == before
+
+
+def test_backfill_by_month(spark, scratch_dir):
+    rows = [(i, i, dt.datetime(2018, i, 1)) for i in range(1, 8)]
+    source = spark.createDataFrame(rows, "fetch_id long, match_id long, fetched_at timestamp_ntz")
+    target = os.path.join(scratch_dir, "monthly")
+    n = landing.insert_by_period(spark, source, target, "fetched_at", "2018-01-01", "2018-06-01", "month")
+    out = spark.read.parquet(target).orderBy("fetch_id").collect()
+    # Slices (Jan, Feb], (Feb, Mar], ... up to the stop; rows at or after the stop stay out.
+    assert n == 5
+    assert [r.fetch_id for r in out] == [2, 3, 4, 5]
+    assert all(r.period < r.fetched_at for r in out)

@@ -144,7 +144,7 @@ def local_timestamp() -> Column:
 
 def utc_timestamp() -> Column:
     """Query time in UTC, without zone."""
-    return F.convert_timezone(F.lit("UTC"), F.localtimestamp())
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
 
 
 def concat_skip_nulls(*cols: Column | str) -> Column:

@@ -169,3 +169,19 @@ def test_backfill_by_month(spark, scratch_dir):
     assert n == 5
     assert [r.fetch_id for r in out] == [2, 3, 4, 5]
     assert all(r.period < r.fetched_at for r in out)
+
+
+def test_write_incremental_appends_absent_keys_then_marks_them(spark, scratch_dir):
+    table, keys = os.path.join(scratch_dir, "rows"), os.path.join(scratch_dir, "keys")
+    schema = "k int, v int"
+    first = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], schema)
+    landing.write_incremental(spark, table, keys, first, ["k"])
+    assert sorted(tuple(r) for r in spark.read.parquet(table).drop("bucket").collect()) == [(1, 1), (1, 2), (2, 3)]
+    second = spark.createDataFrame([(1, 9), (3, 4)], schema)
+    landing.write_incremental(spark, table, keys, second, ["k"])
+    assert sorted(tuple(r) for r in spark.read.parquet(table).drop("bucket").collect()) == [(1, 1), (1, 2), (2, 3), (3, 4)]
+    landing.write_incremental(spark, table, keys, second, ["k"])
+    assert spark.read.parquet(table).count() == 4
+    landing.write_incremental(spark, table, keys, second, ["k"], refresh=True)
+    assert sorted(tuple(r) for r in spark.read.parquet(table).drop("bucket").collect()) == [(1, 9), (2, 3), (3, 4)]
+    assert sorted(r.k for r in spark.read.parquet(keys).distinct().collect()) == [1, 2, 3]

@@ -159,7 +159,7 @@ def incremental_append(target: DataFrame | None, source: DataFrame, keys: Sequen
 
 
 def write_incremental(spark: SparkSession, table_path: str, keys_path: str, source: DataFrame,
-                      keys: Sequence[str], refresh: bool = False, partition_by: Sequence[str] = ()) -> None:
+                      keys: Sequence[str], refresh: bool = False) -> None:
     """Appends rows for absent keys (or rewrites refreshed keys), then records completed keys.
 
     Completion keys are written after the rows, so a key is only ever marked

@@ -195,3 +195,30 @@ def test_fit_job_runs_on_tables(spark, sf0001):
     fits = backtest.fit_dc_goals(spark, sf0001).toPandas()
     assert set(fits.kind) >= {"base_rate", "home_advantage", "rho", "Offence", "Defence"}
     assert fits.groupby(["fit_date", "model"]).converged.all().mean() > 0.9
+
+
+def test_walk_forward_documents(spark, sf0001):
+    import json
+
+    from touchline.plans import backtest
+
+    docs = backtest.walk_forward_backtest(spark, sf0001).cache()
+    rows = docs.collect()
+    assert rows
+    stored = {(r.league_id, r.model, r.fit_date) for r in spark.read.parquet(f"{sf0001}/fit_archive.parquet").collect()}
+    keys = {(r.league_id, r.model, r.fit_date) for r in rows}
+    assert len(keys) == len(rows) and not (keys & stored)
+    registry = {m["model"] for m in M.registry()}
+    test = backtest.test_window(spark, sf0001).toPandas()
+    for r in rows:
+        d = json.loads(r.doc)
+        assert d["model"] == r.model in registry
+        assert d["parameters"]["time_window"] == 730
+        day = set(test[(test.league_id == r.league_id) & (test.matchday == r.fit_date)].match_id)
+        assert {p["match_id"] for p in d["predictions"]} <= day
+        for p in d["predictions"]:
+            assert all(s["probability"] >= 1e-4 for s in p["scorelines"])
+    fitted = docs.where(~F.col("model").isin("benchmark"))
+    params = M.flatten_params(M.latest_documents(fitted.withColumn("fit_id", F.lit(1))))
+    assert params.select("league_id", "model", "fit_date").distinct().count() == fitted.count()
+    docs.unpersist()

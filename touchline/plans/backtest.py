@@ -13,8 +13,10 @@ from touchline.functions.football import log_loss, scoreline_to_outcome
 from touchline.operators import distributions as dist
 from touchline.operators import models as M
 from touchline.operators import staging, windows
-from touchline.plans.ingest import STAGED_MATCH_CTE, stage_teams, staged_matches, with_staging
-from touchline.plans.reports import match_xg_table, resimulations_above
+from touchline.plans.ingest import (
+    STAGED_MATCH_CTE, TEAM_FROM_ELEMENTS_CTE, stage_teams, staged_matches, with_staging,
+)
+from touchline.plans.reports import MATCH_XG_CTE, match_xg_table, resimulations_above
 from touchline.session import cut_lineage
 from touchline.sources.tables import read_table
 
@@ -346,6 +348,18 @@ where d.matchday >= date '2015-07-01'""",
     STAGED_MATCH_CTE, MATCHDAYS_CTE,
 )
 
+TRAINING_MATCHES_SQL = with_staging(
+    """select m.id, m.league_id, m.kickoff, h.title as home_team, a.title as away_team, m.home_goals, m.away_goals,
+       coalesce(x.home_xg, 0.0) as naive_home_xg, coalesce(x.away_xg, 0.0) as naive_away_xg,
+       cast(date '2024-07-01' - cast(m.kickoff as date) as integer) as days_ago
+from staged_match m
+join staged_team h on h.id = m.home_team_id
+join staged_team a on a.id = m.away_team_id
+left join match_xg x on x.match_id = m.id
+where m.is_result and m.kickoff >= timestamp '2022-07-01' and m.kickoff < timestamp '2024-07-01'""",
+    MATCH_XG_CTE, TEAM_FROM_ELEMENTS_CTE,
+)
+
 DECAY_WEIGHTS_SQL = with_staging(
     f"""select w.league_id, w.cutoff, w.match_id, e.epsilon, exp(e.epsilon * w.days_ago) as weight
 from training_window w, (values {_EPSILON_ROWS}) e(epsilon)""",

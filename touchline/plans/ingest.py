@@ -189,24 +189,28 @@ STAGED_SHOTS_SQL = with_staging(
     STAGED_SHOT_CTE,
 )
 
-STAGED_TEAMS_SQL = with_staging(
-    """select id, title, short_title from (
-  select *, row_number() over (partition by id order by kickoff desc nulls last, fetched_at desc, fetch_id desc,
-                                             title desc nulls last) as rn
-  from (
-    select try_cast(json_extract_string(m, '$.h.id') as bigint) as id, json_extract_string(m, '$.h.title') as title,
-           json_extract_string(m, '$.h.short_title') as short_title,
-           try_cast(json_extract_string(m, '$.datetime') as timestamp) as kickoff, fetched_at, fetch_id
-    from match_elements
-    union all
-    select try_cast(json_extract_string(m, '$.a.id') as bigint), json_extract_string(m, '$.a.title'),
-           json_extract_string(m, '$.a.short_title'),
-           try_cast(json_extract_string(m, '$.datetime') as timestamp), fetched_at, fetch_id
-    from match_elements
-  ) where id is not null
-) where rn = 1""",
-    MATCH_ELEMENTS_CTE,
-)
+# The staged team table over an existing match_elements CTE.
+TEAM_FROM_ELEMENTS_CTE = """staged_team as (
+  select id, title, short_title from (
+    select *, row_number() over (partition by id order by kickoff desc nulls last, fetched_at desc, fetch_id desc,
+                                               title desc nulls last) as rn
+    from (
+      select try_cast(json_extract_string(m, '$.h.id') as bigint) as id, json_extract_string(m, '$.h.title') as title,
+             json_extract_string(m, '$.h.short_title') as short_title,
+             try_cast(json_extract_string(m, '$.datetime') as timestamp) as kickoff, fetched_at, fetch_id
+      from match_elements
+      union all
+      select try_cast(json_extract_string(m, '$.a.id') as bigint), json_extract_string(m, '$.a.title'),
+             json_extract_string(m, '$.a.short_title'),
+             try_cast(json_extract_string(m, '$.datetime') as timestamp), fetched_at, fetch_id
+      from match_elements
+    ) where id is not null
+  ) where rn = 1
+)"""
+
+STAGED_TEAM_CTE = MATCH_ELEMENTS_CTE + ",\n" + TEAM_FROM_ELEMENTS_CTE
+
+STAGED_TEAMS_SQL = with_staging("select id, title, short_title from staged_team", STAGED_TEAM_CTE)
 
 STAGED_PLAYERS_CTE = ALL_VALID_SHOTS_CTE + """,
 staged_player as (

@@ -630,3 +630,40 @@ POISSON_GRID_FROM_XG_SQL = with_staging(
     MATCH_XG_CTE,
 )
 
+
+SIDE_PMF_CTE = STAGED_SHOT_CTE + """,
+side_shot as (
+  select match_id, is_home, xg,
+         row_number() over (partition by match_id, is_home order by xg) as i
+  from staged_shot
+  where is_home is not null and (match_id, is_home) not in (
+    select match_id, is_home from staged_shot where is_home is not null and (xg is null or xg < 0 or xg > 1))
+),
+side_conv as (
+  select distinct match_id, is_home, 0 as j, [1.0]::double[] as pmf from side_shot
+  union all
+  select c.match_id, c.is_home, c.j + 1,
+         list_transform(range(len(c.pmf) + 1),
+                        lambda k: coalesce(c.pmf[k + 1], 0.0) * (1 - s.xg)
+                                  + (case when k = 0 then 0.0 else c.pmf[k] end) * s.xg)
+  from side_conv c join side_shot s on s.match_id = c.match_id and s.is_home = c.is_home and s.i = c.j + 1
+),
+side_pmf as (
+  select match_id, is_home, unnest(pmf) as probability, cast(generate_subscripts(pmf, 1) - 1 as integer) as goals
+  from (select match_id, is_home, arg_max(pmf, j) as pmf from side_conv group by match_id, is_home)
+)"""
+
+SIDE_GOAL_PMF_SQL = "with recursive " + SIDE_PMF_CTE + "\nselect match_id, is_home, goals, probability from side_pmf"
+
+SIDE_GOAL_CDF_SQL = "with recursive " + SIDE_PMF_CTE + """
+select match_id, is_home, goals,
+       sum(probability) over (partition by match_id, is_home order by goals
+                              rows between unbounded preceding and current row) as probability
+from side_pmf"""
+
+SIDE_GOAL_TAIL_SQL = "with recursive " + SIDE_PMF_CTE + """
+select match_id, is_home, goals,
+       case when goals = 0 then 1.0 else
+         sum(probability) over (partition by match_id, is_home order by goals desc
+                                rows between unbounded preceding and current row) end as probability
+from side_pmf"""

@@ -1,4 +1,4 @@
-"""Comparison of query results with reference SQL run in DuckDB."""
+"""Comparison of query results with result SQL run in DuckDB."""
 
 from __future__ import annotations
 

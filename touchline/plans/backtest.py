@@ -298,7 +298,7 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboard(_scored_archive(spark, tables_dir))
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- result SQL
 # DuckDB statements over the landing tables stating what the backtest queries return.
 
 _EPSILON_ROWS = ", ".join(f"({e!r})" for e in M.EPSILONS)

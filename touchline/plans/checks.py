@@ -221,7 +221,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- result SQL
 # DuckDB statements over the landing tables stating each check's failure count.
 
 

@@ -96,7 +96,7 @@ def latest_fetch_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.unionByName(s).agg(F.max("t").alias("latest_fetched_at"))
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- result SQL
 # DuckDB statements over the landing tables (registered as views under their
 # names) that state what the staging queries return; tests compare with them.
 

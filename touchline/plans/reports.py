@@ -457,7 +457,7 @@ def chosen_payload_shot_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return parsed.select("match_id", F.greatest(n, F.lit(0)).cast("long").alias("count"))
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- result SQL
 # DuckDB statements over the landing tables stating what the reports return.
 
 MATCH_XG_CTE = STAGED_SHOT_CTE + """,

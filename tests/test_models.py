@@ -222,3 +222,30 @@ def test_walk_forward_documents(spark, sf0001):
     params = M.flatten_params(M.latest_documents(fitted.withColumn("fit_id", F.lit(1))))
     assert params.select("league_id", "model", "fit_date").distinct().count() == fitted.count()
     docs.unpersist()
+
+
+def _fits_for(spark, rows, cutoff):
+    matches = spark.createDataFrame(
+        rows, "league_id long, match_id long, day date, home_team_id long, away_team_id long, home_goals int, away_goals int"
+    )
+    cutoffs = spark.createDataFrame([(1, cutoff)], "league_id long, cutoff date")
+    window = windows.trailing_window(cutoffs, matches)
+    labelled = M.lump_labels(window, carry=("days_ago", "home_goals", "away_goals"))
+    stats = M.pair_statistics(M.with_goal_sums(labelled), None, [M.EPSILONS[2]]).withColumn("model", F.lit("m"))
+    fits = M.fit_dixon_coles(stats).toPandas()
+    return sorted(zip(fits.kind, fits.team.fillna(""), fits.value))
+
+
+def test_fit_ignores_matches_on_or_after_cutoff(spark):
+    rng = np.random.default_rng(11)
+    cutoff = dt.date(2021, 6, 1)
+    rows = []
+    for i in range(120):
+        h, a = rng.choice(6, size=2, replace=False)
+        day = cutoff - dt.timedelta(days=int(rng.integers(1, 700)))
+        rows.append((1, i, day, int(h), int(a), int(rng.poisson(1.4)), int(rng.poisson(1.1))))
+    before = _fits_for(spark, rows, cutoff)
+    # Matches on the cutoff day and later, with extreme results, are added.
+    changed = [(1, i, cutoff + dt.timedelta(days=i % 3), 0, 1, 9, 0) for i in range(200, 210)]
+    after = _fits_for(spark, rows + changed, cutoff)
+    assert before == after

@@ -185,3 +185,20 @@ def test_write_incremental_appends_absent_keys_then_marks_them(spark, scratch_di
     landing.write_incremental(spark, table, keys, second, ["k"], refresh=True)
     assert sorted(tuple(r) for r in spark.read.parquet(table).drop("bucket").collect()) == [(1, 9), (2, 3), (3, 4)]
     assert sorted(r.k for r in spark.read.parquet(keys).distinct().collect()) == [1, 2, 3]
+
+
+def test_land_played_match_shots(spark):
+    matches = spark.createDataFrame([(1, True), (2, False)], "id long, is_result boolean")
+    out = {r.match_id for r in L.land_played_match_shots(None, _feeds(spark, ROWS), matches).collect()}
+    assert out == {1}
+
+
+def test_union_by_pattern_lists_the_folder(spark, sf001):
+    from touchline.plans import reports
+    from touchline.sources.tables import list_tables
+
+    names = list_tables(spark, sf001)
+    assert {"match_feeds", "shot_feeds", "fit_archive"} <= set(names)
+    out = reports.union_feeds_by_pattern(spark, sf001)
+    assert {r.source_relation for r in out.select("source_relation").distinct().collect()} == {"match_feeds", "shot_feeds"}
+    assert "payload" not in out.columns

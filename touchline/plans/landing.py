@@ -62,6 +62,17 @@ def upsert_shot_payloads(target: DataFrame | None, batch: DataFrame, refresh: bo
     return out.select("match_id", "fetch_id", "fetched_at", "payload")
 
 
+def land_played_match_shots(target: DataFrame | None, batch: DataFrame, matches: DataFrame,
+                            refresh: bool = False) -> DataFrame:
+    """Shot payloads landed only for matches that have a result, one per match.
+
+    ``matches`` is the staged match table; fetches of unplayed or unknown
+    matches are not landed. The rest follows :func:`upsert_shot_payloads`.
+    """
+    played = matches.where(F.col("is_result")).select(F.col("id").alias("match_id"))
+    return upsert_shot_payloads(target, batch.join(played, "match_id", "left_semi"), refresh)
+
+
 def run_upsert_shot_payloads(spark: SparkSession, target_path: str, batch: DataFrame, refresh: bool = False) -> None:
     """Upserts a batch into the payload table, rewriting only the buckets of touched matches."""
     existing = landing.read_or_none(spark, target_path)

@@ -400,11 +400,12 @@ def union_feeds_by_pattern(spark: SparkSession, tables_dir: str, pattern: str =
                            exclude: str | None = None) -> DataFrame:
     """Feed tables whose names match a case-insensitive pattern, unioned by name.
 
-    The payload column is left out; each row is tagged with its table name.
+    Tables are found by listing the folder. The payload column is left out;
+    each row is tagged with its table name.
     """
-    from touchline.sources.tables import RAW_TABLES
+    from touchline.sources.tables import list_tables
 
-    names = reshape.relations_by_pattern(RAW_TABLES, pattern, exclude)
+    names = reshape.relations_by_pattern(list_tables(spark, tables_dir), pattern, exclude)
     rels = {n: read_table(spark, tables_dir, n) for n in names}
     return reshape.union_relations(rels, exclude=["payload"], source_column="source_relation")
 

@@ -27,3 +27,15 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def list_tables(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Names of the ``<name>.parquet`` tables stored in a folder, from a file-system listing."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if name.endswith(".parquet"):
+            names.append(name[: -len(".parquet")])
+    return sorted(names)

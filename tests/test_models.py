@@ -249,3 +249,10 @@ def test_fit_ignores_matches_on_or_after_cutoff(spark):
     changed = [(1, i, cutoff + dt.timedelta(days=i % 3), 0, 1, 9, 0) for i in range(200, 210)]
     after = _fits_for(spark, rows + changed, cutoff)
     assert before == after
+
+
+def test_null_team_is_lumped(spark):
+    rows = [(1, dt.date(2020, 1, 1), i, None, 11) for i in range(6)]
+    window = spark.createDataFrame(rows, "league_id long, cutoff date, match_id long, home_team_id long, away_team_id long")
+    labels = M.lump_labels(window).toPandas()
+    assert (labels.home_label == M.OTHER_TEAM).all() and (labels.away_label == "11").all()

@@ -130,7 +130,8 @@ def lump_labels(window: DataFrame, min_matches: int = MIN_TEAM_MATCHES, carry: S
     )
     per_team = Window.partitionBy("league_id", "cutoff", "team_id")
     counted = sides.withColumn("n", F.count(F.lit(1)).over(per_team))
-    label = F.when(F.col("n") >= min_matches, F.col("team_id").cast("string")).otherwise(F.lit(OTHER_TEAM))
+    known = F.col("team_id").isNotNull() & (F.col("n") >= min_matches)
+    label = F.when(known, F.col("team_id").cast("string")).otherwise(F.lit(OTHER_TEAM))
     counted = counted.withColumn("label", label)
     return counted.groupBy("league_id", "cutoff", "match_id").agg(
         F.max(F.when(F.col("is_home"), F.col("label"))).alias("home_label"),

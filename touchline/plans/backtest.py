@@ -377,8 +377,8 @@ lumped as (
          case when h.n >= 5 then cast(w.home_team_id as varchar) else 'Other team' end as home_label,
          case when a.n >= 5 then cast(w.away_team_id as varchar) else 'Other team' end as away_label
   from training_window w
-  join team_count h on h.league_id = w.league_id and h.cutoff = w.cutoff and h.team_id = w.home_team_id
-  join team_count a on a.league_id = w.league_id and a.cutoff = w.cutoff and a.team_id = w.away_team_id
+  left join team_count h on h.league_id = w.league_id and h.cutoff = w.cutoff and h.team_id = w.home_team_id
+  left join team_count a on a.league_id = w.league_id and a.cutoff = w.cutoff and a.team_id = w.away_team_id
 )"""
 
 LUMP_RARE_TEAMS_SQL = with_staging(

@@ -161,8 +161,8 @@ def scoreline_grid(pmfs: DataFrame) -> DataFrame:
     )
 
 
-def outcome_probabilities_from_pmfs(pmfs: DataFrame) -> DataFrame:
-    """Home win, draw and away win probabilities straight from the pmf arrays.
+def outcome_columns(pmfs: DataFrame) -> DataFrame:
+    """Per match, ``p_home``, ``p_draw`` and ``p_away`` straight from the two pmf arrays.
 
     Equal to summing the scoreline grid by outcome, but computed inside each
     match's row, so no shuffle is needed and no grid is materialised.
@@ -178,12 +178,17 @@ def outcome_probabilities_from_pmfs(pmfs: DataFrame) -> DataFrame:
     away = F.aggregate(idx_a, F.lit(0.0), lambda s, i: s + F.get(pa, i) * below(ph, i))
     both = F.sequence(F.lit(0), F.least(F.size(ph), F.size(pa)) - 1)
     draw = F.aggregate(both, F.lit(0.0), lambda s, i: s + F.get(ph, i) * F.get(pa, i))
+    return pmfs.select("match_id", home.alias("p_home"), draw.alias("p_draw"), away.alias("p_away"))
+
+
+def outcome_probabilities_from_pmfs(pmfs: DataFrame) -> DataFrame:
+    """Home win, draw and away win rows per match, from :func:`outcome_columns`."""
     rows = F.array(
-        F.struct(F.lit("Home win").alias("outcome"), home.alias("probability")),
-        F.struct(F.lit("Draw").alias("outcome"), draw.alias("probability")),
-        F.struct(F.lit("Away win").alias("outcome"), away.alias("probability")),
+        F.struct(F.lit("Home win").alias("outcome"), F.col("p_home").alias("probability")),
+        F.struct(F.lit("Draw").alias("outcome"), F.col("p_draw").alias("probability")),
+        F.struct(F.lit("Away win").alias("outcome"), F.col("p_away").alias("probability")),
     )
-    return pmfs.select("match_id", F.inline_outer(rows))
+    return outcome_columns(pmfs).select("match_id", F.inline_outer(rows))
 
 
 def outcome_probabilities(scorelines: DataFrame, keys: list[str]) -> DataFrame:

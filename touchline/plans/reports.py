@@ -103,18 +103,13 @@ def team_season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expected_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected points per team and season from resimulated outcomes, beside actual points.
 
-    Outcome probabilities come straight from the side pmfs (no grid), and are
-    joined back to each side of the match.
+    Outcome probabilities come straight from the side pmfs as columns (no grid,
+    no regrouping), and are joined back to each side of the match.
     """
-    from touchline.plans.resimulation import match_outcome_from_shots
+    from touchline.plans.resimulation import resimulation_pmfs
 
     rows = team_match_rows(staged_matches(spark, tables_dir))
-    outcome = match_outcome_from_shots(spark, tables_dir)
-    probs = outcome.groupBy("match_id").agg(
-        F.sum(F.when(F.col("outcome") == "Home win", F.col("probability"))).alias("p_home"),
-        F.sum(F.when(F.col("outcome") == "Draw", F.col("probability"))).alias("p_draw"),
-        F.sum(F.when(F.col("outcome") == "Away win", F.col("probability"))).alias("p_away"),
-    )
+    probs = dist.outcome_columns(resimulation_pmfs(spark, tables_dir).where(~F.col("bad_xg")))
     joined = rows.join(probs, "match_id", "left")
     p_win = F.when(F.col("is_home"), F.col("p_home")).otherwise(F.col("p_away"))
     xp = 3 * p_win + F.col("p_draw")

@@ -202,3 +202,14 @@ def test_union_by_pattern_lists_the_folder(spark, sf001):
     out = reports.union_feeds_by_pattern(spark, sf001)
     assert {r.source_relation for r in out.select("source_relation").distinct().collect()} == {"match_feeds", "shot_feeds"}
     assert "payload" not in out.columns
+
+
+def test_run_register_league_ids_keeps_ids_and_reruns_add_nothing(spark, sf001, scratch_dir):
+    path = os.path.join(scratch_dir, "league")
+    L.run_register_league_ids(spark, sf001, path)
+    first = {r.name: r.league_id for r in spark.read.parquet(path).collect()}
+    leagues = {r.name: r.league_id for r in spark.read.parquet(f"{sf001}/leagues.parquet").collect()}
+    assert all(first[n] == i for n, i in leagues.items())
+    assert len(set(first.values())) == len(first)
+    L.run_register_league_ids(spark, sf001, path)
+    assert {r.name: r.league_id for r in spark.read.parquet(path).collect()} == first

@@ -25,6 +25,22 @@ def register_league_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.register_dimension(existing, names, "league_id", "name")
 
 
+def run_register_league_ids(spark: SparkSession, tables_dir: str, target_path: str) -> None:
+    """Adds ids for league names newly seen in page URLs to the league table at ``target_path``.
+
+    The stored table (or, before the first run, the landed leagues) supplies
+    the existing ids, which never change; only new names are written, so a
+    rerun on the same pages adds nothing.
+    """
+    stored = landing.read_or_none(spark, target_path)
+    existing = (stored.drop(landing.BUCKET) if stored is not None
+                else read_table(spark, tables_dir, "leagues").select("league_id", "name"))
+    names = pages.league_names_from_urls(read_table(spark, tables_dir, "feed_pages"))
+    table = landing.register_dimension(existing.select("league_id", "name"), names, "league_id", "name")
+    rows = table if stored is None else table.where("is_new")
+    landing.replace_keys(spark, target_path, rows.select("league_id", "name"), ["name"])
+
+
 def land_match_feeds(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
     """One landed match-list payload per league season: the first arrival, or the last with refresh."""
     mf = read_table(spark, tables_dir, "match_feeds").select(

@@ -213,3 +213,35 @@ def test_run_register_league_ids_keeps_ids_and_reruns_add_nothing(spark, sf001,
     assert len(set(first.values())) == len(first)
     L.run_register_league_ids(spark, sf001, path)
     assert {r.name: r.league_id for r in spark.read.parquet(path).collect()} == first
+
+
+def test_backtest_rollup_writes_both_tables_and_refresh_replaces(spark, sf001, scratch_dir):
+    from touchline.plans import backtest
+
+    out = L.run_backtest_rollup(spark, sf001, scratch_dir)
+    lines = spark.read.parquet(out["backtest_scoreline"]).drop("bucket")
+    outcomes = spark.read.parquet(out["backtest_outcome"]).drop("bucket")
+    expected_lines = backtest.flatten_backtest_scorelines(spark, sf001)
+    expected_outcomes = backtest.backtest_outcomes(spark, sf001)
+    n_lines, n_outcomes = lines.count(), outcomes.count()
+    assert n_lines == expected_lines.count() and lines.exceptAll(expected_lines).count() == 0
+    assert n_outcomes == expected_outcomes.count() and outcomes.subtract(expected_outcomes).count() == 0
+    L.run_backtest_rollup(spark, sf001, scratch_dir)
+    assert spark.read.parquet(out["backtest_scoreline"]).count() == n_lines
+    L.run_backtest_rollup(spark, sf001, scratch_dir, refresh=True)
+    assert spark.read.parquet(out["backtest_scoreline"]).count() == n_lines
+    assert spark.read.parquet(out["backtest_outcome"]).count() == n_outcomes
+    assert not [p for p in os.listdir(scratch_dir) if p.startswith("_pending")]
+
+
+def test_run_resimulation_adds_new_matches_to_a_stored_table(spark, sf0001, scratch_dir):
+    from touchline.plans import resimulation
+
+    path = os.path.join(scratch_dir, "resimulation")
+    full = resimulation.resimulate_matches(spark, sf0001)
+    some = [r.match_id for r in full.select("match_id").distinct().orderBy("match_id").collect()][:5]
+    # A stored table holding only a few matches, as an earlier run would have left it.
+    landing.replace_keys(spark, path, full.where(F.col("match_id").isin(some)), ["match_id"])
+    resimulation.run_resimulation(spark, sf0001, scratch_dir)
+    stored = spark.read.parquet(path).drop("bucket")
+    assert stored.count() == full.count() and stored.subtract(full).count() == 0

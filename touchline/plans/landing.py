@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +125,39 @@ def run_incremental_scorelines(spark: SparkSession, tables_dir: str, warehouse_d
                               SCORELINE_KEYS, refresh)
 
 
+def run_backtest_rollup(spark: SparkSession, tables_dir: str, warehouse_dir: str, refresh: bool = False) -> dict[str, str]:
+    """Writes the backtest scoreline and outcome tables from the fit archive.
+
+    Scorelines are appended for keys not yet written (or rebuilt for every
+    key with ``refresh``), then the outcome rows of exactly those keys are
+    replaced, so a refreshed fit never leaves stale derived rows. Completion
+    keys are written last.
+    """
+    from touchline.operators import distributions as dist
+    from touchline.operators import models
+
+    base = warehouse_dir.rstrip("/")
+    out = {name: f"{base}/{name}" for name in ("backtest_scoreline", "backtest_scoreline_keys", "backtest_outcome")}
+    source = models.flatten_scorelines(models.latest_documents(read_table(spark, tables_dir, "fit_archive")))
+    done = landing.read_or_none(spark, out["backtest_scoreline_keys"])
+    todo_keys = source.select(*SCORELINE_KEYS).distinct()
+    if done is not None and not refresh:
+        todo_keys = todo_keys.join(done, list(SCORELINE_KEYS), "left_anti")
+    # The pending keys are fixed once, before any table they depend on changes.
+    pending = f"{base}/_pending-{uuid.uuid4().hex[:12]}"
+    todo_keys.write.parquet(pending)
+    todo_keys = spark.read.parquet(pending)
+    rows = source.join(todo_keys, list(SCORELINE_KEYS), "left_semi")
+    landing.replace_keys(spark, out["backtest_scoreline"], rows, list(SCORELINE_KEYS))
+    stored = spark.read.parquet(out["backtest_scoreline"]).drop(landing.BUCKET)
+    written = stored.join(todo_keys, list(SCORELINE_KEYS), "left_semi")
+    outcomes = dist.outcome_probabilities(written, ["league_id", "model", "fit_date", "match_id"])
+    landing.replace_keys(spark, out["backtest_outcome"], outcomes, list(SCORELINE_KEYS))
+    todo_keys.write.mode("append").parquet(out["backtest_scoreline_keys"])
+    landing.remove_own_folder(spark, pending)
+    return out
+
+
 def backfill_by_period(spark: SparkSession, source: DataFrame, target_path: str, start: str, stop: str,
                        period: str = "week", ts_col: str = "fetched_at") -> DataFrame:
     """Resumes the backfill of ``target_path`` from its high-water mark and returns the target."""

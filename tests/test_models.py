@@ -256,3 +256,14 @@ def test_null_team_is_lumped(spark):
     window = spark.createDataFrame(rows, "league_id long, cutoff date, match_id long, home_team_id long, away_team_id long")
     labels = M.lump_labels(window).toPandas()
     assert (labels.home_label == M.OTHER_TEAM).all() and (labels.away_label == "11").all()
+
+
+def test_walk_forward_writer_rerun_adds_nothing(spark, sf0001, tmp_path):
+    from touchline.plans import backtest
+
+    archive = str(tmp_path / "archive")
+    backtest.run_walk_forward_backtest(spark, sf0001, archive)
+    first = spark.read.parquet(archive).count()
+    assert first > 0
+    backtest.run_walk_forward_backtest(spark, sf0001, archive)
+    assert spark.read.parquet(archive).count() == first

@@ -582,7 +582,7 @@ def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def walk_forward_backtest(spark: SparkSession, tables_dir: str, start: str = BACKTEST_START,
-                          refresh: bool = False) -> DataFrame:
+                          refresh: bool = False, also_stored: DataFrame | None = None) -> DataFrame:
     """New fit documents for every (league, model, matchday) from ``start`` not yet stored.
 
     One job covers every league, model and matchday: the grid is anti-joined
@@ -590,9 +590,16 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, start: str = BAC
     still needed (plus the ensemble and transplant members), derived models
     blend member parameters, and each key's forecasts for that day's matches
     are serialised into one document. With ``refresh`` stored keys are redone.
+    ``also_stored`` (league_id, model, fit_date) names further keys already
+    written elsewhere, which are skipped as well.
     """
     grid = model_grid(spark, tables_dir, start)
-    todo = grid if refresh else grid.join(_stored_keys(spark, tables_dir), ["league_id", "model", "matchday"], "left_anti")
+    todo = grid
+    if not refresh:
+        todo = todo.join(_stored_keys(spark, tables_dir), ["league_id", "model", "matchday"], "left_anti")
+        if also_stored is not None:
+            done = also_stored.select("league_id", "model", F.col("fit_date").alias("matchday")).distinct()
+            todo = todo.join(done, ["league_id", "model", "matchday"], "left_anti")
     todo = todo.withColumnRenamed("matchday", "fit_date")
     kinds = F.create_map(*[x for m in M.registry() for x in (F.lit(m["model"]), F.lit(m["kind"]))])
     todo = todo.withColumn("kind", F.try_element_at(kinds, F.col("model")))
@@ -658,11 +665,8 @@ def run_walk_forward_backtest(spark: SparkSession, tables_dir: str, archive_path
     """
     from touchline.sources import landing
 
-    docs = walk_forward_backtest(spark, tables_dir, refresh=refresh)
     existing = landing.read_or_none(spark, archive_path)
-    if existing is not None and not refresh:
-        docs = docs.join(existing.select("league_id", "model", "fit_date").distinct(),
-                         ["league_id", "model", "fit_date"], "left_anti")
+    docs = walk_forward_backtest(spark, tables_dir, refresh=refresh, also_stored=existing)
     if refresh and existing is not None:
         landing.replace_keys(spark, archive_path, docs, ["league_id", "model", "fit_date"])
     else:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +13,9 @@ import tiktoken
 
 #: How the vocabulary's training split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts without two white-space characters in a row; with no look-ahead it matches about twice as fast.
+SPLIT_SINGLE_SPACED = SPLIT.removesuffix(r"|\s+(?!\S)|\s+") + r"|\s"
+SPACE_RUN = re.compile(r"\s\s")
 
 
 def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -26,11 +31,13 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 @lru_cache(maxsize=4)
-def _encoding(vocabulary: str) -> tiktoken.Encoding:
+def _encodings(vocabulary: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """For any text, and for one without runs of white space."""
     data, letters = json.loads(vocabulary), _byte_of_letter()
     special = {t["content"] for t in data["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in data["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tuple(tiktoken.Encoding("byte-bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+                 for split in (SPLIT, SPLIT_SINGLE_SPACED))
 
 
 class ByteBpe:
@@ -45,4 +52,6 @@ class ByteBpe:
             self.vocabulary = file.read()
 
     def encode(self, text: str | None) -> np.ndarray:
-        return _encoding(self.vocabulary).encode_to_numpy(text or "", disallowed_special=())
+        text = text or ""
+        ids = _encodings(self.vocabulary)[not SPACE_RUN.search(text)].encode_ordinary(text)
+        return np.frombuffer(array("I", ids), np.uint32)

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,11 @@ def _blocks(order: int, block_bytes: int):
 
         for batch in batches:
             start, size, texts, trusted = 0, 0, [], []
-            for at, (text, known) in enumerate(zip(batch.column("text"), batch.column("trusted").to_pylist()), 1):
+            lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+            for at, (text, known, length) in enumerate(zip(batch.column("text"), batch.column("trusted").to_pylist(), lengths), 1):
                 texts.append(text.as_py() or "")
                 trusted.append(known)
-                size += 4 * len(texts[-1]) if not texts[-1].isascii() else len(texts[-1])
+                size += length
                 if size > SORT_BYTES or at == batch.num_rows:
                     gather(texts, trusted)
                     kept.append(batch.slice(start, at - start))
@@ -102,7 +104,7 @@ def _count_tables(blocks: DataFrame, order: int) -> list[DataFrame]:
     tables = [stored(pairs.groupBy(F.col("grams").alias("gram")).agg(F.sum("counts").alias("n")), "ngram-counts")]
     for length in range(order - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND((1 << 8 * length) - 1)
-        tables.append(tables[-1].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")))
+        tables.append(stored(tables[-1].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")), "ngram-counts"))
     return tables[::-1]
 
 
@@ -122,7 +124,7 @@ def discounts(seen: list[int]) -> list[float]:
 
 def _probabilities(tables: list[DataFrame], wanted: DataFrame) -> DataFrame:
     """(gram, p) for each wanted n-gram of the highest order: its last byte's probability after the others."""
-    needs = [wanted]
+    needs = [stored(wanted, "ngrams-wanted")]
     for length in range(len(tables) - 1, 0, -1):
         needs.append(needs[-1].select(F.col("gram").bitwiseAND((1 << 8 * length) - 1).alias("gram")).distinct())
     below = None
@@ -140,7 +142,7 @@ def _probabilities(tables: list[DataFrame], wanted: DataFrame) -> DataFrame:
             found = found.withColumn("suffix", F.col("gram").bitwiseAND((1 << 8 * (length - 1)) - 1)).join(lower, "suffix")
         p = F.when(F.col("total").isNull(), F.col("lower")).otherwise(
             (F.coalesce("own", F.lit(0.0)) + F.col("spare") * F.col("lower")) / F.col("total"))
-        below = found.select("gram", p.alias("p"))
+        below = stored(found.select("gram", p.alias("p")), "ngram-probabilities")
     return below
 
 
@@ -161,7 +163,7 @@ def _scored(order: int):
                     values = []
                     for text in part.column("text"):
                         own = ngrams(text.as_py() or "", order)
-                        values.append(float(np.exp(-logs[np.searchsorted(grams, own)].mean())) if len(own) else None)
+                        values.append(float(np.exp(-logs[np.searchsorted(grams, own)].mean(dtype=np.float64))) if len(own) else None)
                     yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("trusted"), pa.array(values, pa.float64())], ["doc", "trusted", "perplexity"])
 
     return run
@@ -179,7 +181,7 @@ def perplexities(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_B
         _blocks(order, block_bytes), "block long, rows binary, grams array<long>, counts array<long>"), "text-blocks")
     asked = blocks.select("block", F.explode("grams").alias("gram"))
     known = _probabilities(_count_tables(blocks, order), asked.select("gram").distinct())
-    answers = asked.join(known, "gram").groupBy("block").agg(F.collect_list(F.struct("gram", F.log("p").alias("log"))).alias("answers"))
+    answers = asked.join(known, "gram").groupBy("block").agg(F.collect_list(F.struct("gram", F.log("p").cast("float").alias("log"))).alias("answers"))
     return blocks.select("block", "rows").join(answers, "block", "left").select("rows", "answers").mapInArrow(
         _scored(order), f"doc {kind}, trusted boolean, perplexity double")
 

@@ -46,12 +46,12 @@ def slow_model(texts, order):
 
 @pytest.mark.parametrize("order,block_bytes", [(3, 1 << 20), (5, 10), (1, 10)])
 def test_perplexities_match_a_plain_model(spark, order, block_bytes):
-    rows = [(i, t, True) for i, t in enumerate(TRUSTED)] + [(10 + i, t, None) for i, t in enumerate(OTHERS)]
-    docs = spark.createDataFrame(rows, "doc long, text string, trusted boolean").repartition(3)
-    got = {r.doc: r.perplexity for r in perplexities(docs, order, block_bytes).collect()}
+    rows = [((i, t), True) for i, t in enumerate(TRUSTED)] + [((10 + i, t), None) for i, t in enumerate(OTHERS)]
+    docs = spark.createDataFrame(rows, "doc struct<id: long, text: string>, trusted boolean").repartition(3)
+    got = {r.doc.id: r.perplexity for r in perplexities(docs, order, block_bytes).collect()}
     p = slow_model(TRUSTED, order)
     assert len(got) == len(rows)
-    for i, text, _ in rows:
+    for (i, text), _ in rows:
         data = b"\0" * (order - 1) + (text or "").encode()
         logs = [log(p(data[k : k + order])) for k in range(len(data) - order + 1)]
         assert got[i] == (pytest.approx(exp(-sum(logs) / len(logs))) if logs else None)

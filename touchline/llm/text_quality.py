@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.storage import stored
+from touchline.llm.storage import stored, stored_by
 
 ORDER = 5
 BLOCK_BYTES = 32 << 20
@@ -45,6 +45,10 @@ def ngrams(text: str, order: int = ORDER) -> np.ndarray:
     return found
 
 
+def texts_of(batch: pa.RecordBatch) -> pa.Array:
+    return pc.struct_field(batch.column("doc"), "text")
+
+
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams in order with their summed counts."""
     grams, where = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
@@ -76,8 +80,8 @@ def _blocks(order: int, block_bytes: int):
 
         for batch in batches:
             start, size, texts, trusted = 0, 0, [], []
-            lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
-            for at, (text, known, length) in enumerate(zip(batch.column("text"), batch.column("trusted").to_pylist(), lengths), 1):
+            lengths = pc.fill_null(pc.binary_length(texts_of(batch)), 0).to_pylist()
+            for at, (text, known, length) in enumerate(zip(texts_of(batch), batch.column("trusted").to_pylist(), lengths), 1):
                 texts.append(text.as_py() or "")
                 trusted.append(known)
                 size += length
@@ -161,7 +165,7 @@ def _scored(order: int):
                 grams, logs = grams[by_gram], logs[by_gram]
                 for part in pa.ipc.open_stream(rows.as_buffer()):
                     values = []
-                    for text in part.column("text"):
+                    for text in texts_of(part):
                         own = ngrams(text.as_py() or "", order)
                         values.append(float(np.exp(-logs[np.searchsorted(grams, own)].mean(dtype=np.float64))) if len(own) else None)
                     yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("trusted"), pa.array(values, pa.float64())], ["doc", "trusted", "perplexity"])
@@ -170,15 +174,15 @@ def _scored(order: int):
 
 
 def perplexities(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(doc, trusted, perplexity) for rows (doc, text, trusted): ``doc`` is handed through, whatever it holds.
+    """(doc, trusted, perplexity) for rows (doc, trusted), where ``doc`` has a ``text`` and whatever else a document has.
 
     Texts marked as trusted train the model. The perplexity is per byte, and
     null for null and empty texts. Without any trusted text all bytes are
     equally likely. Repeated rows count as often as they occur.
     """
     kind = docs.select("doc").schema[0].dataType.simpleString()
-    blocks = stored(docs.select("doc", "text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
-        _blocks(order, block_bytes), "block long, rows binary, grams array<long>, counts array<long>"), "text-blocks")
+    blocks = stored_by(docs.select("doc", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
+        _blocks(order, block_bytes), "block long, rows binary, grams array<long>, counts array<long>"), "text-blocks", "block")
     asked = blocks.select("block", F.explode("grams").alias("gram"))
     known = _probabilities(_count_tables(blocks, order), asked.select("gram").distinct())
     answers = asked.join(known, "gram").groupBy("block").agg(F.collect_list(F.struct("gram", F.log("p").cast("float").alias("log"))).alias("answers"))
@@ -197,8 +201,8 @@ def judged(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margi
     good = good.withColumnRenamed("doc_id", "trusted_id")
     if good.count() <= BROADCAST_IDS:
         good = F.broadcast(good)
-    rows = docs.select(F.struct("*").alias("doc"), "text", "doc_id").join(good, F.col("doc_id") == F.col("trusted_id"), "left")
-    scored = stored(perplexities(rows.select("doc", "text", "trusted")), "perplexities")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id").join(good, F.col("doc_id") == F.col("trusted_id"), "left")
+    scored = stored(perplexities(rows.select("doc", "trusted")), "perplexities")
     limits = scored.where("trusted and perplexity is not null").groupBy(F.col("doc.lang").alias("of_lang")).agg(
         (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"))
     both = scored.join(limits, F.col("doc.lang").eqNullSafe(F.col("of_lang")), "left")

@@ -48,7 +48,7 @@ def slow_model(texts, order):
 def test_perplexities_match_a_plain_model(spark, order, block_bytes):
     rows = [((i, t), True) for i, t in enumerate(TRUSTED)] + [((10 + i, t), None) for i, t in enumerate(OTHERS)]
     docs = spark.createDataFrame(rows, "doc struct<id: long, text: string>, trusted boolean").repartition(3)
-    got = {r.doc.id: r.perplexity for r in perplexities(docs, order, block_bytes).collect()}
+    got = {r.doc.id: r.perplexity for r in perplexities(docs, ['id'], order, block_bytes).collect()}
     p = slow_model(TRUSTED, order)
     assert len(got) == len(rows)
     for (i, text), _ in rows:

@@ -153,9 +153,12 @@ def _probabilities(tables: list[DataFrame], wanted: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- scoring
 
 
-def _scored(order: int):
+def _scored(order: int, columns: list[str]):
     """Blocks with the log-probabilities of their n-grams, back to rows (doc, trusted, perplexity)."""
 
+    def carried(docs: pa.StructArray) -> pa.StructArray:
+        return pa.StructArray.from_arrays([pc.struct_field(docs, c) for c in columns], columns)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, answers in zip(batch.column("rows"), batch.column("answers")):
@@ -168,31 +171,36 @@ def _scored(order: int):
                     for text in texts_of(part):
                         own = ngrams(text.as_py() or "", order)
                         values.append(float(np.exp(-logs[np.searchsorted(grams, own)].mean(dtype=np.float64))) if len(own) else None)
-                    yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("trusted"), pa.array(values, pa.float64())], ["doc", "trusted", "perplexity"])
+                    yield pa.RecordBatch.from_arrays([carried(part.column("doc")), part.column("trusted"), pa.array(values, pa.float64())], ["doc", "trusted", "perplexity"])
 
     return run
 
 
-def perplexities(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def perplexities(docs: DataFrame, columns: list[str] | None = None, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc, trusted, perplexity) for rows (doc, trusted), where ``doc`` has a ``text`` and whatever else a document has.
+    The result's ``doc`` has the chosen columns, or all.
 
     Texts marked as trusted train the model. The perplexity is per byte, and
     null for null and empty texts. Without any trusted text all bytes are
     equally likely. Repeated rows count as often as they occur.
     """
-    kind = docs.select("doc").schema[0].dataType.simpleString()
+    columns = columns or docs.select("doc.*").columns
+    kind = docs.select(F.struct(*[F.col("doc")[c].alias(c) for c in columns])).schema[0].dataType.simpleString()
     blocks = stored_by(docs.select("doc", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
         _blocks(order, block_bytes), "block long, rows binary, grams array<long>, counts array<long>"), "text-blocks", "block")
     asked = blocks.select("block", F.explode("grams").alias("gram"))
     known = _probabilities(_count_tables(blocks, order), asked.select("gram").distinct())
     answers = asked.join(known, "gram").groupBy("block").agg(F.collect_list(F.struct("gram", F.log("p").cast("float").alias("log"))).alias("answers"))
     return blocks.select("block", "rows").join(answers, "block", "left").select("rows", "answers").mapInArrow(
-        _scored(order), f"doc {kind}, trusted boolean, perplexity double")
+        _scored(order, columns), f"doc {kind}, trusted boolean, perplexity double")
 
 
-def judged(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None, quantile: float = QUANTILE,
+           margin: float = MARGIN) -> DataFrame:
     """(doc, perplexity, threshold, kept): every document with its language's threshold.
 
+    ``doc`` has the chosen columns, ``lang`` among them, or all.
+
     Trusted are documents labelled with quality 1. The threshold is ``margin``
     times the ``quantile`` of a language's trusted perplexities; documents of
     languages without trusted texts, and texts without a perplexity, are kept.
@@ -202,7 +210,7 @@ def judged(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margi
     if good.count() <= BROADCAST_IDS:
         good = F.broadcast(good)
     rows = docs.select(F.struct("*").alias("doc"), "doc_id").join(good, F.col("doc_id") == F.col("trusted_id"), "left")
-    scored = stored(perplexities(rows.select("doc", "trusted")), "perplexities")
+    scored = stored(perplexities(rows.select("doc", "trusted"), columns), "perplexities")
     limits = scored.where("trusted and perplexity is not null").groupBy(F.col("doc.lang").alias("of_lang")).agg(
         (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"))
     both = scored.join(limits, F.col("doc.lang").eqNullSafe(F.col("of_lang")), "left")
@@ -217,4 +225,4 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity and verdict of all documents under the model of those labelled as good."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "labels"))
-    return judged(docs.select("doc_id", "lang", "text"), labels).select("doc.doc_id", "doc.lang", "perplexity", "threshold", "kept")
+    return judged(docs.select("doc_id", "lang", "text"), labels, ["doc_id", "lang"]).select("doc.doc_id", "doc.lang", "perplexity", "threshold", "kept")

@@ -10,7 +10,7 @@ from touchline.llm import vector_search
 from touchline.llm.vector_search import nearest, usable, whole_numbers
 
 
-@pytest.mark.parametrize("tree_rows,page_rows", [(20_000, 256), (60, 8)])
+@pytest.mark.parametrize("tree_rows,page_rows", [(20_000, 2048), (60, 8)])
 def test_matches_all_pairs(spark, monkeypatch, tree_rows, page_rows):
     monkeypatch.setattr(vector_search, "TREE_ROWS", tree_rows)
     monkeypatch.setattr(vector_search, "PAGE_ROWS", page_rows)

@@ -50,8 +50,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     for k, jump in enumerate(jumps):
         p, j = chosen.alias("a"), jump.alias("b")
         further = p.join(j, same("a", "b") & (F.col("a.node") == F.col("b.node"))).select("a.tree", "a.leaf", F.col("b.up").alias("node"), (F.col("a.back") + (1 << k)).alias("back"))
-        chosen = chosen.unionByName(further)
-    chosen = stored(chosen, "reply-paths")
+        chosen = stored(chosen.unionByName(further), "reply-paths")
     return chosen.select("tree", "leaf", (-F.col("back")).alias("position"), "node")
 
 

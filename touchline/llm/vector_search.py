@@ -27,7 +27,7 @@ from touchline.llm.storage import stored
 
 TREE_ROWS = 20_000
 MAX_TREES = 20_000
-PAGE_ROWS = 256
+PAGE_ROWS = 2048
 FANOUT = 16
 QUERY_ROWS = 5_000
 FOUND = "query_row long, query_id long, vec_id long, score long"
@@ -95,7 +95,7 @@ def search_pages(pages: list[tuple], query: np.ndarray, query_id: int, k: int, l
                 if d - radii[at] <= limit:
                     heapq.heappush(heap, (max(d - radii[at], 0.0), next(order), int(members[at]), float(d)))
             continue
-        scores = vectors[near, :-1] @ query
+        scores = (vectors if len(near) == len(members) else vectors[near]) @ point
         if len(best) == k:
             near, scores = near[scores >= best[-1][0]], scores[scores >= best[-1][0]]
         best += [(int(s), int(i)) for s, i in zip(scores, members[near]) if i != query_id]

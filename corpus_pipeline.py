@@ -20,32 +20,45 @@ from touchline.llm.text_quality import drop_low_quality
 from touchline.llm.toxicity import drop_toxic, fit_classifier
 
 
+#: Rows handed to Python at once; whole texts are long, and a batch lies in memory several times.
+BATCH_ROWS = 1000
+
+
+def _short_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/labels.parquet")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold of their language."""
+    _short_batches(spark)
     return drop_toxic(docs, fit_classifier(docs, _labels(spark, sf_dir)))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of trusted text finds plausible for their language."""
+    _short_batches(spark)
     return drop_low_quality(docs, _labels(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document per text, white space aside."""
+    _short_batches(spark)
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document per group of near-equal fingerprints."""
+    _short_batches(spark)
     return drop_near_copies(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of every document with their place in the training sequences."""
+    _short_batches(spark)
     return pack_documents(docs, default_tokenizer_file())
 
 

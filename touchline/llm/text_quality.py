@@ -28,7 +28,7 @@ from touchline.llm.storage import stored, stored_by
 ORDER = 5
 BLOCK_BYTES = 32 << 20
 #: Bytes of text whose n-grams are sorted at once.
-SORT_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
 #: Labelled ids that may be broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: Share of a language's trusted texts that its threshold lies above, and how far above.
@@ -69,6 +69,8 @@ def _blocks(order: int, block_bytes: int):
                 if own:
                     grams, n = np.unique(np.concatenate(own), return_counts=True)
                     parts.append((grams, n if want else np.zeros_like(n)))
+            if len(parts) > 16:
+                parts[:] = [_merged(parts)]
 
         def block() -> pa.RecordBatch:
             sink = pa.BufferOutputStream()

@@ -12,6 +12,8 @@ import tempfile
 
 import pytest
 
+from frames import data_dir
+
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
@@ -19,10 +21,6 @@ if REPO not in sys.path:
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -11,6 +11,11 @@ import pandas as pd
 TABLES = ("seasons", "leagues", "match_feeds", "shot_feeds", "feed_pages", "fit_archive")
 
 
+def data_dir(scale: str) -> str:
+    """A folder of tables; TEST_DATA_DIR names the folder that holds them all."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("set TimeZone = 'UTC'")

@@ -217,7 +217,8 @@ def test_walk_forward_documents(spark, sf0001):
         day = set(test[(test.league_id == r.league_id) & (test.matchday == r.fit_date)].match_id)
         assert {p["match_id"] for p in d["predictions"]} <= day
         for p in d["predictions"]:
-            assert all(s["probability"] >= 1e-4 for s in p["scorelines"])
+            cells = [s["probability"] for s in p["scorelines"]]
+            assert min(cells) >= 0 and abs(sum(cells) - 1) < 1e-3, (r.model, min(cells), sum(cells))
     fitted = docs.where(~F.col("model").isin("benchmark"))
     params = M.flatten_params(M.latest_documents(fitted.withColumn("fit_id", F.lit(1))))
     assert params.select("league_id", "model", "fit_date").distinct().count() == fitted.count()

@@ -441,10 +441,24 @@ def dixon_coles_grid(fits: DataFrame, test: DataFrame, up_to: int = UP_TO,
     )
 
 
-# ----------------------------------------------------------------- fit documents
+def bounded_rho(params: DataFrame) -> DataFrame:
+    """Parameters with each rho inside the range in which all scorelines of all pairings have positive probability.
+
+    Fits keep to it already; a blended or borrowed rho meets rates it was not fitted with.
+    """
+    keys = ["league_id", "model", "fit_date"]
+    of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("value")))
+    both = params.where("team is not null").groupBy(*keys, "team").agg(F.sum("value").alias("own")).groupBy(*keys).agg(F.max("own").alias("own"))
+    most = params.groupBy(*keys).agg(of("base_rate").alias("b"), of("home_advantage").alias("h"), (of("Offence") + of("Defence")).alias("best"))
+    low = -dixon_coles.RHO_MARGIN * F.exp(-(F.col("b") + F.greatest("h", F.lit(0.0)) + F.col("best")))
+    high = F.least(F.lit(dixon_coles.RHO_MARGIN), dixon_coles.RHO_MARGIN * F.exp(-(2 * F.col("b") + F.col("h") + 2 * F.col("own"))))
+    limits = most.join(both, keys).select(*keys, low.alias("low"), high.alias("high"))
+    value = F.when((F.col("kind") == "rho") & F.col("low").isNotNull() & F.col("high").isNotNull(),
+                   F.greatest("low", F.least("value", "high"))).otherwise(F.col("value"))
+    return params.join(limits, keys, "left").select(*[value.alias(c) if c == "value" else c for c in params.columns])
+
 
-# Scorelines stored in a fit document: probability at least this.
-DOCUMENT_MIN_PROBABILITY = 1e-4
+# ----------------------------------------------------------------- fit documents
 
 
 def _json_text(col: Column) -> Column:
@@ -457,8 +471,7 @@ def _json_number(col: Column) -> Column:
     return F.when(col.isNull() | F.isnan(col), F.lit("null")).otherwise(col.cast("string"))
 
 
-def fit_documents(params: DataFrame, predictions: DataFrame, settings: DataFrame,
-                  min_probability: float = DOCUMENT_MIN_PROBABILITY) -> DataFrame:
+def fit_documents(params: DataFrame, predictions: DataFrame, settings: DataFrame) -> DataFrame:
     """One JSON document per (league, model, fit_date): settings, parameters and forecasts.
 
     ``params``: league_id, model, fit_date, kind, team, value. ``predictions``:
@@ -483,8 +496,7 @@ def fit_documents(params: DataFrame, predictions: DataFrame, settings: DataFrame
                                                               entry.alias("e")))), lambda x: x["e"]),
             ","), F.lit("]")).alias("params_json")
     )
-    kept = predictions.where(F.col("probability") >= min_probability)
-    per_match = kept.groupBy(*keys, "match_id").agg(
+    per_match = predictions.groupBy(*keys, "match_id").agg(
         F.sort_array(F.collect_list(F.struct("home_goals", "away_goals", "probability"))).alias("scorelines")
     )
     per_fit = per_match.groupBy(*keys).agg(

@@ -24,9 +24,14 @@ def is_json_object(payload: Column) -> Column:
     """True when the text is one complete JSON object.
 
     ``json_object_keys`` is null for truncated text and for JSON that is not an
-    object; the final brace check also rejects trailing text after the object.
+    object, but reads no further than the object's end.
     """
-    return F.json_object_keys(payload).isNotNull() & F.rtrim(payload).endswith("}")
+    return F.json_object_keys(payload).isNotNull() & is_one_json_value(payload)
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value: followed by another, it makes an array of two."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
 
 
 # ---------------------------------------------------------------- match lists

@@ -638,7 +638,7 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, start: str = BAC
         "league_id", "model", "fit_date", "kind", "team", "value"
     )
     params = (
-        new_params.unionByName(ensembles).unionByName(transplant)
+        new_params.unionByName(M.bounded_rho(ensembles.unionByName(transplant)))
         .join(todo.select("league_id", "model", "fit_date"), ["league_id", "model", "fit_date"], "left_semi")
     )
 

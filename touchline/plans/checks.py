@@ -168,22 +168,24 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [
         Q.row_checks(league, "league", [("id", "not_null", Q.fails_not_null("id"))]),
         Q.row_checks(season, "season", [("id", "not_null", Q.fails_not_null("id"))]),
-        Q.row_checks(team, "team", [("id", "not_null", Q.fails_not_null("id"))]),
+        Q.row_checks(team, "team", [(c, "not_null", Q.fails_not_null(c)) for c in ("id", "title", "short_title")]),
         Q.row_checks(player, "player", [("id", "not_null", Q.fails_not_null("id"))]),
         Q.row_checks(match, "match", [
             ("id", "not_null", Q.fails_not_null("id")),
-            ("kickoff", "not_null", Q.fails_not_null("kickoff")),
+            *[(c, "not_null", Q.fails_not_null(c)) for c in ("kickoff", "is_result", "home_team_id", "away_team_id")],
             ("home_goals", "not_null_where", Q.fails_not_null("home_goals", played)),
             ("away_goals", "not_null_where", Q.fails_not_null("away_goals", played)),
             ("home_goals", "not_negative", Q.fails_not_negative("home_goals")),
             ("away_goals", "not_negative", Q.fails_not_negative("away_goals")),
+            ("home_xg", "not_negative", Q.fails_not_negative("home_xg")),
+            ("away_xg", "not_negative", Q.fails_not_negative("away_xg")),
             ("forecast_h", "between_0_and_1", Q.fails_between_0_and_1("forecast_h")),
             ("forecast_d", "between_0_and_1", Q.fails_between_0_and_1("forecast_d")),
             ("forecast_a", "between_0_and_1", Q.fails_between_0_and_1("forecast_a")),
         ]),
         Q.row_checks(shot, "shot", [
             ("id", "not_null", Q.fails_not_null("id")),
-            ("match_id", "not_null", Q.fails_not_null("match_id")),
+            *[(c, "not_null", Q.fails_not_null(c)) for c in ("match_id", "player_id", "team_id", "opponent_id")],
             ("is_home", "not_null", Q.fails_not_null("is_home")),
             ("xg", "between_0_and_1", Q.fails_between_0_and_1("xg")),
             ("x", "between_0_and_1", Q.fails_between_0_and_1("x")),
@@ -213,6 +215,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             ("shot", "player_id", "relationships", Q.relationships(shot, "player_id", player, "id")),
             ("shot", "team_id", "relationships", Q.relationships(shot, "team_id", team, "id")),
             ("shot", "opponent_id", "relationships", Q.relationships(shot, "opponent_id", team, "id")),
+            ("backtest_outcome", "league_id", "relationships", Q.relationships(outcome, "league_id", league, "id")),
+            ("backtest_outcome", "match_id", "relationships", Q.relationships(outcome, "match_id", match, "id")),
         ]),
     ]
     out = parts[0]

@@ -199,7 +199,7 @@ def unpivot_match_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each staged match's numeric columns as (field, value) rows."""
     m = staged_matches(spark, tables_dir)
     return reshape.unpivot(
-        m, cast_to="string", exclude=["ID", "league_id", "season_id"], remove=["kickoff", "is_result"],
+        m, cast_to="string", exclude=["ID", "league_id", "season_id"], remove=["kickoff", "is_result", "home_team_id", "away_team_id"],
         lower_names=True,
     )
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.staging import is_one_json_value
+
 # Variable holding the payload, by the URL path segment naming the page type.
 PAGE_VARIABLES = {"league": "datesData", "match": "shotsData"}
 
@@ -28,7 +30,7 @@ def page_variable(url: Column) -> Column:
 
 def _argument_pattern(var: str) -> str:
     # The quoted argument holds no raw quote: quotes inside it are \xNN escapes.
-    return r"var\s+" + var + r"\s*=\s*JSON\.parse\(\s*'([^']*)'\s*\)"
+    return r"var\s+" + var + r"\s*=\s*JSON\s*\.\s*parse\s*\(\s*'([^']*)'\s*\)"
 
 
 def unescape_hex(text: Column) -> Column:
@@ -58,10 +60,8 @@ def extract_payloads(pages: DataFrame) -> DataFrame:
     staged = staged.withColumn("_raw", raw)
     decoded = unescape_hex(F.col("_raw"))
     compact = F.get_json_object(decoded, "$")
-    ends = F.rtrim(decoded)
-    complete = ends.endswith("}") | ends.endswith("]")
     staged = staged.withColumn("_decoded", decoded).withColumn(
-        "_json", F.when(complete, compact)
+        "_json", F.when(is_one_json_value(decoded), compact)
     )
     error = (
         F.when(F.col("var_name").isNull(), F.lit("unknown page type"))

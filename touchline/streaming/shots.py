@@ -38,11 +38,18 @@ def _once(write, batches_dir: str):
 
 
 def shot_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The shot feed files (``shot_feeds*.parquet``) of ``tables_dir`` read as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schemas.SHOT_FEEDS).option("pathGlobFilter", "shot_feeds*.parquet")
+    """The shot feed of ``tables_dir`` read as a stream, with the declared schema.
+
+    The table is a folder of part files, or one or more files ``shot_feeds*.parquet``.
+    """
+    reader = spark.readStream.schema(schemas.SHOT_FEEDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/shot_feeds.parquet")
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(table) and files.getFileStatus(table).isDirectory():
+        return reader.parquet(table.toString())
+    return reader.option("pathGlobFilter", "shot_feeds*.parquet").parquet(tables_dir)
 
 
 def latest_valid_payloads(stream: DataFrame) -> DataFrame:

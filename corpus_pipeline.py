@@ -20,12 +20,14 @@ from touchline.llm.text_quality import drop_low_quality
 from touchline.llm.toxicity import drop_toxic, fit_classifier
 
 
-#: Rows handed to Python at once; whole texts are long, and a batch lies in memory several times.
+#: Rows and bytes handed to Python at once; whole texts are long, and a batch lies in memory several times.
 BATCH_ROWS = 1000
+BATCH_BYTES = 16 << 20
 
 
 def _short_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:

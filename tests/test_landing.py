@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from touchline.plans import landing as L
@@ -245,3 +246,53 @@ def test_run_resimulation_adds_new_matches_to_a_stored_table(spark, sf0001, scra
     resimulation.run_resimulation(spark, sf0001, scratch_dir)
     stored = spark.read.parquet(path).drop("bucket")
     assert stored.count() == full.count() and stored.subtract(full).count() == 0
+
+
+def test_replace_keys_removes_keys_without_new_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "rows")
+    landing.replace_keys(spark, path, spark.createDataFrame([(k, k) for k in range(8)], "k int, v int"), ["k"])
+    new, gone = spark.createDataFrame([(1, 10)], "k int, v int"), spark.createDataFrame([(1,), (2,), (3,)], "k int")
+    landing.replace_keys(spark, path, new, ["k"], gone)
+    stored = spark.read.parquet(path).select("k", "v")
+    assert sorted(map(tuple, stored.collect())) == [(0, 0), (1, 10), (4, 4), (5, 5), (6, 6), (7, 7)]
+    # The rows to write may come from the table itself.
+    landing.replace_keys(spark, path, stored.where("k > 5").withColumn("v", F.lit(0)), ["k"], stored.select("k"))
+    assert sorted(map(tuple, spark.read.parquet(path).select("k", "v").collect())) == [(6, 0), (7, 0)]
+
+
+def _with_unreadable_match(spark, src, dst):
+    """The tables with one more fetch of a played match, made up for the test: its only shot has an xG above 1."""
+    import shutil
+
+    from touchline.plans import resimulation
+
+    match = resimulation.resimulate_matches(spark, src).agg(F.min("match_id")).first()[0]
+    shutil.copytree(src, dst)
+    feed = pd.read_parquet(os.path.join(src, "shot_feeds.parquet"))
+    row = feed[feed.match_id == match].iloc[[0]].assign(
+        fetch_id=feed.fetch_id.max() + 1, fetched_at=feed.fetched_at.max() + pd.Timedelta(days=1),
+        payload='{"h":[{"id":"1","xG":"2.5","h_a":"h"}],"a":[]}')
+    os.remove(os.path.join(dst, "shot_feeds.parquet"))
+    pd.concat([feed, row]).astype(feed.dtypes.to_dict()).to_parquet(os.path.join(dst, "shot_feeds.parquet"), index=False)
+    return match
+
+
+def test_refresh_drops_matches_that_became_unreadable(spark, sf0001, scratch_dir):
+    from touchline.plans import reports, resimulation
+
+    tables, store = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "store")
+    match = _with_unreadable_match(spark, sf0001, tables)
+    out = resimulation.run_resimulation(spark, sf0001, store)
+    assert spark.read.parquet(out["resimulation"]).where(F.col("match_id") == match).count() > 0
+    resimulation.run_resimulation(spark, tables, store, refresh=True)
+    assert spark.read.parquet(out["resimulation"]).where(F.col("match_id") == match).count() == 0
+    assert [r.match_id for r in spark.read.parquet(out["resimulation_quarantine"]).collect()].count(match) == 1
+    # Both of its teams keep their points, and lose one match of the expected ones.
+    before, after = (reports.expected_points(spark, t).agg(F.sum("matches"), F.sum("points")).first() for t in (sf0001, tables))
+    assert (after[0], after[1]) == (before[0] - 2, before[1])
+
+
+def test_refresh_removes_scorelines_of_a_document_without_forecasts(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    source, documents = rows.where("k = 'b'"), spark.createDataFrame([("a",), ("b",)], "k string")
+    assert [tuple(r) for r in landing.incremental_append(rows, source, ["k"], True, documents).collect()] == [("b", 2)]

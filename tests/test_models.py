@@ -268,3 +268,19 @@ def test_walk_forward_writer_rerun_adds_nothing(spark, sf0001, tmp_path):
     assert first > 0
     backtest.run_walk_forward_backtest(spark, sf0001, archive)
     assert spark.read.parquet(archive).count() == first
+
+
+def test_walk_forward_runs_chosen_models_and_refreshes_an_archive(spark, sf0001, tmp_path):
+    from touchline.plans import backtest
+
+    archive, start = str(tmp_path / "archive"), "2015-07-01"
+    league = spark.read.parquet(f"{sf0001}/fit_archive.parquet").agg({"league_id": "min"}).first()[0]
+    chosen = {"models": [M.BENCHMARK_MODEL, M.TOTALS_MODEL], "leagues": [league]}
+    backtest.run_walk_forward_backtest(spark, sf0001, archive, start=start, **chosen)
+    stored = sorted((r.model, r.fit_date) for r in spark.read.parquet(archive).collect())
+    assert stored and {m for m, _ in stored} <= set(chosen["models"])
+    backtest.run_walk_forward_backtest(spark, sf0001, archive, refresh=True, start=start, **chosen)
+    again = sorted((r.model, r.fit_date) for r in spark.read.parquet(archive).collect())
+    assert len(again) == len(set(again)) and set(stored) <= set(again)
+    with pytest.raises(ValueError):
+        backtest.walk_forward_backtest(spark, sf0001, models=["no such model"])

@@ -62,3 +62,23 @@ def test_hourly_counts(spark, sf001, scratch_dir):
     got = out.set_index("window_start").sort_index()
     assert got.fetches.tolist() == expected.fetches.tolist()
     assert got.matches.tolist() == expected.matches.tolist()
+
+
+def test_matches_played_after_their_shots_arrived_appear_after_a_restart(spark, sf001, scratch_dir):
+    import pandas as pd
+
+    tables, work = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "work")
+    _copy_tables(sf001, tables)
+    # The shot feed as a folder of part files, and only the first fetches of the match list.
+    os.makedirs(os.path.join(tables, "shot_feeds.parquet"))
+    for i in range(3):
+        shutil.move(os.path.join(tables, f"shot_feeds_{i}.parquet"), os.path.join(tables, "shot_feeds.parquet", f"part-{i}.parquet"))
+    feed, path = pd.read_parquet(os.path.join(sf001, "match_feeds.parquet")), os.path.join(tables, "match_feeds.parquet")
+    feed.sort_values("fetched_at").head(3).to_parquet(path, index=False)
+    early = jobs.stream_resimulation(spark, tables, work).select("match_id").distinct().count()
+    feed.to_parquet(path, index=False)
+    spark.catalog.refreshByPath(path)
+    got = jobs.stream_resimulation(spark, tables, work)
+    expected = resimulation.resimulate_matches(spark, sf001).select("match_id", "home_goals", "away_goals")
+    assert got.count() == expected.count() and got.select(expected.columns).exceptAll(expected).count() == 0
+    assert early < got.select("match_id").distinct().count()

@@ -479,6 +479,8 @@ def fit_documents(params: DataFrame, predictions: DataFrame, settings: DataFrame
     ``settings``: league_id, model, fit_date, time_window, epsilon,
     min_probability. Parameter keys are written as a string or as
     ["Offence"|"Defence", team] with numeric teams as numbers; NaN becomes null.
+    A key with neither parameters nor forecasts, as an empty training window
+    leaves it, has no document.
     Each group is one fit (teams x 2 parameters, one matchday's matches), so
     the collected lists stay small.
     """
@@ -502,7 +504,7 @@ def fit_documents(params: DataFrame, predictions: DataFrame, settings: DataFrame
     per_fit = per_match.groupBy(*keys).agg(
         F.to_json(F.sort_array(F.collect_list(F.struct("match_id", "scorelines")))).alias("predictions_json")
     )
-    docs = settings.join(p, keys, "left").join(per_fit, keys, "left")
+    docs = settings.join(p, keys, "left").join(per_fit, keys, "left").where("params_json is not null or predictions_json is not null")
     doc = F.concat(
         F.lit('{"model":'), _json_text(F.col("model")),
         F.lit(',"parameters":{"time_window":'), F.coalesce(F.col("time_window").cast("string"), F.lit("null")),

@@ -6,6 +6,8 @@ lies strictly before it; the matches on that day are its test set.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,10 +107,16 @@ def decay_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _window_with_teams(spark: SparkSession, tables_dir: str, days: int = M.WINDOW_DAYS) -> DataFrame:
-    """Training window rows carrying each match's teams and goals, from one staging pass."""
+def _window_with_teams(spark: SparkSession, tables_dir: str, days: int = M.WINDOW_DAYS,
+                       wanted: DataFrame | None = None) -> DataFrame:
+    """Training window rows carrying each match's teams and goals, from one staging pass.
+
+    ``wanted`` (league_id, cutoff) limits the windows that are built.
+    """
     m = staged_matches(spark, tables_dir)
     cutoffs = windows.matchdays(m).withColumnRenamed("matchday", "cutoff")
+    if wanted is not None:
+        cutoffs = cutoffs.join(wanted.select("league_id", "cutoff").distinct(), ["league_id", "cutoff"], "left_semi")
     played = windows.played_days(m, "home_team_id", "away_team_id", "home_goals", "away_goals")
     return windows.trailing_window(cutoffs, played, days)
 
@@ -120,9 +128,10 @@ def lump_rare_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def labelled_window(spark: SparkSession, tables_dir: str, days: int = M.WINDOW_DAYS) -> DataFrame:
-    """Window rows with days_ago, goals and lumped team labels."""
-    return M.lump_labels(_window_with_teams(spark, tables_dir, days), carry=("days_ago", "home_goals", "away_goals"))
+def labelled_window(spark: SparkSession, tables_dir: str, days: int = M.WINDOW_DAYS,
+                    wanted: DataFrame | None = None) -> DataFrame:
+    """Window rows with days_ago, goals and lumped team labels, of all cutoffs or the ``wanted`` ones."""
+    return M.lump_labels(_window_with_teams(spark, tables_dir, days, wanted), carry=("days_ago", "home_goals", "away_goals"))
 
 
 def pair_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -582,7 +591,8 @@ def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def walk_forward_backtest(spark: SparkSession, tables_dir: str, start: str = BACKTEST_START,
-                          refresh: bool = False, also_stored: DataFrame | None = None) -> DataFrame:
+                          refresh: bool = False, also_stored: DataFrame | None = None,
+                          models: Sequence[str] | None = None, leagues: Sequence[int] | None = None) -> DataFrame:
     """New fit documents for every (league, model, matchday) from ``start`` not yet stored.
 
     One job covers every league, model and matchday: the grid is anti-joined
@@ -591,10 +601,17 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, start: str = BAC
     blend member parameters, and each key's forecasts for that day's matches
     are serialised into one document. With ``refresh`` stored keys are redone.
     ``also_stored`` (league_id, model, fit_date) names further keys already
-    written elsewhere, which are skipped as well.
+    written elsewhere, which are skipped as well. ``models`` and ``leagues``
+    choose what to run; left out, all are.
     """
-    grid = model_grid(spark, tables_dir, start)
-    todo = grid
+    unknown = set(models or ()) - {m["model"] for m in M.registry()}
+    if unknown:
+        raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
+    todo = model_grid(spark, tables_dir, start)
+    if models is not None:
+        todo = todo.where(F.col("model").isin(*models))
+    if leagues is not None:
+        todo = todo.where(F.col("league_id").isin(*leagues))
     if not refresh:
         todo = todo.join(_stored_keys(spark, tables_dir), ["league_id", "model", "matchday"], "left_anti")
         if also_stored is not None:
@@ -612,7 +629,7 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, start: str = BAC
     fitted = todo.where(F.col("kind").isin("goals", "xg", "xg_totals")).select("league_id", "fit_date", "model")
     fit_keys = fitted.unionByName(members).distinct().withColumnRenamed("fit_date", "cutoff")
 
-    labelled = labelled_window(spark, tables_dir)
+    labelled = labelled_window(spark, tables_dir, wanted=fit_keys)
     goals = M.pair_statistics(M.with_goal_sums(labelled.where(F.col("home_goals").isNotNull()
                                                              & F.col("away_goals").isNotNull())), None)
     xg = M.pair_statistics(labelled, _resimulated_sums(spark, tables_dir))
@@ -656,8 +673,10 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, start: str = BAC
     return docs.select("league_id", "model", "fit_date", F.lit(DOCUMENT_VERSION).alias("version"), "doc")
 
 
-def run_walk_forward_backtest(spark: SparkSession, tables_dir: str, archive_path: str, refresh: bool = False) -> None:
-    """Appends new fit documents to the archive at ``archive_path``, partitioned by league and model.
+def run_walk_forward_backtest(spark: SparkSession, tables_dir: str, archive_path: str, refresh: bool = False,
+                              start: str = BACKTEST_START, models: Sequence[str] | None = None,
+                              leagues: Sequence[int] | None = None) -> None:
+    """Appends new fit documents to the archive at ``archive_path``, or replaces refreshed ones.
 
     Documents are written before anything marks their keys as done (the
     documents are the completion record), so a retry after a failure only
@@ -666,11 +685,13 @@ def run_walk_forward_backtest(spark: SparkSession, tables_dir: str, archive_path
     from touchline.sources import landing
 
     existing = landing.read_or_none(spark, archive_path)
-    docs = walk_forward_backtest(spark, tables_dir, refresh=refresh, also_stored=existing)
-    if refresh and existing is not None:
-        landing.replace_keys(spark, archive_path, docs, ["league_id", "model", "fit_date"])
+    docs = walk_forward_backtest(spark, tables_dir, start, refresh, existing, models, leagues)
+    keys = ["league_id", "model", "fit_date"]
+    if refresh:
+        landing.replace_keys(spark, archive_path, docs, keys)
     else:
-        docs.write.mode("append").partitionBy("league_id", "model").parquet(archive_path)
+        docs.withColumn(landing.BUCKET, landing.bucket_of(keys)).write.mode("append").partitionBy(
+            landing.BUCKET).parquet(archive_path)
 
 
 # ----------------------------------------------------------------- diagnostics

@@ -111,18 +111,18 @@ def incremental_scorelines(target: DataFrame | None, fit_archive: DataFrame, ref
     """
     from touchline.operators import models
 
-    source = models.flatten_scorelines(models.latest_documents(fit_archive))
-    return landing.incremental_append(target, source, SCORELINE_KEYS, refresh)
+    documents = models.latest_documents(fit_archive)
+    return landing.incremental_append(target, models.flatten_scorelines(documents), SCORELINE_KEYS, refresh, documents)
 
 
 def run_incremental_scorelines(spark: SparkSession, tables_dir: str, warehouse_dir: str, refresh: bool = False) -> None:
     """Writes the backtest scoreline table incrementally, then its completion keys."""
     from touchline.operators import models
 
-    source = models.flatten_scorelines(models.latest_documents(read_table(spark, tables_dir, "fit_archive")))
+    documents = models.latest_documents(read_table(spark, tables_dir, "fit_archive"))
     base = warehouse_dir.rstrip("/")
-    landing.write_incremental(spark, f"{base}/backtest_scoreline", f"{base}/backtest_scoreline_keys", source,
-                              SCORELINE_KEYS, refresh)
+    landing.write_incremental(spark, f"{base}/backtest_scoreline", f"{base}/backtest_scoreline_keys",
+                              models.flatten_scorelines(documents), SCORELINE_KEYS, refresh, documents)
 
 
 def run_backtest_rollup(spark: SparkSession, tables_dir: str, warehouse_dir: str, refresh: bool = False) -> dict[str, str]:
@@ -138,9 +138,10 @@ def run_backtest_rollup(spark: SparkSession, tables_dir: str, warehouse_dir: str
 
     base = warehouse_dir.rstrip("/")
     out = {name: f"{base}/{name}" for name in ("backtest_scoreline", "backtest_scoreline_keys", "backtest_outcome")}
-    source = models.flatten_scorelines(models.latest_documents(read_table(spark, tables_dir, "fit_archive")))
+    documents = models.latest_documents(read_table(spark, tables_dir, "fit_archive"))
+    source = models.flatten_scorelines(documents)
     done = landing.read_or_none(spark, out["backtest_scoreline_keys"])
-    todo_keys = source.select(*SCORELINE_KEYS).distinct()
+    todo_keys = documents.select(*SCORELINE_KEYS).distinct()
     if done is not None and not refresh:
         todo_keys = todo_keys.join(done, list(SCORELINE_KEYS), "left_anti")
     # The pending keys are fixed once, before any table they depend on changes.
@@ -148,12 +149,13 @@ def run_backtest_rollup(spark: SparkSession, tables_dir: str, warehouse_dir: str
     todo_keys.write.parquet(pending)
     todo_keys = spark.read.parquet(pending)
     rows = source.join(todo_keys, list(SCORELINE_KEYS), "left_semi")
-    landing.replace_keys(spark, out["backtest_scoreline"], rows, list(SCORELINE_KEYS))
+    landing.replace_keys(spark, out["backtest_scoreline"], rows, list(SCORELINE_KEYS), todo_keys)
     stored = spark.read.parquet(out["backtest_scoreline"]).drop(landing.BUCKET)
     written = stored.join(todo_keys, list(SCORELINE_KEYS), "left_semi")
     outcomes = dist.outcome_probabilities(written, ["league_id", "model", "fit_date", "match_id"])
-    landing.replace_keys(spark, out["backtest_outcome"], outcomes, list(SCORELINE_KEYS))
-    todo_keys.write.mode("append").parquet(out["backtest_scoreline_keys"])
+    landing.replace_keys(spark, out["backtest_outcome"], outcomes, list(SCORELINE_KEYS), todo_keys)
+    # A document without forecasts leaves its key open for a later one.
+    written.select(*SCORELINE_KEYS).distinct().write.mode("append").parquet(out["backtest_scoreline_keys"])
     landing.remove_own_folder(spark, pending)
     return out
 

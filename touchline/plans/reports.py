@@ -104,7 +104,8 @@ def expected_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected points per team and season from resimulated outcomes, beside actual points.
 
     Outcome probabilities come straight from the side pmfs as columns (no grid,
-    no regrouping), and are joined back to each side of the match.
+    no regrouping), and are joined back to each side of the match. Matches with
+    unreadable xG count in ``points`` only.
     """
     from touchline.plans.resimulation import resimulation_pmfs
 
@@ -114,7 +115,7 @@ def expected_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     p_win = F.when(F.col("is_home"), F.col("p_home")).otherwise(F.col("p_away"))
     xp = 3 * p_win + F.col("p_draw")
     return joined.groupBy("league_id", "season_id", "team_id").agg(
-        F.count(F.lit(1)).alias("matches"),
+        F.count("p_home").alias("matches"),
         F.sum(points("gf", "ga")).cast("long").alias("points"),
         F.coalesce(F.sum(xp), F.lit(0.0)).alias("xpts"),
     )

@@ -48,30 +48,51 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str],
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+                 recomputed: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
     """Writes ``rows`` into the table at ``path``, replacing every row of their keys.
 
-    Rows of other keys in touched buckets are kept; untouched buckets are not
-    rewritten. Replaying the same rows gives the same table.
+    ``recomputed`` names further keys to replace: those without new rows lose
+    their stored ones. Rows of other keys in touched buckets are kept;
+    untouched buckets are not rewritten. Replaying the same rows gives the
+    same table. Both inputs are evaluated once, before the table changes, and
+    may therefore depend on it.
     """
     keys = list(keys)
     new = rows.withColumn(BUCKET, bucket_of(keys, buckets))
     existing = read_or_none(spark, path)
-    staging = None
-    if existing is not None:
-        touched = new.select(BUCKET).distinct()
-        incoming = new.select(*keys).distinct()
-        kept = existing.join(touched, BUCKET, "left_semi").join(incoming, keys, "left_anti")
-        staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-        new.unionByName(kept.select(*new.columns)).write.mode("overwrite").parquet(staging)
-        new = spark.read.parquet(staging)
+    if existing is None:
+        _write_buckets(new, path)
+        return
+    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    new = _staged(new, f"{staging}/rows")
+    replaced = new.select(BUCKET, *keys)
+    if recomputed is not None:
+        more = recomputed.select(*keys).withColumn(BUCKET, bucket_of(keys, buckets))
+        replaced = replaced.unionByName(_staged(more, f"{staging}/keys"))
+    replaced = replaced.distinct()
+    touched = existing.join(replaced.select(BUCKET).distinct(), BUCKET, "left_semi")
+    kept = touched.join(replaced.drop(BUCKET), keys, "left_anti")
+    contents = _staged(new.unionByName(kept.select(*new.columns)), f"{staging}/buckets")
+    emptied = touched.select(BUCKET).distinct().join(contents.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
+    _write_buckets(contents, path)
+    # A dynamic overwrite leaves buckets alone that have no rows any more; there is at most one per bucket number.
+    for row in emptied:
+        contents.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BUCKET}={row[BUCKET]}")
+    remove_own_folder(spark, staging)
+
+
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    """Replaces the buckets that ``rows`` have; a large bucket is written by several tasks."""
     (
-        new.repartition(BUCKET).write.mode("overwrite")
+        rows.hint("rebalance", BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(path)
     )
-    if staging is not None:
-        remove_own_folder(spark, staging)
 
 
 # ----------------------------------------------------------------- dimensions
@@ -147,36 +168,35 @@ def land_payloads(existing: DataFrame | None, incoming: DataFrame, keys: Sequenc
 
 
 def incremental_append(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
-                       refresh: bool = False) -> DataFrame:
-    """Rows of ``source`` for keys the target lacks, appended; with refresh every source key is rebuilt."""
+                       refresh: bool = False, rebuilt: DataFrame | None = None) -> DataFrame:
+    """Rows of ``source`` for keys the target lacks, appended; with refresh every source key is rebuilt.
+
+    ``rebuilt`` names the refreshed keys where some of them have no rows in ``source``.
+    """
     keys = list(keys)
     if target is None:
         return source
     target = target.select(*source.columns)
     if refresh:
-        return source.unionByName(target.join(source.select(*keys).distinct(), keys, "left_anti"))
+        gone = (source if rebuilt is None else rebuilt).select(*keys).distinct()
+        return source.unionByName(target.join(gone, keys, "left_anti"))
     return target.unionByName(source.join(target.select(*keys).distinct(), keys, "left_anti"))
 
 
 def write_incremental(spark: SparkSession, table_path: str, keys_path: str, source: DataFrame,
-                      keys: Sequence[str], refresh: bool = False) -> None:
+                      keys: Sequence[str], refresh: bool = False, rebuilt: DataFrame | None = None) -> None:
     """Appends rows for absent keys (or rewrites refreshed keys), then records completed keys.
 
+    ``rebuilt`` names the refreshed keys where some of them have no rows in ``source``.
+
     Completion keys are written after the rows, so a key is only ever marked
     done once all its rows are stored; a retry after a failure rewrites it.
     """
     keys = list(keys)
     done = read_or_none(spark, keys_path)
     todo = source if (done is None or refresh) else source.join(done, keys, "left_anti")
-    if refresh and done is not None:
-        replace_keys(spark, table_path, todo, keys)
-    else:
-        existing = read_or_none(spark, table_path)
-        if existing is not None:
-            # Rows of keys that started but never completed are replaced.
-            replace_keys(spark, table_path, todo, keys)
-        else:
-            todo.withColumn(BUCKET, bucket_of(keys)).write.mode("append").partitionBy(BUCKET).parquet(table_path)
+    # Rows of keys that started but never completed are replaced.
+    replace_keys(spark, table_path, todo, keys, rebuilt if refresh else None)
     todo.select(*keys).distinct().write.mode("append").parquet(keys_path)
 
 

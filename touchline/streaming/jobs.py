@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from touchline.operators import staging
 from touchline.plans.ingest import staged_matches
 from touchline.session import new_work_dir
-from touchline.sources import landing
 from touchline.streaming import shots
 
 
@@ -42,17 +41,13 @@ def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str, work_dir: s
 
 
 def stream_resimulation(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Scoreline distributions of played matches kept current as shot payloads stream in."""
+    """Scoreline distributions of played matches kept current as shot payloads stream in.
+
+    Which matches are played is read at the end of each run, so one that ends
+    after its shots arrived appears in the next run.
+    """
     work = work_dir or new_work_dir(spark, "resimulation")
     played = staging.played(staged_matches(spark, tables_dir)).select(F.col("id").alias("match_id"))
-    played = landing_cached(spark, played, f"{work}/played")
     stream = shots.shot_feed_stream(spark, tables_dir)
-    _await([shots.start_resimulation(stream, played, f"{work}/resimulation", f"{work}/checkpoints")])
+    _await([shots.start_resimulation(stream, f"{work}/resimulation", f"{work}/checkpoints")])
     return shots.current_resimulation(spark, f"{work}/resimulation", played)
-
-
-def landing_cached(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Writes a static side table once so every micro-batch joins the stored copy."""
-    if landing.read_or_none(spark, path) is None:
-        df.write.parquet(path)
-    return spark.read.parquet(path)

@@ -128,20 +128,18 @@ def latest_side_xgs(stream: DataFrame) -> DataFrame:
     return best.select("match_id", "v.home_xgs", "v.away_xgs", "v.bad_xg")
 
 
-def start_resimulation(stream: DataFrame, played_matches: DataFrame, target_path: str, checkpoint_dir: str,
+def start_resimulation(stream: DataFrame, target_path: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Recomputes a match's scoreline distribution whenever its latest valid payload changes.
 
-    ``played_matches`` (match_id) is a static table. Each micro-batch carries
-    only the matches whose latest payload was updated; their rows replace the
-    stored ones. A match whose latest payload has bad xG is stored as one
+    Each micro-batch carries only the matches whose latest payload was updated,
+    played or not; their rows replace the stored ones. A match whose latest payload has bad xG is stored as one
     quarantine marker row and shows no scorelines.
     """
     spark = stream.sparkSession
 
     def recompute(batch: DataFrame, _epoch: int) -> None:
-        touched = played_matches.join(batch.select("match_id"), "match_id", "left_semi")
-        pmfs = dist.resimulation_pmfs(touched, batch)
+        pmfs = dist.resimulation_pmfs(batch.select("match_id"), batch)
         rows = dist.scoreline_grid(pmfs.where(~F.col("bad_xg"))).withColumn("quarantined", F.lit(False))
         marks = pmfs.where("bad_xg").select(
             "match_id",
@@ -162,11 +160,12 @@ def start_resimulation(stream: DataFrame, played_matches: DataFrame, target_path
 
 
 def current_resimulation(spark: SparkSession, target_path: str, played_matches: DataFrame) -> DataFrame:
-    """Stored scorelines plus the no-shot distribution of played matches with no payload yet."""
+    """Stored scorelines of played matches, plus the no-shot distribution of those with no payload yet."""
     stored = landing.read_or_none(spark, target_path)
     cols = ["match_id", "home_goals", "away_goals", "probability"]
     if stored is None:
         return dist.scoreline_grid(dist.no_shot_pmfs(played_matches)).select(*cols)
     missing = played_matches.join(stored.select("match_id"), "match_id", "left_anti")
     no_shots = dist.scoreline_grid(dist.no_shot_pmfs(missing)).select(*cols)
-    return stored.where(~F.col("quarantined")).select(*cols).unionByName(no_shots)
+    shown = stored.where(~F.col("quarantined")).join(played_matches, "match_id", "left_semi")
+    return shown.select(*cols).unionByName(no_shots)

@@ -75,3 +75,19 @@ def test_junk_goes_and_clean_documents_stay(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(clean + odd, key=repr)
     assert drop_low_quality(docs.limit(0), labels).count() == 0
     assert drop_low_quality(docs, labels.limit(0)).count() == docs.count()
+
+
+@pytest.mark.parametrize("size", [100, 1000])
+def test_repeated_words_go_and_unseen_good_texts_stay(spark, size):
+    # Sentences and junk made up for the test.
+    rng = np.random.default_rng(1)
+    parts = ["lo", "rum", "pe", "ta", "mi", "kon", "tel", "vo", "na", "ra", "dul", "es", "ti", "gor", "une"]
+    chances = np.arange(len(parts), 0, -1.0) ** 2 / sum(np.arange(len(parts), 0, -1.0) ** 2)
+    word = lambda p=None: "".join(rng.choice(parts, rng.integers(1, 4), p=p))
+    good = [(i, " ".join(word(chances) for _ in range(80)), ["xx", "yy"][i % 10 == 0]) for i in range(size)]
+    junk = [(size + i, " ".join([word() + word()] * 60), ["xx", "yy"][i % 10 == 0]) for i in range(size // 2)]
+    docs = spark.createDataFrame(good + junk, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < size)) for i in range(0, size + size // 2) if i % 4], "doc_id long, quality int")
+    kept = {r.doc_id for r in drop_low_quality(docs, labels).select("doc_id").collect()}
+    assert sum(i in kept for i, *_ in good) >= 0.95 * len(good)
+    assert sum(i in kept for i, *_ in junk) <= 0.2 * len(junk)

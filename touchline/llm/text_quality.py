@@ -8,13 +8,14 @@ Scoring joins those tables with the n-grams of the corpus. Documents are first
 gathered into blocks of some megabytes; a block asks once for each distinct
 n-gram in it, and the answers come back as one row for it. Per-document
 perplexities follow from there. Languages differ in how predictable they are,
-so the perplexity that rejects a document is taken from quantiles of the
-trusted texts of its own language.
+so the perplexity that rejects a document is chosen for its own language: where
+it parts labelled junk from good texts that the model was not trained on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from touchline.llm.storage import stored, stored_by
 
@@ -31,9 +33,18 @@ BLOCK_BYTES = 32 << 20
 SORT_BYTES = 1 << 20
 #: Labelled ids that may be broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-#: Share of a language's trusted texts that its threshold lies above, and how far above.
-QUANTILE = 0.99
+#: One in so many good texts is held out of the training, to show what unseen good texts score.
+HELD_OUT = 5
+#: What losing a share of the good texts costs, against keeping the same share of the junk.
+LOSS_COST = 2
+#: Held-out texts, and junk, that a language needs for a threshold from its own labels alone.
+ENOUGH = 50
+#: Steps of log-perplexity that thresholds are chosen from, per unit.
+STEPS = 200
+#: How far above the texts it keeps a threshold lies at most.
 MARGIN = 1.5
+#: Without labelled junk, the share of a language's good texts that its threshold lies ``MARGIN`` above.
+QUANTILE = 0.99
 
 
 def ngrams(text: str, order: int = ORDER) -> np.ndarray:
@@ -156,7 +167,7 @@ def _probabilities(tables: list[DataFrame], wanted: DataFrame) -> DataFrame:
 
 
 def _scored(order: int, columns: list[str]):
-    """Blocks with the log-probabilities of their n-grams, back to rows (doc, trusted, perplexity)."""
+    """Blocks with the log-probabilities of their n-grams, back to their rows with a perplexity."""
 
     def carried(docs: pa.StructArray) -> pa.StructArray:
         return pa.StructArray.from_arrays([pc.struct_field(docs, c) for c in columns], columns)
@@ -173,14 +184,14 @@ def _scored(order: int, columns: list[str]):
                     for text in texts_of(part):
                         own = ngrams(text.as_py() or "", order)
                         values.append(float(np.exp(-logs[np.searchsorted(grams, own)].mean(dtype=np.float64))) if len(own) else None)
-                    yield pa.RecordBatch.from_arrays([carried(part.column("doc")), part.column("trusted"), pa.array(values, pa.float64())], ["doc", "trusted", "perplexity"])
+                    yield pa.RecordBatch.from_arrays([carried(part.column("doc")), *part.columns[1:], pa.array(values, pa.float64())], [*part.schema.names, "perplexity"])
 
     return run
 
 
 def perplexities(docs: DataFrame, columns: list[str] | None = None, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc, trusted, perplexity) for rows (doc, trusted), where ``doc`` has a ``text`` and whatever else a document has.
-    The result's ``doc`` has the chosen columns, or all.
+    The result's ``doc`` has the chosen columns, or all; columns beside it are kept.
 
     Texts marked as trusted train the model. The perplexity is per byte, and
     null for null and empty texts. Without any trusted text all bytes are
@@ -188,34 +199,70 @@ def perplexities(docs: DataFrame, columns: list[str] | None = None, order: int =
     """
     columns = columns or docs.select("doc.*").columns
     kind = docs.select(F.struct(*[F.col("doc")[c].alias(c) for c in columns])).schema[0].dataType.simpleString()
-    blocks = stored_by(docs.select("doc", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
+    rows = docs.select("doc", F.coalesce("trusted", F.lit(False)).alias("trusted"), *[c for c in docs.columns if c not in ("doc", "trusted")])
+    beside = ", ".join(f"{c} {t}" for c, t in rows.dtypes[1:])
+    blocks = stored_by(rows.mapInArrow(
         _blocks(order, block_bytes), "block long, rows binary, grams array<long>, counts array<long>"), "text-blocks", "block")
     asked = blocks.select("block", F.explode("grams").alias("gram"))
     known = _probabilities(_count_tables(blocks, order), asked.select("gram").distinct())
     answers = asked.join(known, "gram").groupBy("block").agg(F.collect_list(F.struct("gram", F.log("p").cast("float").alias("log"))).alias("answers"))
     return blocks.select("block", "rows").join(answers, "block", "left").select("rows", "answers").mapInArrow(
-        _scored(order, columns), f"doc {kind}, trusted boolean, perplexity double")
+        _scored(order, columns), f"doc {kind}, {beside}, perplexity double")
 
 
-def judged(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None, quantile: float = QUANTILE,
-           margin: float = MARGIN) -> DataFrame:
+def thresholds(scored: DataFrame) -> DataFrame:
+    """(of_lang, threshold) from scored rows (doc, trusted, quality, perplexity), for languages with good texts.
+
+    Each step of perplexity is weighed by the labelled junk above it and the
+    held-out good texts it would lose. The best step of a language's own labels
+    counts if there are enough of them, otherwise that of all languages
+    together, relative to what is usual in each.
+    """
+    known = scored.where("quality is not null and perplexity is not null").select(
+        F.col("doc.lang").alias("of_lang"), F.log("perplexity").alias("log"), (F.col("quality") == 1).alias("good"), "trusted")
+    usual = known.where("good").groupBy("of_lang").agg(
+        F.coalesce(F.percentile_approx(F.when(~F.col("trusted"), F.col("log")), 0.5), F.percentile_approx("log", 0.5)).alias("usual"),
+        (F.percentile_approx("log", QUANTILE) + log(MARGIN)).alias("limit"))
+    usual = stored(usual, "usual-perplexities")
+    unseen = known.where("not trusted").join(F.broadcast(usual.withColumnRenamed("of_lang", "lang")), F.col("of_lang").eqNullSafe(F.col("lang")))
+    counts = unseen.groupBy("of_lang", F.floor((F.col("log") - F.col("usual")) * STEPS).alias("step")).agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("junk"))
+    together = counts.groupBy("step").agg(F.sum("good").alias("good"), F.sum("junk").alias("junk"))
+    counts = counts.withColumn("own", F.lit(True)).unionByName(together.withColumn("own", F.lit(False)), allowMissingColumns=True)
+
+    group = Window.partitionBy("own", "of_lang")
+    above = group.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    weighed = counts.select(
+        "own", "of_lang", "step", F.lag("step").over(group.orderBy(F.desc("step"))).alias("next"),
+        *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in ("good", "junk")],
+        *[F.sum(c).over(group).alias(f"{c}_all") for c in ("good", "junk")])
+    weighed = weighed.where(F.least("good_all", "junk_all") >= F.when(F.col("own"), ENOUGH).otherwise(1))
+    gain = F.try_divide("junk_above", "junk_all") - LOSS_COST * F.try_divide("good_above", "good_all")
+    best = weighed.groupBy("own", "of_lang").agg(F.max(F.struct(gain.alias("gain"), "step", "next")).alias("best"))
+    room = F.least(F.lit(log(MARGIN)), (F.col("best.next") - F.col("best.step") - 1) / (2 * STEPS))
+    best = best.select("own", F.col("of_lang").alias("lang"), ((F.col("best.step") + 1) / STEPS + room).alias("over"))
+    own, shared = best.where("own").select("lang", F.col("over").alias("own_over")), best.where("not own").select(F.col("over").alias("shared_over"))
+    found = usual.join(F.broadcast(own), F.col("of_lang").eqNullSafe(F.col("lang")), "left").join(F.broadcast(shared), F.lit(True), "left")
+    return found.select("of_lang", F.exp(F.coalesce(F.col("usual") + F.coalesce("own_over", "shared_over"), "limit")).alias("threshold"))
+
+
+def judged(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(doc, perplexity, threshold, kept): every document with its language's threshold.
 
     ``doc`` has the chosen columns, ``lang`` among them, or all.
 
-    Trusted are documents labelled with quality 1. The threshold is ``margin``
-    times the ``quantile`` of a language's trusted perplexities; documents of
-    languages without trusted texts, and texts without a perplexity, are kept.
+    Good texts are documents labelled with quality 1, junk those with only 0.
+    The model is trained on good texts but for a held-out share; equal texts
+    are held out together. Documents of languages without good texts, and
+    texts without a perplexity, are kept.
     """
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    good = good.withColumnRenamed("doc_id", "trusted_id")
-    if good.count() <= BROADCAST_IDS:
-        good = F.broadcast(good)
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id").join(good, F.col("doc_id") == F.col("trusted_id"), "left")
-    scored = stored(perplexities(rows.select("doc", "trusted"), columns), "perplexities")
-    limits = scored.where("trusted and perplexity is not null").groupBy(F.col("doc.lang").alias("of_lang")).agg(
-        (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"))
-    both = scored.join(limits, F.col("doc.lang").eqNullSafe(F.col("of_lang")), "left")
+    marks = labels.where("quality in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max("quality").alias("quality"))
+    if marks.count() <= BROADCAST_IDS:
+        marks = F.broadcast(marks)
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id").join(marks, F.col("doc_id") == F.col("labelled_id"), "left")
+    trained = (F.col("quality") == 1) & (F.pmod(F.xxhash64("doc.text"), F.lit(HELD_OUT)) != 0)
+    scored = stored(perplexities(rows.select("doc", trained.alias("trusted"), "quality"), columns), "perplexities")
+    both = scored.join(F.broadcast(thresholds(scored)), F.col("doc.lang").eqNullSafe(F.col("of_lang")), "left")
     return both.select("doc", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))
 
 

@@ -14,18 +14,18 @@ from touchline.llm.packing import pack_documents, plan_packing
 # Texts made up for the test.
 TEXTS = ["", None, " ", "plain words, and more", "tabs\t\tand \n\n lines  ", "é☃漢字 it's <|endoftext|> 12345", "z" * 5000,
          "many words here " * 3000, "a b c " * 400, "\x1c\x85\xa0  x", "x" * 341, "same", "same"]
+QUOTING = ["<|endoftext|>", "a  <|endoftext|>  b", "<|endoftext|><|endoftext|>\n\n", "x <|endoftext|> y", "<|endoftext| >"]
 
 
 def library_ids(texts):
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_ids_are_the_library_s():
     rng = np.random.default_rng(0)
     letters = list("ab  \n\t'sdrevlmt12é☃漢!?,. \x85")
-    texts = TEXTS + ["".join(rng.choice(letters, 60)) for _ in range(500)]
+    texts = TEXTS + QUOTING + ["".join(rng.choice(letters, 60)) for _ in range(500)]
     bpe = ByteBpe(default_tokenizer_file())
     assert [bpe.encode(t).tolist() for t in texts] == library_ids(texts)
 

@@ -34,14 +34,14 @@ def _byte_of_letter() -> dict[str, int]:
 def _encodings(vocabulary: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     """For any text, and for one without runs of white space."""
     data, letters = json.loads(vocabulary), _byte_of_letter()
-    special = {t["content"] for t in data["added_tokens"]}
+    special = {t["content"]: t["id"] for t in data["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in data["model"]["vocab"].items() if token not in special}
-    return tuple(tiktoken.Encoding("byte-bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+    return tuple(tiktoken.Encoding("byte-bpe", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
                  for split in (SPLIT, SPLIT_SINGLE_SPACED))
 
 
 class ByteBpe:
-    """Encodes texts; special tokens' strings inside a text are ordinary text.
+    """Encodes texts; where a text holds the string of an added token, that token's id stands.
 
     The vocabulary is read once where the object is made and travels with the
     tasks, so executors need no copy of the file.
@@ -53,5 +53,5 @@ class ByteBpe:
 
     def encode(self, text: str | None) -> np.ndarray:
         text = text or ""
-        ids = _encodings(self.vocabulary)[not SPACE_RUN.search(text)].encode_ordinary(text)
+        ids = _encodings(self.vocabulary)[not SPACE_RUN.search(text)].encode(text, allowed_special="all")
         return np.frombuffer(array("I", ids), np.uint32)

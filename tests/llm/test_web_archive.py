@@ -43,3 +43,9 @@ def test_records_refer_to_their_response(spark):
 
 def test_unclosed_elements_end_with_the_page():
     assert plain_text("a <script>b") == "a" and plain_text("a <!-- b") == "a" and plain_text("1 < 2 > 0") == "1 < 2 > 0"
+
+
+def test_a_head_may_be_left_open():
+    assert plain_text("<html><head><meta charset=utf-8><title>T</title><style>p{}</style><body><p>One</p>two") == "One\ntwo"
+    assert plain_text("<head><title>T</title><p>One") == "One"
+    assert plain_text("<title-card>One</title-card> two") == "One two"

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements whose content is not text of the page, and comments.
-UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|title)(?=[\s/>]).*?(?:</\1\s*>|$)", re.S | re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|footer|header|blockquote|pre|title)\b[^>]*>", re.I)
+BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|footer|header|blockquote|pre)\b[^>]*>", re.I)
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 SPACES = re.compile(r"[ \t\r\f\v\xa0]+")
 LINES = re.compile(r" ?\n[ \n]*")

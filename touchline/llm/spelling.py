@@ -50,7 +50,7 @@ def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
         counts, held = Counter(), 0
         for batch in batches:
             for text in batch.column("text"):
-                data = text.as_py().encode().lower()  # of bytes, only A to Z change
+                data = (text.as_py() or "").encode().lower()  # of bytes, only A to Z change
                 counts.update(WORD.findall(data.decode()))
                 held += len(data)
                 if held > COMBINE_BYTES:
@@ -58,7 +58,7 @@ def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
                     counts, held = Counter(), 0
         yield table(counts)
 
-    words = docs.select("text").where("text is not null").mapInArrow(run, "word string, n long")
+    words = docs.select("text").mapInArrow(run, "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 

@@ -222,7 +222,7 @@ FIT_SCHEMA = (
 )
 
 
-def _fit_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+def fit_batch(pdf: pd.DataFrame) -> pd.DataFrame:
     """Fits every cutoff of one (league, model, year) batch, in date order.
 
     Each fit starts from the previous cutoff's solution, whose window differs
@@ -271,7 +271,7 @@ def fit_dixon_coles(pair_stats: DataFrame) -> DataFrame:
     batched = pair_stats.select(*cols).withColumns({"_year": F.year("cutoff"), "_quarter": F.quarter("cutoff")})
     parts = max(8, 4 * spark.sparkContext.defaultParallelism)
     batched = batched.repartition(parts, *batch_keys)
-    return batched.groupBy(*batch_keys).applyInPandas(_fit_batch, FIT_SCHEMA)
+    return batched.groupBy(*batch_keys).applyInPandas(fit_batch, FIT_SCHEMA)
 
 
 # ----------------------------------------------------------------- stored fits

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import log_loss, scoreline_to_outcome
 from touchline.operators import distributions as dist
 from touchline.operators import models as M
-from touchline.operators import staging, windows
+from touchline.operators import sliding, staging, windows
 from touchline.plans.ingest import (
     STAGED_MATCH_CTE, TEAM_FROM_ELEMENTS_CTE, stage_teams, staged_matches, with_staging,
 )
@@ -161,29 +161,61 @@ def _totals_sums(spark: SparkSession, tables_dir: str, min_probability: float =
     return M.scoreline_sums(grid)
 
 
-def _named(stats: DataFrame, prefix: str, epsilons=M.EPSILONS) -> DataFrame:
-    """Adds the registry model name of each row's rate."""
-    names = F.create_map(*[x for e in epsilons for x in (F.lit(float(e)), F.lit(M.model_name(prefix, e)))])
-    return stats.withColumn("model", F.try_element_at(names, F.col("epsilon")))
+FITS = {"fit_dc_goals": "goals", "fit_dc_xg": "xg", "fit_dc_xg_totals": "xg_totals"}
+
+
+def match_training(spark: SparkSession, tables_dir: str, fits: Sequence[str] = tuple(FITS)) -> DataFrame:
+    """Every played match once for each kind of fit, with the seven sums that the fit learns from it.
+
+    Actual goals count as one scoreline; the xG fits learn from every scoreline
+    of at least 0.01, weighted by its probability. A match without any has null
+    sums.
+    """
+    played = windows.played_days(staged_matches(spark, tables_dir), "home_team_id", "away_team_id", "home_goals", "away_goals")
+    has_score = F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+    sums = {"fit_dc_xg": _resimulated_sums, "fit_dc_xg_totals": _totals_sums}
+    parts = []
+    for fit in fits:
+        if fit in sums:
+            rows = played.join(sums[fit](spark, tables_dir), "match_id", "left")
+        else:
+            rows = M.with_goal_sums(played).withColumns({c: F.when(has_score, F.col(c)) for c in M.SUMS})
+        parts.append(rows.select("league_id", F.lit(fit).alias("fit"), "day", "home_team_id", "away_team_id", *M.SUMS))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _registry_fits(cutoffs: DataFrame, fits: Sequence[str] = tuple(FITS)) -> DataFrame:
+    """The registry's models of these kinds for every (league_id, cutoff)."""
+    kinds = {kind: fit for fit, kind in FITS.items() if fit in fits}
+    models = F.array(*[
+        F.struct(F.lit(kinds[m["kind"]]).alias("fit"), F.lit(m["time_window"]).alias("time_window"), F.lit(m["model"]).alias("model"),
+                 F.lit(float(m["epsilon"])).alias("epsilon"))
+        for m in M.registry() if m["kind"] in kinds
+    ])
+    return cutoffs.select("league_id", "cutoff", F.inline(models))
+
+
+def _all_fits(spark: SparkSession, tables_dir: str, *fits: str) -> DataFrame:
+    cutoffs = all_matchdays(spark, tables_dir).withColumnRenamed("matchday", "cutoff")
+    return sliding.carried_fits(match_training(spark, tables_dir, fits), _registry_fits(cutoffs, fits))
 
 
 def fit_dc_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dixon-Coles fits on actual goals for every league matchday and the 8 rates."""
-    stats = pair_statistics(spark, tables_dir)
-    return M.fit_dixon_coles(_named(stats, M.GOALS_MODEL_PREFIX))
+    return _all_fits(spark, tables_dir, "fit_dc_goals")
 
 
 def fit_dc_xg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dixon-Coles fits on resimulated scorelines (>= 0.01), weighted by probability."""
-    stats = M.pair_statistics(labelled_window(spark, tables_dir), _resimulated_sums(spark, tables_dir))
-    return M.fit_dixon_coles(_named(stats, M.XG_MODEL_PREFIX))
+    return _all_fits(spark, tables_dir, "fit_dc_xg")
 
 
 def fit_dc_xg_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dixon-Coles fits on independent Poisson grids from summed shot xG (> 0.01)."""
-    stats = M.pair_statistics(labelled_window(spark, tables_dir), _totals_sums(spark, tables_dir),
-                              [M.TOTALS_EPSILON])
-    return M.fit_dixon_coles(stats.withColumn("model", F.lit(M.TOTALS_MODEL)))
+    return _all_fits(spark, tables_dir, "fit_dc_xg_totals")
 
 
 # ----------------------------------------------------------------- stored fits
@@ -629,19 +661,10 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, start: str = BAC
     fitted = todo.where(F.col("kind").isin("goals", "xg", "xg_totals")).select("league_id", "fit_date", "model")
     fit_keys = fitted.unionByName(members).distinct().withColumnRenamed("fit_date", "cutoff")
 
-    labelled = labelled_window(spark, tables_dir, wanted=fit_keys)
-    goals = M.pair_statistics(M.with_goal_sums(labelled.where(F.col("home_goals").isNotNull()
-                                                             & F.col("away_goals").isNotNull())), None)
-    xg = M.pair_statistics(labelled, _resimulated_sums(spark, tables_dir))
-    totals = M.pair_statistics(labelled, _totals_sums(spark, tables_dir), [M.TOTALS_EPSILON])
-    stats = (
-        _named(goals, M.GOALS_MODEL_PREFIX)
-        .unionByName(_named(xg, M.XG_MODEL_PREFIX))
-        .unionByName(totals.withColumn("model", F.lit(M.TOTALS_MODEL)))
-    ).join(fit_keys, ["league_id", "cutoff", "model"], "left_semi")
+    wanted = _registry_fits(fit_keys.select("league_id", "cutoff").distinct()).join(fit_keys, ["league_id", "cutoff", "model"], "left_semi")
     # The fits feed parameters, ensembles, transplants and forecasts; a reliable
     # checkpoint computes them once and cuts the lineage behind them.
-    fits = cut_lineage(M.fit_dixon_coles(stats), spark)
+    fits = cut_lineage(sliding.carried_fits(match_training(spark, tables_dir), wanted), spark)
     new_params = fits.select("league_id", "model", "fit_date", "kind", "team", "value")
 
     # Members may already be stored; a fresh fit of the same key wins over the archive.
@@ -699,17 +722,7 @@ def run_walk_forward_backtest(spark: SparkSession, tables_dir: str, archive_path
 
 def all_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every registry Dixon-Coles fit (goals, xG and totals models) of every league matchday."""
-    labelled = labelled_window(spark, tables_dir)
-    goals = M.pair_statistics(M.with_goal_sums(labelled.where(F.col("home_goals").isNotNull()
-                                                             & F.col("away_goals").isNotNull())), None)
-    xg = M.pair_statistics(labelled, _resimulated_sums(spark, tables_dir))
-    totals = M.pair_statistics(labelled, _totals_sums(spark, tables_dir), [M.TOTALS_EPSILON])
-    stats = (
-        _named(goals, M.GOALS_MODEL_PREFIX)
-        .unionByName(_named(xg, M.XG_MODEL_PREFIX))
-        .unionByName(totals.withColumn("model", F.lit(M.TOTALS_MODEL)))
-    )
-    return M.fit_dixon_coles(stats)
+    return _all_fits(spark, tables_dir, *FITS)
 
 
 def fit_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from frames import TABLES
 from touchline.plans import landing as L
 from touchline.sources import landing, pages
 
@@ -267,7 +268,9 @@ def _with_unreadable_match(spark, src, dst):
     from touchline.plans import resimulation
 
     match = resimulation.resimulate_matches(spark, src).agg(F.min("match_id")).first()[0]
-    shutil.copytree(src, dst)
+    os.makedirs(dst)
+    for name in TABLES:
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     feed = pd.read_parquet(os.path.join(src, "shot_feeds.parquet"))
     row = feed[feed.match_id == match].iloc[[0]].assign(
         fetch_id=feed.fetch_id.max() + 1, fetched_at=feed.fetched_at.max() + pd.Timedelta(days=1),

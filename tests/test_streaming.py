@@ -17,7 +17,7 @@ def _copy_tables(src: str, dst: str, parts: int = 3) -> None:
 
     os.makedirs(dst, exist_ok=True)
     for name in ("seasons", "leagues", "match_feeds", "feed_pages", "fit_archive"):
-        shutil.copy(os.path.join(src, f"{name}.parquet"), dst)
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     feed = pd.read_parquet(os.path.join(src, "shot_feeds.parquet")).sample(frac=1.0, random_state=3)
     for i in range(parts):
         feed.iloc[i::parts].to_parquet(os.path.join(dst, f"shot_feeds_{i}.parquet"), index=False)

@@ -92,18 +92,21 @@ def side_goal_tail(pmf: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def side_xg_arrays(parsed_payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per chosen payload: ``home_xg`` and ``away_xg`` arrays of shot xG as doubles.
+    """Per chosen payload: ``home_xgs`` and ``away_xgs``, arrays of shot xG as doubles.
 
-    Adds ``bad_xg``: some shot's xG is null, not a number, or outside [0, 1].
-    Input has the parsed ``p`` struct (``h`` and ``a`` shot lists).
+    A shot's own ``h_a`` decides its side, whichever list it stands in; a shot
+    with neither side counts for none. Adds ``bad_xg``: some shot's xG, of any
+    side, is null, not a number, or outside [0, 1]. Input has the parsed ``p``
+    struct (``h`` and ``a`` shot lists).
     """
-    h = F.transform(F.coalesce(F.col("p.h"), F.array()), lambda s: s["xG"].try_cast("double"))
-    a = F.transform(F.coalesce(F.col("p.a"), F.array()), lambda s: s["xG"].try_cast("double"))
-    return parsed_payloads.select(
-        "match_id", *keep,
-        h.alias("home_xgs"),
-        a.alias("away_xgs"),
-    ).withColumn("bad_xg", bad_probability(F.col("home_xgs")) | bad_probability(F.col("away_xgs")))
+    both = F.concat(*[F.coalesce(F.col(f"p.{side}"), F.array()) for side in "ha"])
+    shots = F.transform(both, lambda s: F.struct(s["h_a"].alias("side"), s["xG"].try_cast("double").alias("xg")))
+
+    def of(side: str) -> Column:
+        return F.transform(F.filter("_shots", lambda s: s["side"] == side), lambda s: s["xg"])
+
+    return parsed_payloads.select("match_id", *keep, shots.alias("_shots")).select(
+        "match_id", *keep, of("h").alias("home_xgs"), of("a").alias("away_xgs"), bad_probability(F.col("_shots.xg")).alias("bad_xg"))
 
 
 def resimulation_pmfs(matches: DataFrame, side_xgs: DataFrame, min_xg: float = MIN_XG,

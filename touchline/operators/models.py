@@ -403,6 +403,35 @@ def _label(team_id: Column) -> Column:
     return F.when(known, t).otherwise(F.lit(OTHER_TEAM))
 
 
+def match_rates(fits: DataFrame, test: DataFrame, keys: Sequence[str] = ("league_id", "model", "fit_date"), carry: Sequence[str] = ()) -> DataFrame:
+    """Both sides' scoring rates and rho for every test match of every fit: keys, match_id, carry, lam, mu, rho."""
+    j = fits.join(test, ["league_id", "fit_date"])
+    hl, al = _label(F.col("home_team_id")), _label(F.col("away_team_id"))
+    offence, defence = (lambda team, name=name: F.try_element_at(F.col(name), team) for name in ("offence", "defence"))
+    lam = F.exp(F.col("base_rate") + F.col("home_advantage") + offence(hl) + defence(al))
+    mu = F.exp(F.col("base_rate") + offence(al) + defence(hl))
+    return j.select(*keys, "match_id", *carry, lam.alias("lam"), mu.alias("mu"), "rho")
+
+
+def low_score_factor(h: Column, a: Column) -> Column:
+    """Tau: how much likelier a low score is than with independent sides. Null without rho."""
+    lam, mu, rho = F.col("lam"), F.col("mu"), F.col("rho")
+    return (
+        F.when((h == 0) & (a == 0), 1 - lam * mu * rho)
+        .when((h == 0) & (a == 1), 1 + lam * rho)
+        .when((h == 1) & (a == 0), 1 + mu * rho)
+        .when((h == 1) & (a == 1), 1 - rho)
+        .otherwise(F.when(rho.isNotNull(), F.lit(1.0)))
+    )
+
+
+def scoreline_probability(h: Column, a: Column) -> Column:
+    """P(h - a) from the columns lam, mu and rho, without the rest of the grid."""
+    log_factorial = lambda k: F.aggregate(F.sequence(F.lit(1), F.greatest(k, F.lit(1))), F.lit(0.0), lambda s, i: s + F.log(i))
+    mass = lambda k, rate: k * F.log(rate) - rate - log_factorial(k)
+    return low_score_factor(h, a) * F.exp(mass(h, F.col("lam")) + mass(a, F.col("mu")))
+
+
 def dixon_coles_grid(fits: DataFrame, test: DataFrame, up_to: int = UP_TO,
                      keys: Sequence[str] = ("league_id", "model", "fit_date")) -> DataFrame:
     """The tau-adjusted Poisson grid for every test match of every fit.
@@ -411,11 +440,7 @@ def dixon_coles_grid(fits: DataFrame, test: DataFrame, up_to: int = UP_TO,
     match_id, home_team_id, away_team_id. Any missing parameter gives null
     probabilities.
     """
-    j = fits.join(test, ["league_id", "fit_date"])
-    hl, al = _label(F.col("home_team_id")), _label(F.col("away_team_id"))
-    lam = F.exp(F.col("base_rate") + F.col("home_advantage") + F.try_element_at(F.col("offence"), hl) + F.try_element_at(F.col("defence"), al))
-    mu = F.exp(F.col("base_rate") + F.try_element_at(F.col("offence"), al) + F.try_element_at(F.col("defence"), hl))
-    rates = j.select(*keys, "match_id", lam.alias("lam"), mu.alias("mu"), "rho")
+    rates = match_rates(fits, test, keys)
     log_fact = F.array(*[F.lit(v) for v in LOG_FACTORIALS[:up_to]])
 
     def pmf(rate: Column) -> Column:
@@ -427,17 +452,10 @@ def dixon_coles_grid(fits: DataFrame, test: DataFrame, up_to: int = UP_TO,
                          F.posexplode_outer("ph").alias("home_goals", "hp")).where(F.col("home_goals").isNotNull())
     cells = home.select(*keys, "match_id", "lam", "mu", "rho", "home_goals", "hp",
                         F.posexplode_outer("pa").alias("away_goals", "ap")).where(F.col("away_goals").isNotNull())
-    h, a, rho, lmb, m = F.col("home_goals"), F.col("away_goals"), F.col("rho"), F.col("lam"), F.col("mu")
-    tau = (
-        F.when((h == 0) & (a == 0), 1 - lmb * m * rho)
-        .when((h == 0) & (a == 1), 1 + lmb * rho)
-        .when((h == 1) & (a == 0), 1 + m * rho)
-        .when((h == 1) & (a == 1), 1 - rho)
-        .otherwise(F.when(rho.isNotNull(), F.lit(1.0)))
-    )
+    h, a = F.col("home_goals"), F.col("away_goals")
     return cells.select(
         *keys, "match_id", h.cast("int").alias("home_goals"), a.cast("int").alias("away_goals"),
-        (tau * F.col("hp") * F.col("ap")).alias("probability"),
+        (low_score_factor(h, a) * F.col("hp") * F.col("ap")).alias("probability"),
     )
 
 

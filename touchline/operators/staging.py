@@ -58,7 +58,7 @@ def match_elements(match_feeds: DataFrame) -> DataFrame:
     ).where(F.col("pos").isNotNull() & F.col("m").isNotNull())
 
 
-def _typed_match(m: str = "m") -> list[Column]:
+def typed_match(m: str = "m") -> list[Column]:
     """Typed columns of a parsed match element, apart from its id."""
     e = F.col(m)
     return [
@@ -92,7 +92,7 @@ def stage_matches(match_feeds: DataFrame) -> DataFrame:
         "id",
         F.col("v.league_id").alias("league_id"),
         F.col("v.season_id").alias("season_id"),
-        *_typed_match("v.m"),
+        *typed_match("v.m"),
     )
     return typed.select(*schemas.STAGED_MATCH_COLUMNS)
 

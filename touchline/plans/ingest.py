@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import staging
+from touchline.operators import history, staging
 from touchline.sources.tables import read_table
 
 
@@ -34,6 +34,11 @@ def ingest_match_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_matches(spark, tables_dir)
 
 
+def match_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of each match over successive fetches, with the time it held."""
+    return history.match_versions(read_table(spark, tables_dir, "match_feeds"))
+
+
 def ingest_shot_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shot payloads flattened into one typed row per shot of each chosen payload."""
     return staged_shots(spark, tables_dir)

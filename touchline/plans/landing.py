@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import staging
-from touchline.sources import landing, pages
+from touchline.session import new_work_dir
+from touchline.sources import landing, pages, versioned
 from touchline.sources.tables import read_table
 
 FEED_ORDER = ("fetched_at", "fetch_id")
@@ -91,6 +92,40 @@ def land_played_match_shots(target: DataFrame | None, batch: DataFrame, matches:
     return upsert_shot_payloads(target, batch.join(played, "match_id", "left_semi"), refresh)
 
 
+def run_land_shots(spark: SparkSession, tables_dir: str, target_path: str, refresh: bool = False) -> None:
+    """Stores one shot payload for each played match in the versioned table at ``target_path``.
+
+    Without refresh a match that has a payload keeps it, and its other fetches
+    are not even read as JSON. With refresh the latest readable fetch replaces
+    an older one. Either way a rerun on the same feeds writes nothing.
+    """
+    matches = staging.stage_matches(read_table(spark, tables_dir, "match_feeds"))
+    played = staging.played(matches).select(F.col("id").alias("match_id"))
+    feed = read_table(spark, tables_dir, "shot_feeds").select("match_id", "fetch_id", "fetched_at", "version", "payload")
+    arrivals = feed.join(played, "match_id", "left_semi")
+    stored = versioned.read_latest(spark, target_path, ["match_id"])
+    if stored is not None and not refresh:
+        arrivals = arrivals.join(stored.select("match_id"), "match_id", "left_anti")
+    valid = staging.mark_valid_payloads(arrivals).where("is_valid").drop("is_valid")
+    chosen = landing.first_or_last(valid, ["match_id"], FEED_ORDER, last=refresh)
+    if stored is not None and refresh:
+        held = stored.select("match_id", F.col("fetched_at").alias("_at"), F.col("fetch_id").alias("_id"))
+        newer = F.col("_at").isNull() | (F.struct("fetched_at", "fetch_id") > F.struct("_at", "_id"))
+        chosen = chosen.join(held, "match_id", "left").where(newer).drop("_at", "_id")
+    if stored is None or not chosen.isEmpty():
+        versioned.append(chosen, target_path, ["match_id"])
+
+
+def land_shots(spark: SparkSession, tables_dir: str, refresh: bool = False, target_path: str | None = None) -> DataFrame:
+    """Every played match with its stored shot payload; the columns are null for matches still to be fetched."""
+    target = target_path or f"{new_work_dir(spark, 'landed-shots')}/shots"
+    run_land_shots(spark, tables_dir, target, refresh)
+    matches = staging.stage_matches(read_table(spark, tables_dir, "match_feeds"))
+    played = staging.played(matches).select(F.col("id").alias("match_id"))
+    landed = versioned.read_latest(spark, target, ["match_id"])
+    return played.join(landed, "match_id", "left").select("match_id", "fetch_id", "fetched_at", "version", "payload")
+
+
 def run_upsert_shot_payloads(spark: SparkSession, target_path: str, batch: DataFrame, refresh: bool = False) -> None:
     """Upserts a batch into the payload table, rewriting only the buckets of touched matches."""
     existing = landing.read_or_none(spark, target_path)

@@ -66,8 +66,8 @@ def total_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_match_rows(matches: DataFrame) -> DataFrame:
-    """Played matches seen from each side: one row per (match, team)."""
-    played = staging.played(matches).where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
+    """Played matches seen from each side: one row per (match, team), with null goals where the feed has none."""
+    played = staging.played(matches)
     sides = F.array(
         F.struct(F.col("home_team_id").alias("team_id"), F.col("home_goals").alias("gf"), F.col("away_goals").alias("ga"),
                  F.lit(True).alias("is_home")),
@@ -90,9 +90,8 @@ def team_season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("gf") > F.col("ga")).alias("won"),
         F.count_if(F.col("gf") == F.col("ga")).alias("drawn"),
         F.count_if(F.col("gf") < F.col("ga")).alias("lost"),
-        F.sum("gf").cast("long").alias("goals_for"),
-        F.sum("ga").cast("long").alias("goals_against"),
-        F.sum(points("gf", "ga")).cast("long").alias("points"),
+        *[F.coalesce(F.sum(total), F.lit(0)).cast("long").alias(name)
+          for total, name in (("gf", "goals_for"), ("ga", "goals_against"), (points("gf", "ga"), "points"))],
     )
     w = Window.partitionBy("league_id", "season_id").orderBy(
         F.col("points").desc(), (F.col("goals_for") - F.col("goals_against")).desc(), F.col("goals_for").desc()
@@ -116,7 +115,7 @@ def expected_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     xp = 3 * p_win + F.col("p_draw")
     return joined.groupBy("league_id", "season_id", "team_id").agg(
         F.count("p_home").alias("matches"),
-        F.sum(points("gf", "ga")).cast("long").alias("points"),
+        F.coalesce(F.sum(points("gf", "ga")), F.lit(0)).cast("long").alias("points"),
         F.coalesce(F.sum(xp), F.lit(0.0)).alias("xpts"),
     )
 
@@ -485,10 +484,10 @@ TOTAL_GOALS_SQL = with_staging(
 
 TEAM_SIDES_CTE = """team_sides as (
   select id as match_id, league_id, season_id, home_team_id as team_id, home_goals as gf, away_goals as ga
-  from staged_match where is_result and home_goals is not null and away_goals is not null
+  from staged_match where is_result
   union all
   select id, league_id, season_id, away_team_id, away_goals, home_goals
-  from staged_match where is_result and home_goals is not null and away_goals is not null
+  from staged_match where is_result
 )"""
 
 TEAM_SEASON_STANDINGS_SQL = with_staging(
@@ -497,7 +496,7 @@ TEAM_SEASON_STANDINGS_SQL = with_staging(
 from (
   select league_id, season_id, team_id, count(*) as played,
          count(*) filter (where gf > ga) as won, count(*) filter (where gf = ga) as drawn,
-         count(*) filter (where gf < ga) as lost, sum(gf) as goals_for, sum(ga) as goals_against,
+         count(*) filter (where gf < ga) as lost, coalesce(sum(gf), 0) as goals_for, coalesce(sum(ga), 0) as goals_against,
          sum(case when gf > ga then 3 when gf = ga then 1 else 0 end) as points
   from team_sides group by league_id, season_id, team_id
 )""",

@@ -30,7 +30,7 @@ def test_latest_payloads_match_batch_choice(spark, sf001, scratch_dir):
     stream = shots.shot_feed_stream(spark, tables, max_files_per_trigger=1)
     for q in shots.start_latest_payloads(stream, f"{work}/latest", f"{work}/quarantine", f"{work}/ck"):
         q.awaitTermination()
-    got = {r.match_id: r.fetch_id for r in spark.read.parquet(f"{work}/latest").collect()}
+    got = {r.match_id: r.fetch_id for r in shots.latest_payloads(spark, f"{work}/latest").collect()}
     from touchline.plans.ingest import chosen_shot_payloads
 
     expected = {r.match_id: r.fetch_id for r in chosen_shot_payloads(spark, sf001).collect()}
@@ -39,7 +39,7 @@ def test_latest_payloads_match_batch_choice(spark, sf001, scratch_dir):
     for q in shots.start_latest_payloads(shots.shot_feed_stream(spark, tables), f"{work}/latest",
                                          f"{work}/quarantine", f"{work}/ck"):
         q.awaitTermination()
-    assert {r.match_id: r.fetch_id for r in spark.read.parquet(f"{work}/latest").collect()} == expected
+    assert {r.match_id: r.fetch_id for r in shots.latest_payloads(spark, f"{work}/latest").collect()} == expected
 
 
 def test_stream_resimulation_equals_batch(spark, sf001, scratch_dir):
@@ -82,3 +82,35 @@ def test_matches_played_after_their_shots_arrived_appear_after_a_restart(spark,
     expected = resimulation.resimulate_matches(spark, sf001).select("match_id", "home_goals", "away_goals")
     assert got.count() == expected.count() and got.select(expected.columns).exceptAll(expected).count() == 0
     assert early < got.select("match_id").distinct().count()
+
+
+def test_bursts_do_not_depend_on_arrival(spark, sf0001, scratch_dir):
+    import pandas as pd
+
+    feed = pd.read_parquet(os.path.join(sf0001, "shot_feeds.parquet"))[["match_id", "fetched_at", "payload"]]
+    # Fetches made up for the test: a late one that joins two bursts, and others exactly an hour apart.
+    base = pd.Timestamp("2024-05-01 10:00:00")
+    minutes = [(-1, 0), (-1, 50), (-1, 150), (-1, 199), (-2, 0), (-2, 60), (-2, 120), (-2, 120), (-1, 100)]
+    more = pd.DataFrame([(m, base + pd.Timedelta(minutes=t), f"p{t % 3}") for m, t in minutes], columns=feed.columns)
+    rows = pd.concat([feed, more], ignore_index=True)
+    expected = []
+    for match, own in rows.sort_values("fetched_at", kind="stable").groupby("match_id"):
+        number = (own.fetched_at.diff() >= pd.Timedelta(hours=1)).cumsum()
+        expected += [(match, b.fetched_at.min(), b.fetched_at.max(), len(b), b.payload.nunique()) for _, b in own.groupby(number) if len(b) > 1]
+    assert (-1, base, base + pd.Timedelta(minutes=199), 5, 3) in expected
+    path = os.path.join(scratch_dir, "tables", "shot_feeds.parquet")
+    os.makedirs(path)
+    columns = rows.assign(fetch_id=range(len(rows)), version="1")[["fetch_id", "match_id", "fetched_at", "version", "payload"]]
+    columns = columns.astype({"fetched_at": "datetime64[us]"})
+    late = columns.iloc[-1:]
+    columns.iloc[:-1].sample(frac=0.5, random_state=1).to_parquet(f"{path}/part-0.parquet", index=False)
+    work = os.path.join(scratch_dir, "work")
+    jobs.stream_refetch_bursts(spark, os.path.dirname(path), work)
+    rest = columns.iloc[:-1].drop(columns.iloc[:-1].sample(frac=0.5, random_state=1).index)
+    rest.to_parquet(f"{path}/part-1.parquet", index=False)
+    jobs.stream_refetch_bursts(spark, os.path.dirname(path), work)
+    late.to_parquet(f"{path}/part-2.parquet", index=False)
+    got = jobs.stream_refetch_bursts(spark, os.path.dirname(path), work)
+    assert sorted((r[0], *map(pd.Timestamp, r[1:3]), *r[3:]) for r in map(tuple, got.collect())) == sorted(expected)
+    again = jobs.stream_refetch_bursts(spark, os.path.dirname(path), work)
+    assert again.count() == len(expected)

@@ -228,26 +228,28 @@ def fit_batch(pdf: pd.DataFrame) -> pd.DataFrame:
     Each fit starts from the previous cutoff's solution, whose window differs
     by a few matches, so Newton needs only a couple of steps.
     """
-    out: dict[str, list] = {c: [] for c in FIT_COLUMNS}
-    previous = None
+    fits, previous = [], None
     for cutoff, g in pdf.sort_values("cutoff").groupby("cutoff", sort=False):
         fit = dixon_coles.fit_pairs(g["home_label"].to_numpy(), g["away_label"].to_numpy(),
                                     {s: g[s].to_numpy() for s in SUMS}, start=previous)
         if fit is None:
             continue
         previous = fit
+        fits.append((g["league_id"].iloc[0], g["model"].iloc[0], cutoff, fit))
+    return fit_table(fits)
+
+
+def fit_table(fits: Sequence[tuple]) -> pd.DataFrame:
+    """One row per parameter of each (league_id, model, fit_date, fit)."""
+    out: dict[str, list] = {c: [] for c in FIT_COLUMNS}
+    for league, model, date, fit in fits:
         rows = fit.rows()
-        n = len(rows)
-        out["league_id"] += [g["league_id"].iloc[0]] * n
-        out["model"] += [g["model"].iloc[0]] * n
-        out["fit_date"] += [cutoff] * n
-        out["kind"] += [r[0] for r in rows]
-        out["team"] += [r[1] for r in rows]
-        out["value"] += [r[2] for r in rows]
-        out["converged"] += [fit.converged] * n
-        out["iterations"] += [fit.iterations] * n
-        out["log_likelihood"] += [fit.log_likelihood] * n
-    return pd.DataFrame(out, columns=FIT_COLUMNS)
+        fixed = (league, model, date), (fit.converged, fit.iterations, fit.log_likelihood)
+        for name, value in zip((*FIT_COLUMNS[:3], *FIT_COLUMNS[6:]), (*fixed[0], *fixed[1])):
+            out[name] += [value] * len(rows)
+        for name, values in zip(FIT_COLUMNS[3:6], zip(*rows)):
+            out[name] += values
+    return pd.DataFrame(out if fits else None, columns=FIT_COLUMNS)
 
 
 FIT_COLUMNS = [c.split()[0] for c in FIT_SCHEMA.split(", ")]

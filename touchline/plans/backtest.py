@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import log_loss, scoreline_to_outcome
 from touchline.operators import distributions as dist
 from touchline.operators import models as M
-from touchline.operators import sliding, staging, windows
+from touchline.operators import season, sliding, staging, windows
 from touchline.plans.ingest import (
     STAGED_MATCH_CTE, TEAM_FROM_ELEMENTS_CTE, stage_teams, staged_matches, with_staging,
 )
@@ -269,6 +269,11 @@ def predict_scorelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.dixon_coles_grid(fits, test)
 
 
+def season_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From every stored fit, the rest of that season played out: expected points and title chances of each team."""
+    return season.project_seasons(flatten_fit_params(spark, tables_dir), staged_matches(spark, tables_dir))
+
+
 def frequency_model_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark forecasts: scoreline shares of the league's previous 730 days."""
     m = staged_matches(spark, tables_dir)

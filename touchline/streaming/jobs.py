@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.operators import staging
 from touchline.plans.ingest import staged_matches
 from touchline.session import new_work_dir
-from touchline.streaming import shots
+from touchline.streaming import bursts, merging, shots
 
 
 def _await(queries) -> None:
@@ -29,7 +29,7 @@ def stream_latest_shot_payloads(spark: SparkSession, tables_dir: str, work_dir:
     work = work_dir or new_work_dir(spark, "latest-payloads")
     stream = shots.shot_feed_stream(spark, tables_dir)
     _await(shots.start_latest_payloads(stream, f"{work}/latest", f"{work}/quarantine", f"{work}/checkpoints"))
-    return spark.read.parquet(f"{work}/latest").select("match_id", "fetch_id", "fetched_at", "payload")
+    return shots.latest_payloads(spark, f"{work}/latest")
 
 
 def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -40,6 +40,14 @@ def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str, work_dir: s
     return shots.hourly_fetch_counts(spark, f"{work}/counts")
 
 
+def stream_refetch_bursts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, gap_seconds: int = bursts.GAP_SECONDS) -> DataFrame:
+    """Bursts in which a match was fetched again and again, and how many different payloads they brought."""
+    work = work_dir or new_work_dir(spark, "refetch-bursts")
+    stream = shots.shot_feed_stream(spark, tables_dir)
+    _await([bursts.start_refetch_bursts(stream, f"{work}/bursts", f"{work}/checkpoints", gap_seconds)])
+    return bursts.refetch_bursts(merging.merged(spark, f"{work}/bursts", ["match_id"]))
+
+
 def stream_resimulation(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Scoreline distributions of played matches kept current as shot payloads stream in.
 

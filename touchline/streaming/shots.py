@@ -1,10 +1,8 @@
 """Structured Streaming over the shot feed.
 
-The latest valid payload per match is kept by a streaming aggregation (a
-``max`` over the ordering struct) whose state lives in the checkpoint, so a
-restart resumes where it stopped and late rows only win when they are later.
-Sinks write through :func:`touchline.sources.landing.replace_keys`, which
-replaces whole keys and is therefore safe to replay after a failure.
+Sinks are versioned tables: a batch writes only the rows of its own keys.
+Latest payloads and fetch counts have no other state than their table, into
+which late rows are merged; a restart resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -16,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline import schemas
 from touchline.operators import distributions as dist
 from touchline.operators import staging
-from touchline.sources import landing
+from touchline.sources import landing, versioned
+from touchline.streaming import merging
 
 
 def _once(write, batches_dir: str):
@@ -52,27 +51,22 @@ def shot_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger
     return reader.option("pathGlobFilter", "shot_feeds*.parquet").parquet(tables_dir)
 
 
-def latest_valid_payloads(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per match the valid fetch with the latest (fetched_at, fetch_id)."""
-    valid = staging.mark_valid_payloads(stream.select("match_id", "fetch_id", "fetched_at", "payload"))
-    valid = valid.where(F.col("is_valid") & F.col("match_id").isNotNull())
-    best = valid.groupBy("match_id").agg(F.max(F.struct("fetched_at", "fetch_id", "payload")).alias("v"))
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per match the row with the latest (fetched_at, fetch_id)."""
+    best = rows.groupBy("match_id").agg(F.max(F.struct("fetched_at", "fetch_id", "payload")).alias("v"))
     return best.select("match_id", "v.fetch_id", "v.fetched_at", "v.payload")
 
 
+def latest_valid_payloads(fetches: DataFrame) -> DataFrame:
+    """Per match the readable fetch with the latest (fetched_at, fetch_id)."""
+    valid = staging.mark_valid_payloads(fetches.select("match_id", "fetch_id", "fetched_at", "payload"))
+    return _latest(valid.where(F.col("is_valid") & F.col("match_id").isNotNull()))
+
+
 def start_latest_payloads(stream: DataFrame, target_path: str, quarantine_path: str, checkpoint_dir: str,
                           available_now: bool = True) -> list[StreamingQuery]:
     """Starts the upsert of latest payloads and the quarantine of unreadable ones."""
-    spark = stream.sparkSession
-
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        landing.replace_keys(spark, target_path, batch, ["match_id"])
-
-    latest = (
-        latest_valid_payloads(stream).writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/latest")
-        .foreachBatch(_once(upsert, f"{checkpoint_dir}/latest-batches"))
-    )
+    latest = merging.start_merging(stream, target_path, f"{checkpoint_dir}/latest", ["match_id"], latest_valid_payloads, _latest, available_now)
     bad = staging.mark_valid_payloads(stream).where(~F.col("is_valid")).select(
         "fetch_id", "match_id", "fetched_at", F.lit("payload is not a complete JSON object").alias("reason")
     )
@@ -80,36 +74,31 @@ def start_latest_payloads(stream: DataFrame, target_path: str, quarantine_path:
         bad.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine").option("path", quarantine_path)
     )
-    if available_now:
-        latest, quarantine = latest.trigger(availableNow=True), quarantine.trigger(availableNow=True)
-    return [latest.start(), quarantine.start()]
+    return [latest, (quarantine.trigger(availableNow=True) if available_now else quarantine).start()]
 
 
-def start_hourly_fetch_counts(stream: DataFrame, target_path: str, checkpoint_dir: str,
-                              watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keeps (hour, match) fetch counts current; late rows are counted unless a watermark drops them."""
-    spark = stream.sparkSession
-    s = stream.select("match_id", "fetched_at")
-    if watermark:
-        s = s.withWatermark("fetched_at", watermark)
-    counts = s.groupBy(F.window("fetched_at", "1 hour").alias("w"), "match_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "match_id", "n")
+def latest_payloads(spark: SparkSession, target_path: str) -> DataFrame:
+    """The stored payload of every match."""
+    return merging.merged(spark, target_path, ["match_id"]).select("match_id", "fetch_id", "fetched_at", "payload")
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        landing.replace_keys(spark, target_path, batch, ["window_start", "match_id"])
 
-    q = (
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_once(upsert, f"{checkpoint_dir}-batches"))
-    )
-    if available_now:
-        q = q.trigger(availableNow=True)
-    return q.start()
+HOURLY_KEYS = ["window_start", "match_id"]
+
+
+def start_hourly_fetch_counts(stream: DataFrame, target_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keeps (hour, match) fetch counts current; late fetches are added to the stored counts of their hour."""
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("window_start"), "match_id").agg(F.count("*").alias("n"))
+
+    def add(both: DataFrame) -> DataFrame:
+        return both.groupBy(*HOURLY_KEYS).agg(F.sum("n").alias("n"))
+
+    return merging.start_merging(stream.select("match_id", "fetched_at"), target_path, checkpoint_dir, HOURLY_KEYS, counts, add, available_now)
 
 
 def hourly_fetch_counts(spark: SparkSession, target_path: str) -> DataFrame:
     """Fetches and distinct matches per hour from the stored (hour, match) counts."""
-    t = spark.read.parquet(target_path)
+    t = merging.merged(spark, target_path, HOURLY_KEYS)
     return t.groupBy("window_start").agg(F.sum("n").cast("long").alias("fetches"), F.count(F.lit(1)).alias("matches"))
 
 
@@ -136,8 +125,6 @@ def start_resimulation(stream: DataFrame, target_path: str, checkpoint_dir: str,
     played or not; their rows replace the stored ones. A match whose latest payload has bad xG is stored as one
     quarantine marker row and shows no scorelines.
     """
-    spark = stream.sparkSession
-
     def recompute(batch: DataFrame, _epoch: int) -> None:
         pmfs = dist.resimulation_pmfs(batch.select("match_id"), batch)
         rows = dist.scoreline_grid(pmfs.where(~F.col("bad_xg"))).withColumn("quarantined", F.lit(False))
@@ -148,7 +135,7 @@ def start_resimulation(stream: DataFrame, target_path: str, checkpoint_dir: str,
                                                         ("away_probability", "double"), ("probability", "double"))],
             F.lit(True).alias("quarantined"),
         )
-        landing.replace_keys(spark, target_path, rows.unionByName(marks), ["match_id"])
+        versioned.append(rows.unionByName(marks), target_path, ["match_id"])
 
     q = (
         latest_side_xgs(stream).writeStream.outputMode("update")
@@ -161,7 +148,7 @@ def start_resimulation(stream: DataFrame, target_path: str, checkpoint_dir: str,
 
 def current_resimulation(spark: SparkSession, target_path: str, played_matches: DataFrame) -> DataFrame:
     """Stored scorelines of played matches, plus the no-shot distribution of those with no payload yet."""
-    stored = landing.read_or_none(spark, target_path)
+    stored = versioned.read_latest(spark, target_path, ["match_id"])
     cols = ["match_id", "home_goals", "away_goals", "probability"]
     if stored is None:
         return dist.scoreline_grid(dist.no_shot_pmfs(played_matches)).select(*cols)

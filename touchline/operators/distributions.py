@@ -164,13 +164,8 @@ def scoreline_grid(pmfs: DataFrame) -> DataFrame:
     )
 
 
-def outcome_columns(pmfs: DataFrame) -> DataFrame:
-    """Per match, ``p_home``, ``p_draw`` and ``p_away`` straight from the two pmf arrays.
-
-    Equal to summing the scoreline grid by outcome, but computed inside each
-    match's row, so no shuffle is needed and no grid is materialised.
-    """
-    ph, pa = F.col("ph"), F.col("pa")
+def independent_outcomes(ph: Column, pa: Column) -> tuple[Column, Column, Column]:
+    """P(home win), P(draw) and P(away win) of two independent sides, from their pmf arrays."""
 
     def below(arr: Column, i: Column) -> Column:
         return F.aggregate(F.slice(arr, 1, i), F.lit(0.0), lambda s, x: s + x)
@@ -181,7 +176,17 @@ def outcome_columns(pmfs: DataFrame) -> DataFrame:
     away = F.aggregate(idx_a, F.lit(0.0), lambda s, i: s + F.get(pa, i) * below(ph, i))
     both = F.sequence(F.lit(0), F.least(F.size(ph), F.size(pa)) - 1)
     draw = F.aggregate(both, F.lit(0.0), lambda s, i: s + F.get(ph, i) * F.get(pa, i))
-    return pmfs.select("match_id", home.alias("p_home"), draw.alias("p_draw"), away.alias("p_away"))
+    return home, draw, away
+
+
+def outcome_columns(pmfs: DataFrame) -> DataFrame:
+    """Per match, ``p_home``, ``p_draw`` and ``p_away`` straight from the two pmf arrays.
+
+    Equal to summing the scoreline grid by outcome, but computed inside each
+    match's row, so no shuffle is needed and no grid is materialised.
+    """
+    chances = independent_outcomes(F.col("ph"), F.col("pa"))
+    return pmfs.select("match_id", *[c.alias(name) for c, name in zip(chances, ("p_home", "p_draw", "p_away"))])
 
 
 def outcome_probabilities_from_pmfs(pmfs: DataFrame) -> DataFrame:

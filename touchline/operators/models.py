@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from touchline import schemas
 from touchline.operators import dixon_coles
-from touchline.operators.distributions import LOG_FACTORIALS, UP_TO
+from touchline.operators.distributions import LOG_FACTORIALS, UP_TO, independent_outcomes, poisson_pmf_array
 
 OTHER_TEAM = dixon_coles.OTHER_TEAM
 MIN_TEAM_MATCHES = 5
@@ -434,6 +434,18 @@ def scoreline_probability(h: Column, a: Column) -> Column:
     return low_score_factor(h, a) * F.exp(mass(h, F.col("lam")) + mass(a, F.col("mu")))
 
 
+def outcome_chances(rates: DataFrame) -> DataFrame:
+    """Adds home_win, draw and away_win to rows of lam, mu and rho, which go; no grid is unfolded for them."""
+    masses = rates.withColumns({"ph": poisson_pmf_array(F.col("lam")), "pa": poisson_pmf_array(F.col("mu"))})
+
+    def low(h: int, a: int) -> Column:
+        """What the low-score factor adds to one scoreline."""
+        return (low_score_factor(F.lit(h), F.lit(a)) - 1) * F.get("ph", F.lit(h)) * F.get("pa", F.lit(a))
+
+    home, draw, away = independent_outcomes(F.col("ph"), F.col("pa"))
+    return masses.withColumns({"home_win": home + low(1, 0), "draw": draw + low(0, 0) + low(1, 1), "away_win": away + low(0, 1)}).drop("lam", "mu", "rho", "ph", "pa")
+
+
 def dixon_coles_grid(fits: DataFrame, test: DataFrame, up_to: int = UP_TO,
                      keys: Sequence[str] = ("league_id", "model", "fit_date")) -> DataFrame:
     """The tau-adjusted Poisson grid for every test match of every fit.

@@ -269,6 +269,15 @@ def predict_scorelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.dixon_coles_grid(fits, test)
 
 
+def team_strength_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored offence and defence of each team over the dates of a model's fits, with the team's latest title."""
+    params = flatten_fit_params(spark, tables_dir).where("kind in ('Offence', 'Defence') and team is not null")
+    of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("value"))).alias(kind.lower())
+    strengths = params.groupBy("league_id", "model", "fit_date", "team").agg(of("Offence"), of("Defence"))
+    titles = stage_teams(spark, tables_dir).select(F.col("id").cast("string").alias("team"), "title")
+    return strengths.join(titles, "team", "left").select("league_id", "model", "fit_date", "team", "title", "offence", "defence")
+
+
 def season_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From every stored fit, the rest of that season played out: expected points and title chances of each team."""
     return season.project_seasons(flatten_fit_params(spark, tables_dir), staged_matches(spark, tables_dir))

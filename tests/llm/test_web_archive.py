@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from base64 import b32encode
 
-from touchline.llm.web_archive import derived_records, plain_text
+from touchline.llm.web_archive import Page, derived_records
+from touchline.llm.web_archive import plain_text as text_of
 
 HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Odd: a:b\r\n\r\n"
 PAGE = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><script>var a='</p>';</script>"
         "<p>One<b>two</b> &lt;3</p><p>caf&eacute;\n x<br>y</p><a class=x href='/up?a=1&amp;b=2'>go</a><a href=\"http://[bad\">z</a></body></html>")
 
 
+def plain_text(page):
+    return text_of(Page.read(page))
+
+
 def parsed(record):
     head, _, rest = bytes(record).partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
@@ -49,3 +55,18 @@ def test_a_head_may_be_left_open():
     assert plain_text("<html><head><meta charset=utf-8><title>T</title><style>p{}</style><body><p>One</p>two") == "One\ntwo"
     assert plain_text("<head><title>T</title><p>One") == "One"
     assert plain_text("<title-card>One</title-card> two") == "One two"
+
+
+def test_links_follow_the_base_and_skip_what_is_hidden():
+    page = Page.read("<base href='/b/'><base href='/c/'><!-- <a href=no1> --><script>'<a href=no2>'</script><A\nclass=x HREF = \"x?a&amp;b\">t</a><a name=y>"
+                     "<abbr href=no3><a href=y>")
+    assert (page.base, page.links) == ("/b/", ["x?a&b", "y"])
+
+
+def test_broken_pages_take_time_in_proportion():
+    """Ten megabytes each; made up for the test."""
+    for piece in ("<a ", "<title>", "<!--", "<script>", "<a href='", "<", "</", "<p>", "<title></titl", "<a href=x>"):
+        page = piece * (10_000_000 // len(piece))
+        start = time.process_time()
+        plain_text(page)
+        assert time.process_time() - start < 30, piece

@@ -14,17 +14,20 @@ import re
 import uuid
 from base64 import b32encode
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Elements whose content is not text of the page, and comments.
-UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|title)(?=[\s/>]).*?(?:</\1\s*>|$)", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|footer|header|blockquote|pre)\b[^>]*>", re.I)
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+#: Elements whose content is not text of the page, and where each ends.
+HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "title")}
+#: Elements that stand on lines of their own.
+BLOCKS = {"p", "div", "br", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "table", "article", "section", "nav", "footer",
+          "header", "blockquote", "pre"}
+TAG_START = re.compile(r"<(?:!--|[/!?a-zA-Z])")
+TAG_NAME = re.compile(r"</?([^\s/>]*)")
+HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACES = re.compile(r"[ \t\r\f\v\xa0]+")
 LINES = re.compile(r" ?\n[ \n]*")
 BATCH_BYTES = 16 << 20
@@ -32,10 +35,66 @@ SCHEMA = ("source_id string, record_type string, record_id string, refers_to str
           "source_payload_digest string, block_digest string, record binary")
 
 
-def plain_text(page: str) -> str:
+@dataclass
+class Page:
+    """What a page shows and where it leads, read in one pass over its tags."""
+
+    title: str = ""
+    base: str = ""
+    links: list[str] = field(default_factory=list)
+    text: list[str] = field(default_factory=list)
+
+    @staticmethod
+    def read(html_text: str) -> Page:
+        """Comments and hidden elements that stay open end with the page; a tag that does is text."""
+        page, at = Page(), 0
+        while found := TAG_START.search(html_text, at):
+            start = found.start()
+            page.text.append(html_text[at:start].replace("\n", " "))
+            comment = found[0] == "<!--"
+            end = html_text.find("-->" if comment else ">", found.end() if comment else start)
+            if end < 0:
+                at = len(html_text) if comment else start
+                break
+            at = end + (3 if comment else 1)
+            if comment:
+                page.text.append(" ")
+            else:
+                at = page._tag(html_text, start, at)
+        page.text.append(html_text[at:].replace("\n", " "))
+        return page
+
+    def _tag(self, html_text: str, start: int, end: int) -> int:
+        """Takes in one tag, and its element if that is hidden; returns where it ends."""
+        name = TAG_NAME.match(html_text, start)[1].lower()
+        opens = html_text[start + 1] != "/"
+        if name in BLOCKS:
+            self.text.append("\n")
+        elif name in HIDDEN and opens:
+            self.text.append(" ")
+            close = HIDDEN[name].search(html_text, end)
+            if name == "title" and close and not self.title:
+                self.title = html.unescape(html_text[end : close.start()])
+            return close.end() if close else len(html_text)
+        elif name in ("a", "base") and opens and (found := HREF.search(html_text, start, end)):
+            link = html.unescape(found[1] or found[2] or found[3] or "")
+            if name == "a":
+                self.links.append(link)
+            else:
+                self.base = self.base or link
+        return end
+
+
+def plain_text(page: Page) -> str:
     """The visible text of a page: one line per block, entities resolved."""
-    text = TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", page).replace("\n", " ")))
-    return LINES.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
+    return LINES.sub("\n", SPACES.sub(" ", html.unescape("".join(page.text)))).strip()
+
+
+def absolute(base: str, link: str) -> str:
+    try:
+        return urljoin(base, link)
+    except ValueError:  # such as a broken IPv6 host; kept as written
+        return link
 
 
 def digest(content: bytes) -> str:
@@ -61,19 +120,14 @@ def derive(record_id: str, uri: str, date: str, http: str, payload_digest: str |
     headers, _, page = http.partition("\r\n\r\n")
     status, *lines = headers.split("\r\n")
     payload_digest = payload_digest or digest(page.encode())
-    title = TITLE.search(page)
-    fields = [("title", html.unescape(title[1]) if title else ""), ("source-status", status), *(("source-header", line) for line in lines)]
-    for found in LINK.finditer(page):
-        link = html.unescape(found[1] or found[2] or found[3] or "")
-        try:
-            link = urljoin(uri, link)
-        except ValueError:  # such as a broken IPv6 host; kept as written
-            pass
-        fields.append(("outlink", link))
+    seen = Page.read(page)
+    base = absolute(uri, seen.base)
+    fields = [("title", seen.title), ("source-status", status), *(("source-header", line) for line in lines)]
+    fields += [("outlink", absolute(base, link)) for link in seen.links]
     about = "".join(f"{k}: {_value(v)}\r\n" for k, v in fields if _value(v)).encode()
     source = {"WARC-Source-Payload-Digest": payload_digest}
     rows = []
-    for kind, content_type, block in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", plain_text(page).encode())):
+    for kind, content_type, block in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", plain_text(seen).encode())):
         own_id, block_digest, record = write_record(kind, record_id, uri, date, content_type, block, source)
         rows.append((record_id, kind, own_id, record_id, uri, payload_digest, block_digest, record))
     return rows

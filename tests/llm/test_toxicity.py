@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from touchline.llm.toxicity import Classifier, calibrate, drop_toxic, fit_classifier, train
+from touchline.llm.toxicity import Classifier, calibrate, drop_toxic, fit_classifier, learning_sample, train
 
 # Words made up for the test; the stem "grumb" stands for an insult in all its forms.
 CLEAN = [f"{a}{b}" for a in ("lor", "pas", "mik", "tel", "von", "rad") for b in ("um", "eta", "isk", "on", "ara", "ul")]
@@ -59,3 +59,13 @@ def test_rejected_documents_go(spark):
     empty = docs.limit(0)
     assert drop_toxic(empty, classifier).count() == 0
     assert isinstance(fit_classifier(empty, marks.limit(0)), Classifier)
+
+
+def test_the_sample_has_whole_texts_of_any_length_up_to_its_size(spark):
+    texts = {i: "word " * (30_000 if i % 3 == 0 else 10) for i in range(30)} | {40: None}
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in texts.items()] + [(1, texts[1], "xx")], "doc_id long, text string, lang string")
+    marks = spark.createDataFrame([(i, i % 2) for i in texts], "doc_id long, toxic int")
+    everything = learning_sample(docs, marks).collect()
+    assert sorted(len(r.text) for r in everything) == sorted([*(len(t or "") for t in texts.values()), len(texts[1])])
+    part = sum(len(r.text) for r in learning_sample(docs, marks, chars=600_000).collect())
+    assert 450_000 <= part <= 600_000

@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-#: Labelled texts that the network learns from, and the longest of them in characters.
+#: Labelled texts that the network learns from, and their characters in all.
 SAMPLE_TEXTS = 12_000
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 40_000_000
 BUCKETS = 1 << 16
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
@@ -127,7 +128,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> Network:
     docs = []
     for text in texts:
         words = WORD.findall((text or "").lower())
-        docs.append(np.array([known.get(w) or known.setdefault(w, word_parts(w)) for w in words]).reshape(-1, 1 + len(STEMS)).astype(np.int64))
+        docs.append(np.array([known.get(w) or known.setdefault(w, word_parts(w)) for w in words]).reshape(-1, 1 + len(STEMS)).astype(np.int32))
     seen = np.ones((2, BUCKETS))
     for parts, label in zip(docs, labels):
         seen[int(label), np.unique(parts)] += 1
@@ -163,12 +164,19 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(edges[best] + width[best] / 2)
 
 
-def learning_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_TEXTS) -> DataFrame:
-    """text, lang and toxic of at most ``rows`` labelled documents, chosen by a hash of their id."""
+def learning_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> DataFrame:
+    """text, lang and toxic of at most ``rows`` labelled documents of at most ``chars`` characters in all, chosen by a hash of their id.
+
+    Texts are whole and of any length; the sample ends where the next one would not fit.
+    """
     marked = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").where(F.length("text") <= SAMPLE_CHARS)
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "lang", "toxic").limit(rows)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang")
+    sizes = texts.select("doc_id", F.length("text").alias("chars")).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.sum("chars").alias("chars"))
+    # At most ``rows`` ids and lengths, in one task.
+    so_far = F.sum("chars").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = sizes.select("doc_id", "toxic", so_far.alias("so_far")).where(F.col("so_far") <= chars).select("doc_id", "toxic")
+    return texts.join(F.broadcast(fitting), "doc_id").select("text", "lang", "toxic").limit(rows)
 
 
 @dataclass

@@ -24,7 +24,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from touchline.llm.components import connected_components
 from touchline.llm.storage import stored
@@ -195,7 +194,8 @@ def _keyed(rows: DataFrame, masks: list[int] | F.Column) -> DataFrame:
     listed = F.array(*[F.lit(m) for m in masks]) if isinstance(masks, list) else masks
     keys = rows.select("fp", F.explode(listed).alias("fixed"))
     keys = keys.withColumn("bucket", F.xxhash64("fixed", F.col("fp").bitwiseAND(F.col("fixed"))))
-    return keys.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
+    # Counted before they are gathered: a bucket with very many members reaches the count as one row a task.
+    return keys.join(keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
 
 
 def _narrower(distance: int, seed: int):

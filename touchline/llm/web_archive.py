@@ -14,7 +14,7 @@ import re
 import uuid
 from base64 import b32encode
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 
 #: Elements whose content is not text of the page, and where each ends.
 HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "title")}
+COMMENT_END = re.compile("-->")
+HIDDEN_START = re.compile(rf"<(?:!--|({'|'.join(HIDDEN)})(?=[\s/>])[^>]*)", re.I)
 #: Elements that stand on lines of their own.
-BLOCKS = {"p", "div", "br", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "table", "article", "section", "nav", "footer",
-          "header", "blockquote", "pre"}
-TAG_START = re.compile(r"<(?:!--|[/!?a-zA-Z])")
-TAG_NAME = re.compile(r"</?([^\s/>]*)")
+BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|footer|header|blockquote|pre)(?=[\s/>])[^>]*>", re.I)
+TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+LINK_TAG = re.compile(r"<(a|base)\s[^>]*>", re.I)
 HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACES = re.compile(r"[ \t\r\f\v\xa0]+")
 LINES = re.compile(r" ?\n[ \n]*")
@@ -37,57 +38,44 @@ SCHEMA = ("source_id string, record_type string, record_id string, refers_to str
 
 @dataclass
 class Page:
-    """What a page shows and where it leads, read in one pass over its tags."""
+    """What a page shows and where it leads."""
 
-    title: str = ""
-    base: str = ""
-    links: list[str] = field(default_factory=list)
-    text: list[str] = field(default_factory=list)
+    title: str
+    base: str
+    links: list[str]
+    text: str
 
     @staticmethod
     def read(html_text: str) -> Page:
-        """Comments and hidden elements that stay open end with the page; a tag that does is text."""
-        page, at = Page(), 0
-        while found := TAG_START.search(html_text, at):
-            start = found.start()
-            page.text.append(html_text[at:start].replace("\n", " "))
-            comment = found[0] == "<!--"
-            end = html_text.find("-->" if comment else ">", found.end() if comment else start)
-            if end < 0:
-                at = len(html_text) if comment else start
-                break
-            at = end + (3 if comment else 1)
-            if comment:
-                page.text.append(" ")
-            else:
-                at = page._tag(html_text, start, at)
-        page.text.append(html_text[at:].replace("\n", " "))
-        return page
-
-    def _tag(self, html_text: str, start: int, end: int) -> int:
-        """Takes in one tag, and its element if that is hidden; returns where it ends."""
-        name = TAG_NAME.match(html_text, start)[1].lower()
-        opens = html_text[start + 1] != "/"
-        if name in BLOCKS:
-            self.text.append("\n")
-        elif name in HIDDEN and opens:
-            self.text.append(" ")
-            close = HIDDEN[name].search(html_text, end)
-            if name == "title" and close and not self.title:
-                self.title = html.unescape(html_text[end : close.start()])
-            return close.end() if close else len(html_text)
-        elif name in ("a", "base") and opens and (found := HREF.search(html_text, start, end)):
-            link = html.unescape(found[1] or found[2] or found[3] or "")
-            if name == "a":
-                self.links.append(link)
-            else:
-                self.base = self.base or link
-        return end
+        """Comments and hidden elements that stay open end with the page; a tag that does is text.
+
+        No part is searched again from each of many starts, so a broken page
+        takes time in proportion to its length.
+        """
+        seen, title, at = [], "", 0
+        while found := HIDDEN_START.search(html_text, at):
+            seen.append(html_text[at : found.start()])
+            close = (HIDDEN[found[1].lower()] if found[1] else COMMENT_END).search(html_text, found.end())
+            if close and not title and found[1] and found[1].lower() == "title":
+                title = html.unescape(html_text[found.end() + 1 : close.start()])
+            at = close.end() if close else len(html_text)
+        seen = " ".join([*seen, html_text[at:]])
+        # Up to the last ">" every tag has an end, so none is read twice; after it there are none.
+        end = seen.rfind(">") + 1
+        tags, base, links = seen[:end], "", []
+        for tag in LINK_TAG.finditer(tags):
+            if found := HREF.search(tag[0]):
+                link = html.unescape(found[1] or found[2] or found[3] or "")
+                if tag[1].lower() == "a":
+                    links.append(link)
+                else:
+                    base = base or link
+        return Page(title, base, links, TAG.sub("", BREAK.sub("\n", tags.replace("\n", " "))) + seen[end:].replace("\n", " "))
 
 
 def plain_text(page: Page) -> str:
     """The visible text of a page: one line per block, entities resolved."""
-    return LINES.sub("\n", SPACES.sub(" ", html.unescape("".join(page.text)))).strip()
+    return LINES.sub("\n", SPACES.sub(" ", html.unescape(page.text))).strip()
 
 
 def absolute(base: str, link: str) -> str:

@@ -2,7 +2,8 @@
 
 Toxic and low-quality documents go, then exact and near copies; what is left is
 packed into training sequences. Every stage works on all its predecessor kept
-and is stored before the next one starts, so a failed run loses one stage.
+and is stored before the next one starts, so a lost executor costs at most the
+running stage. A run starts from the documents, whatever earlier runs stored.
 """
 
 from __future__ import annotations

@@ -12,9 +12,10 @@ from pyspark.sql.window import Window
 
 from touchline.functions.football import log_loss
 from touchline.operators import models as M
-from touchline.operators import sliding
+from touchline.operators import pooling, sliding
 from touchline.plans import backtest
 from touchline.plans.ingest import STAGED_MATCH_CTE, staged_matches, with_staging
+from touchline.session import new_work_dir
 
 # ----------------------------------------------------------------- pairs of models
 
@@ -80,6 +81,21 @@ group by a.model, b.model""",
     STAGED_MATCH_CTE, backtest.LATEST_DOC_CTE, backtest.SCORED_CTE,
 )
 
+# ----------------------------------------------------------------- models in one forecast
+
+
+def pooled_forecasts(spark: SparkSession, tables_dir: str, weights_path: str | None = None) -> DataFrame:
+    """All stored models' forecasts combined, in the mix that would have forecast each league best before that date.
+
+    The weights are written to ``weights_path``, by default a new folder below the
+    checkpoint folder: league_id, fit_date, model, weight, members.
+    """
+    lines = backtest.flatten_backtest_scorelines(spark, tables_dir).where("home_goals is not null and away_goals is not null and probability is not null")
+    path = weights_path or new_work_dir(spark, "pool-weights")
+    pooling.pool_weights(lines, staged_matches(spark, tables_dir), backtest.LOSS_FLOOR).write.parquet(path)
+    return pooling.pool_forecasts(lines, spark.read.parquet(path))
+
+
 # ----------------------------------------------------------------- windows and decay rates
 
 TIME_WINDOWS = (360, 730)

@@ -8,8 +8,8 @@ Scoring joins those tables with the n-grams of the corpus. Documents are first
 gathered into blocks of some megabytes; a block asks once for each distinct
 n-gram in it, and the answers come back as one row for it. Per-document
 perplexities follow from there. Languages differ in how predictable they are,
-so the perplexity that rejects a document is chosen for its own language: where
-it parts labelled junk from good texts that the model was not trained on.
+so the perplexity that rejects a document is a quantile of its own language's
+good texts, taken over those that the model was not trained on.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from touchline.llm.storage import stored, stored_by
 
@@ -35,16 +34,12 @@ SORT_BYTES = 1 << 20
 BROADCAST_IDS = 1_000_000
 #: One in so many good texts is held out of the training, to show what unseen good texts score.
 HELD_OUT = 5
-#: What losing a share of the good texts costs, against keeping the same share of the junk.
-LOSS_COST = 2
-#: Held-out texts, and junk, that a language needs for a threshold from its own labels alone.
+#: The share of a language's held-out good texts that its threshold keeps.
+QUANTILE = 0.98
+#: Held-out texts that a language needs for a quantile of its own.
 ENOUGH = 50
-#: Steps of log-perplexity that thresholds are chosen from, per unit.
-STEPS = 200
-#: How far above the texts it keeps a threshold lies at most.
-MARGIN = 1.5
-#: Without labelled junk, the share of a language's good texts that its threshold lies ``MARGIN`` above.
-QUANTILE = 0.99
+#: How much higher a threshold lies that rests on fewer texts.
+MARGIN = 1.1
 
 
 def ngrams(text: str, order: int = ORDER) -> np.ndarray:
@@ -213,37 +208,21 @@ def perplexities(docs: DataFrame, columns: list[str] | None = None, order: int =
 def thresholds(scored: DataFrame) -> DataFrame:
     """(of_lang, threshold) from scored rows (doc, trusted, quality, perplexity), for languages with good texts.
 
-    Each step of perplexity is weighed by the labelled junk above it and the
-    held-out good texts it would lose. The best step of a language's own labels
-    counts if there are enough of them, otherwise that of all languages
-    together, relative to what is usual in each.
+    A language's threshold is the ``QUANTILE`` of its held-out good texts. With
+    fewer than ``ENOUGH`` of them, it is what is usual in the language, raised by
+    as much as the quantile of all languages lies above the usual there, and by
+    ``MARGIN``. Labelled junk has no part in it. Without any held-out text there
+    are no thresholds.
     """
-    known = scored.where("quality is not null and perplexity is not null").select(
-        F.col("doc.lang").alias("of_lang"), F.log("perplexity").alias("log"), (F.col("quality") == 1).alias("good"), "trusted")
-    usual = known.where("good").groupBy("of_lang").agg(
-        F.coalesce(F.percentile_approx(F.when(~F.col("trusted"), F.col("log")), 0.5), F.percentile_approx("log", 0.5)).alias("usual"),
-        (F.percentile_approx("log", QUANTILE) + log(MARGIN)).alias("limit"))
-    usual = stored(usual, "usual-perplexities")
-    unseen = known.where("not trusted").join(F.broadcast(usual.withColumnRenamed("of_lang", "lang")), F.col("of_lang").eqNullSafe(F.col("lang")))
-    counts = unseen.groupBy("of_lang", F.floor((F.col("log") - F.col("usual")) * STEPS).alias("step")).agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("junk"))
-    together = counts.groupBy("step").agg(F.sum("good").alias("good"), F.sum("junk").alias("junk"))
-    counts = counts.withColumn("own", F.lit(True)).unionByName(together.withColumn("own", F.lit(False)), allowMissingColumns=True)
-
-    group = Window.partitionBy("own", "of_lang")
-    above = group.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
-    weighed = counts.select(
-        "own", "of_lang", "step", F.lag("step").over(group.orderBy(F.desc("step"))).alias("next"),
-        *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in ("good", "junk")],
-        *[F.sum(c).over(group).alias(f"{c}_all") for c in ("good", "junk")])
-    weighed = weighed.where(F.least("good_all", "junk_all") >= F.when(F.col("own"), ENOUGH).otherwise(1))
-    gain = F.try_divide("junk_above", "junk_all") - LOSS_COST * F.try_divide("good_above", "good_all")
-    best = weighed.groupBy("own", "of_lang").agg(F.max(F.struct(gain.alias("gain"), "step", "next")).alias("best"))
-    room = F.least(F.lit(log(MARGIN)), (F.col("best.next") - F.col("best.step") - 1) / (2 * STEPS))
-    best = best.select("own", F.col("of_lang").alias("lang"), ((F.col("best.step") + 1) / STEPS + room).alias("over"))
-    own, shared = best.where("own").select("lang", F.col("over").alias("own_over")), best.where("not own").select(F.col("over").alias("shared_over"))
-    found = usual.join(F.broadcast(own), F.col("of_lang").eqNullSafe(F.col("lang")), "left").join(F.broadcast(shared), F.lit(True), "left")
-    return found.select("of_lang", F.exp(F.coalesce(F.col("usual") + F.coalesce("own_over", "shared_over"), "limit")).alias("threshold"))
+    good = scored.where("quality = 1 and perplexity is not null").select(F.col("doc.lang").alias("of_lang"), F.log("perplexity").alias("log"), "trusted")
+    unseen = F.when(~F.col("trusted"), F.col("log"))
+    usual = stored(good.groupBy("of_lang").agg(
+        F.coalesce(F.percentile_approx(unseen, 0.5), F.percentile_approx("log", 0.5)).alias("usual"),
+        F.percentile_approx(unseen, QUANTILE).alias("own"), F.count(unseen).alias("unseen")), "usual-perplexities")
+    beside = good.where("not trusted").join(F.broadcast(usual.select(F.col("of_lang").alias("lang"), "usual")), F.col("of_lang").eqNullSafe(F.col("lang")))
+    above = beside.agg(F.percentile_approx(F.col("log") - F.col("usual"), QUANTILE)).first()[0]
+    shared = F.col("usual") + F.lit(above).cast("double") + log(MARGIN)
+    return usual.select("of_lang", F.exp(F.when(F.col("unseen") >= ENOUGH, F.col("own")).otherwise(shared)).alias("threshold"))
 
 
 def judged(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None) -> DataFrame:

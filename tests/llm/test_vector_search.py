@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.llm import vector_search
-from touchline.llm.vector_search import nearest, usable, whole_numbers
+from touchline.llm.vector_search import build_pages, nearest, search_pages, usable, whole_numbers
 
 
-@pytest.mark.parametrize("tree_rows,page_rows", [(20_000, 2048), (60, 8)])
-def test_matches_all_pairs(spark, monkeypatch, tree_rows, page_rows):
+@pytest.mark.parametrize("tree_rows,page_rows,query_rows", [(20_000, 2048, 5000), (60, 8, 5000), (200, 8, 3)])
+def test_matches_all_pairs(spark, monkeypatch, tree_rows, page_rows, query_rows):
     monkeypatch.setattr(vector_search, "TREE_ROWS", tree_rows)
     monkeypatch.setattr(vector_search, "PAGE_ROWS", page_rows)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", query_rows)
     rng = np.random.default_rng(0)
     vectors = rng.normal(0, 0.2, (700, 6)).round(1)
     vectors[100:300] = vectors[7]  # a vector that many rows share
@@ -36,3 +37,23 @@ def test_matches_all_pairs(spark, monkeypatch, tree_rows, page_rows):
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert nearest(frame, F.col("vec_id") % 50 == 0, 5).count() == 0
+
+
+def test_stored_bounds_spare_pages():
+    # Two thousand points in twenty clumps.
+    rng = np.random.default_rng(0)
+    points = (rng.normal(0, 200, (20, 8))[rng.integers(0, 20, 2000)] + rng.normal(0, 5, (2000, 8))).round()
+    longest = (points**2).sum(1).max()
+    opened = []
+
+    class Watched(list):
+        def __getitem__(self, page):
+            opened.append(page)
+            return super().__getitem__(page)
+
+    pages = Watched(build_pages(np.arange(2000), vector_search._lifted(points, longest)))
+    for q in range(0, 2000, 50):
+        scores = points @ points[q]
+        best = sorted((-scores[i], i) for i in range(2000) if i != q)[:5]
+        assert search_pages(pages, points[q], q, 5, longest) == [(-s, i) for s, i in best]
+    assert len(pages) > 5 and len(opened) < 40 * len(pages)

@@ -19,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,8 +28,10 @@ from touchline.llm.storage import stored
 
 TREE_ROWS = 20_000
 MAX_TREES = 20_000
-PAGE_ROWS = 2048
-FANOUT = 16
+#: Entries of a page; a fuller one is split into pages about half as full, at most ``MAX_FANOUT`` at once.
+PAGE_ROWS = 512
+MAX_FANOUT = 128
+#: Queries that search one copy of a tree.
 QUERY_ROWS = 5_000
 FOUND = "query_row long, query_id long, vec_id long, score long"
 PAGES = "tree int, page int, leaf boolean, centre array<double>, members array<long>, vectors array<double>, to_centre array<double>, radii array<double>"
@@ -62,11 +65,12 @@ def build_pages(ids: np.ndarray, points: np.ndarray) -> list[tuple]:
         if len(own) <= PAGE_ROWS:
             pages[page] = (True, centre, ids[own], points[own], _distances(points[own], centre), np.zeros(len(own)))
             continue
-        seeds = points[own[np.linspace(0, len(own) - 1, FANOUT).astype(int)]]
+        fanout = min(-(-2 * len(own) // PAGE_ROWS), MAX_FANOUT)
+        seeds = points[own[np.linspace(0, len(own) - 1, fanout).astype(int)]]
         nearest = ((seeds**2).sum(1) - 2 * points[own] @ seeds.T).argmin(1)
-        parts = [own[nearest == s] for s in range(FANOUT)]
+        parts = [own[nearest == s] for s in range(fanout)]
         if max(map(len, parts)) == len(own):  # equal vectors, which no centre tells apart
-            parts = np.array_split(own, FANOUT)
+            parts = np.array_split(own, fanout)
         parts = [p for p in parts if len(p)]
         centres = np.array([points[p].mean(0) for p in parts])
         radii = np.array([_distances(points[p], c).max() for p, c in zip(parts, centres)])
@@ -105,8 +109,8 @@ def search_pages(pages: list[tuple], query: np.ndarray, query_id: int, k: int, l
     return best
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(column), np.float64).reshape(len(column), -1)
 
 
 def _build(longest: float):
@@ -185,8 +189,6 @@ def _nearest(points: DataFrame, queries: DataFrame, k: int, n: int, longest: flo
     pages = stored(placed.join(numbered, "region").select(tree.alias("tree"), "vec_id", "vector").groupBy("tree").applyInArrow(_build(longest), PAGES), "search-pages")
     roots = pages.where("page = 0").select("tree", "centre", F.array_max(F.zip_with("to_centre", "radii", lambda d, r: d + r)).alias("radius")).collect()
     centres, radii, numbers = np.array([r.centre for r in roots]), np.array([r.radius for r in roots]), np.array([r.tree for r in roots])
-    blocks = -(-queries.count() // QUERY_ROWS)
-    by_block = pages.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))))
 
     def routed(home: bool):
         @F.arrow_udf("array<int>")
@@ -202,8 +204,13 @@ def _nearest(points: DataFrame, queries: DataFrame, k: int, n: int, longest: flo
         return run
 
     def search(asked: DataFrame, home: bool) -> DataFrame:
-        sent = asked.withColumn("tree", F.explode(routed(home)("vector", "floor"))).withColumn("block", F.pmod("query_row", F.lit(max(blocks, 1))).cast("int"))
-        return by_block.groupBy("tree", "block").cogroup(sent.groupBy("tree", "block")).applyInArrow(_search(k, longest), FOUND)
+        sent = stored(asked.withColumn("trees", routed(home)("vector", "floor")), "search-routes")
+        sent = sent.select("query_row", "query_id", "vector", "floor", F.explode("trees").alias("tree"))
+        # A tree is copied only as often as its own queries need; one without queries stays where it is.
+        blocks = F.broadcast(sent.groupBy("tree").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("blocks")))
+        asking = sent.join(blocks, "tree").withColumn("block", F.pmod(F.xxhash64("query_row"), "blocks").cast("int"))
+        copies = pages.join(blocks, "tree").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return copies.select(*pages.columns, "block").groupBy("tree", "block").cogroup(asking.groupBy("tree", "block")).applyInArrow(_search(k, longest), FOUND)
 
     near = stored(search(queries.withColumn("floor", F.lit(None).cast("long")), True), "search-home")
     floors = near.groupBy("query_row").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))

@@ -17,6 +17,7 @@ from touchline.operators.distributions import LOG_FACTORIALS, UP_TO
 RUNS = 10_000
 #: Random numbers below this pick a scoreline from a table of as many places.
 PLACES = 1 << 16
+PLACE = np.arange(PLACES) + 0.5
 #: A team's record as one number that sorts like it: points, then goal difference, then goals scored.
 POINTS, DIFFERENCE = 1 << 40, 1 << 20
 FIT = ["league_id", "model", "fit_date"]
@@ -76,10 +77,12 @@ def _play_out(season: pd.DataFrame) -> pd.DataFrame:
         expected[a] += 3 * np.triu(grid, 1).sum() + draw
         if known:
             chances = np.cumsum(np.maximum(grid, 0).ravel())
-            places = np.searchsorted(chances, (np.arange(PLACES) + 0.5) / PLACES * chances[-1])
-            picked = rng.integers(0, PLACES, RUNS, dtype=np.uint16)
+            # Each scoreline takes the places up to its cumulated chance.
+            ends = np.searchsorted(PLACE / PLACES * chances[-1], chances, side="right")
+            places = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+            picked = places[rng.integers(0, PLACES, RUNS, dtype=np.uint16)]
             for team, record in zip((h, a), worth):
-                records[team] += record[places][picked]
+                records[team] += record[picked]
     first = records[:n] == records[:n].max(axis=0) if n else np.zeros((0, RUNS))
     title = (first / first.sum(axis=0)).mean(axis=1) if known and n else np.full(n, np.nan)
     out = pd.DataFrame({"team_id": teams, "points": settled[:n], "expected_points": settled[:n] + expected[:n], "title_probability": title})
@@ -96,13 +99,14 @@ def project_seasons(params: DataFrame, matches: DataFrame) -> DataFrame:
     whole season's chances null. A fit's season is one task's work: a few
     hundred matches.
     """
-    keys = params.select(*FIT).distinct().join(season_of(params, matches), ["league_id", "fit_date"])
+    # Models fitted on the same date share its season's matches.
+    keys = season_of(params, matches)
     played = F.to_date("kickoff") < F.col("fit_date")
     season = keys.join(matches.select("league_id", "season_id", F.col("id").alias("match_id"), "kickoff", "is_result", "home_team_id",
                                       "away_team_id", "home_goals", "away_goals"), ["league_id", "season_id"])
     season = season.withColumn("settled", F.coalesce(F.col("is_result") & played & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull(), F.lit(False)))
-    rates = M.match_rates(M.fit_lookups(params), season.withColumnRenamed("model", "_model"),
-                          carry=("_model", "season_id", "settled", "home_team_id", "away_team_id", "home_goals", "away_goals")).where("model = _model")
+    rates = M.match_rates(M.fit_lookups(params), season,
+                          carry=("season_id", "settled", "home_team_id", "away_team_id", "home_goals", "away_goals"))
     rows = rates.select(*FIT, "season_id", "settled", F.col("home_team_id").cast("string").alias("home"), F.col("away_team_id").cast("string").alias("away"),
                         "home_goals", "away_goals", "lam", "mu", "rho")
     parts = max(8, 4 * params.sparkSession.sparkContext.defaultParallelism)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import models as M
-from touchline.operators import sliding, windows
-from touchline.plans import backtest
+from touchline.operators import dixon_coles, sliding, windows
+from touchline.plans import backtest, comparison
 
 
 def some_matches(seed: int) -> list[tuple]:
@@ -52,3 +53,32 @@ def test_empty_training(spark):
     training = spark.createDataFrame([], "league_id long, fit string, day date, home_team_id long, away_team_id long, " + ", ".join(f"{s} double" for s in M.SUMS))
     wanted = spark.createDataFrame([(1, "goals", 30, dt.date(2020, 1, 1), "m", -0.1)], "league_id long, fit string, time_window int, cutoff date, model string, epsilon double")
     assert sliding.carried_fits(training, wanted).count() == 0
+
+
+def test_many_fits_equal_single_ones():
+    rng, n = np.random.default_rng(5), 7
+    w = rng.uniform(0, 3, (12, n, n)) * (rng.random((12, n, n)) < 0.9)
+    w[:, 2], w[:, :, 2] = 0.0, 0.0  # a label that no match has
+    low = w * rng.dirichlet(np.ones(5), (12, n, n)).transpose(3, 0, 1, 2)[:4]
+    stats = np.stack([w, 1.5 * w, 1.1 * w, *low])
+    labels = np.array([*map(str, range(n - 1)), M.OTHER_TEAM], object)
+    fits = dixon_coles.fit_many(stats)
+    compared = 0
+    for i in np.flatnonzero(fits.found):
+        home, away = np.nonzero(w[i])
+        one = dixon_coles.fit_pairs(labels[home], labels[away], dict(zip(M.SUMS, stats[:, i, home, away])))
+        want = [one.base_rate, one.home_advantage, *(one.offence.get(t, 0.0) for t in labels), *(one.defence.get(t, 0.0) for t in labels), one.rho]
+        assert one.converged and np.allclose(fits.theta[i], want, atol=1e-7) and np.isclose(fits.log_likelihood[i], one.log_likelihood)
+        compared += 1
+    assert compared
+
+
+def test_sums_without_matches_are_exactly_zero():
+    days = np.arange(40)
+    one = np.ones(40)
+    matches = pd.DataFrame({"day": days, "home": "a", "away": "b", **dict.fromkeys(M.SUMS, one)})
+    matches.loc[5:, "w00"] = 0.0
+    sums = sliding.CarriedSums(matches, 7, np.array([-0.01, -0.003]))
+    for cutoff in range(1, 40):
+        sums.move_to(cutoff)
+    assert not sums.sums[..., M.SUMS.index("w00"), :].any() and sums.sums[..., 0, :].any()

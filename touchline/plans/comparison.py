@@ -114,10 +114,10 @@ def tune_strength_models(spark: SparkSession, tables_dir: str, time_windows: Seq
     each = F.array(*[F.struct(F.lit(fit).alias("fit"), F.lit(w).alias("time_window"), F.lit(f"{i}").alias("model"), F.lit(e).alias("epsilon"))
                      for i, (fit, w, e) in enumerate(settings)])
     days = backtest.windows.matchdays(matches, start).select("league_id", F.col("matchday").alias("cutoff"))
-    fits = sliding.carried_fits(backtest.match_training(spark, tables_dir), days.select("league_id", "cutoff", F.inline(each)), time_windows)
+    fits = sliding.carried_strengths(backtest.match_training(spark, tables_dir), days.select("league_id", "cutoff", F.inline(each)), time_windows)
     played = matches.where("is_result and home_goals is not null and away_goals is not null").select(
         "league_id", F.to_date("kickoff").alias("fit_date"), F.col("id").alias("match_id"), "home_team_id", "away_team_id", "home_goals", "away_goals")
-    rates = M.match_rates(M.fit_lookups(fits), played, carry=("home_goals", "away_goals"))
+    rates = M.match_rates(fits, played, carry=("home_goals", "away_goals"))
     p = M.scoreline_probability(F.col("home_goals"), F.col("away_goals"))
     scored = rates.select("league_id", "match_id", F.col("model").cast("int").alias("setting"), p.alias("p")).where("p is not null")
     # A match's forecasts in one row: at most one a setting.

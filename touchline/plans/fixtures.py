@@ -52,7 +52,7 @@ def open_fixture_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit, rate = next((f, m["epsilon"]) for m in M.registry() for f, kind in FITS.items() if m["model"] == MODEL and m["kind"] == kind)
     training = training.select(own, F.lit(fit).alias("fit"), "day", "home_team_id", "away_team_id", *M.SUMS)
     wanted = moments.select(own, F.lit(fit).alias("fit"), F.lit(M.WINDOW_DAYS).alias("time_window"), "cutoff", F.lit(MODEL).alias("model"), F.lit(rate).alias("epsilon"))
-    fits = M.fit_lookups(sliding.carried_fits(training, wanted))
+    fits = sliding.carried_strengths(training, wanted)
 
     listed = staging.match_elements(feeds).select("fetch_id", staging.try_cast(F.col("m.id"), "bigint").alias("match_id"), *staging.typed_match())
     listed = listed.where("match_id is not null and not coalesce(is_result, false)").select("fetch_id", "match_id").distinct()

@@ -82,3 +82,9 @@ def test_sums_without_matches_are_exactly_zero():
     for cutoff in range(1, 40):
         sums.move_to(cutoff)
     assert not sums.sums[..., M.SUMS.index("w00"), :].any() and sums.sums[..., 0, :].any()
+
+
+def test_diagnostics_and_tuning_keep_one_row_a_fit(spark, sf0001):
+    for query in (backtest.fit_diagnostics, comparison.tune_strength_models):
+        plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "home_advantage" in plan and "kind" not in plan

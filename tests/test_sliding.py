@@ -44,6 +44,22 @@ def test_sums_equal_those_of_each_window(spark, days):
     assert all(np.allclose(found[k], want[k], rtol=1e-9, atol=1e-12) for k in want)
 
 
+@pytest.mark.parametrize("days", [40, 365])
+def test_labels_from_periods_equal_counted_ones(spark, days):
+    matches = spark.createDataFrame(some_matches(days + 1), "league_id long, match_id long, day date, home_team_id long, away_team_id long, home_goals int, away_goals int")
+    cutoffs = matches.select("league_id", F.col("day").alias("cutoff")).distinct()
+    keys = ["league_id", "cutoff", "match_id"]
+    want = M.lump_labels(windows.trailing_window(cutoffs, matches, days)).select(*keys, "home_label", "away_label")
+    got = windows.trailing_window(cutoffs, M.with_known_periods(matches, days), days)
+    got = got.select(*keys, M.label_at("cutoff", "home").alias("home_label"), M.label_at("cutoff", "away").alias("away_label"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_labels_need_no_sort_of_the_windows(spark, sf0001):
+    plan = backtest.lump_rare_teams(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "cutoff" in line and ("Window [" in line or "match_id" in line and "Aggregate [" in line)]
+
+
 def test_fits_need_no_join_by_cutoff(spark, sf0001):
     plan = backtest.fit_dc_goals(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "days_ago" not in plan

@@ -100,6 +100,11 @@ def test_sums_without_matches_are_exactly_zero():
     assert not sums.sums[..., M.SUMS.index("w00"), :].any() and sums.sums[..., 0, :].any()
 
 
+def test_pair_statistics_need_no_join_by_cutoff(spark, sf0001):
+    plan = backtest.pair_statistics(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "days_ago" not in plan
+
+
 def test_diagnostics_and_tuning_keep_one_row_a_fit(spark, sf0001):
     for query in (backtest.fit_diagnostics, comparison.tune_strength_models):
         plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()

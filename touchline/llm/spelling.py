@@ -30,7 +30,7 @@ MIN_LENGTH, MIN_COUNT = 5, 3
 #: How much more frequent a neighbour must be to count as the form a word stands for.
 FORM_RATIO = 2
 #: Text whose words are counted before a task hands the counts on.
-COMBINE_BYTES = 32 << 20
+COMBINE_BYTES = 8 << 20
 #: Words are dealt to tasks by so many characters; the trie's upper nodes, which tasks share, are numbered by theirs.
 HEAD = 3
 #: Pairs handed on at once.
